@@ -65,6 +65,11 @@ def normalize_orders(orders: DataFrame) -> DataFrame:
     return orders.withColumn("status", F.coalesce(F.col("status"), F.lit("created")))
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select the declared columns in declared order and types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def load_tables(spark: SparkSession, source: str) -> ShopTables:
     """Typed scan of the nine tables with old orders normalized to 'created'."""
     tables = read_tables(spark, source)
@@ -113,11 +118,14 @@ def write_tables(
         raise FileExistsError(f"{target} already exists; write_tables never overwrites")
     staging = f"{target}.staging-{uuid.uuid4().hex}"
     for name, frame in frames.items():
+        if name in TABLES:
+            frame = conform(frame, TABLES[name])
         frame.write.mode("errorifexists").parquet(table_path(staging, name))
     rename_path(spark, staging, target)
     counts = None
     for name, frame in frames.items():
-        written = spark.read.schema(frame.schema).parquet(table_path(target, name))
+        schema = TABLES[name] if name in TABLES else frame.schema
+        written = spark.read.schema(schema).parquet(table_path(target, name))
         row = written.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.col("row_count")
         )
