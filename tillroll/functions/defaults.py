@@ -39,3 +39,16 @@ def defaults_to_null(df: DataFrame, entity: str) -> DataFrame:
     for c in ID_DEFAULTS.get(entity, ()):
         df = df.withColumn(c, F.nullif(F.col(c), F.lit(0).cast("bigint")))
     return df
+
+
+# --- DuckDB statements of the same results over the product table ----------------------
+
+FILL_DEFAULTS_SQL = """
+SELECT id, coalesce(category_id, 0) AS category_id, model, manufacturer, price, quantity,
+       coalesce(image_url, '') AS image_url, warranty_days FROM products
+"""
+
+DEFAULTS_TO_NULL_SQL = """
+SELECT id, nullif(category_id, 0) AS category_id, model, manufacturer, price, quantity,
+       nullif(image_url, '') AS image_url, warranty_days FROM products
+"""

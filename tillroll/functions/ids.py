@@ -4,6 +4,8 @@ Cart ids are UUID text. The shop accepts the forms a UUID parser accepts:
 32 hex digits of either case in 8-4-4-4-12 hyphenated form, also wrapped in
 braces or behind a ``urn:uuid:`` prefix, or the bare 32 digits. A parsed id
 stands for its lower-case hyphenated text; anything else is malformed.
+Patterns end in ``\\z`` because Java's ``$`` also matches before a final
+line break.
 """
 
 from __future__ import annotations
@@ -21,10 +23,10 @@ def canonical_uuid(col: str | Column) -> Column:
     """Lower-case hyphenated UUID text, or NULL when the id does not parse."""
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(
-        F.when(c.rlike(f"^{_HYPHENATED}$"), c)
-        .when(c.rlike(f"^\\{{{_HYPHENATED}\\}}$"), F.substring(c, 2, 36))
-        .when(c.rlike(f"^(?i:urn:uuid:){_HYPHENATED}$"), F.substring(c, 10, 36))
-        .when(c.rlike(f"^{_BARE}$"), F.regexp_replace(c, f"^{_BARE}$", "$1-$2-$3-$4-$5"))
+        F.when(c.rlike(f"^{_HYPHENATED}\\z"), c)
+        .when(c.rlike(f"^\\{{{_HYPHENATED}\\}}\\z"), F.substring(c, 2, 36))
+        .when(c.rlike(f"^(?i:urn:uuid:){_HYPHENATED}\\z"), F.substring(c, 10, 36))
+        .when(c.rlike(f"^{_BARE}\\z"), F.regexp_replace(c, f"^{_BARE}\\z", "$1-$2-$3-$4-$5"))
     )
 
 
@@ -45,3 +47,21 @@ def assign_ids(rows: DataFrame, existing: DataFrame, seq: str = "seq", out: str
     """
     base = rows.agg(F.min(seq)).scalar()
     return rows.withColumn(out, high_water_mark(existing, existing_column) + 1 + (F.col(seq) - base))
+
+
+# DuckDB expression of canonical_uuid for a column named {col}.
+CANONICAL_UUID_SQL = """lower(CASE
+  WHEN regexp_full_match({col}, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}') THEN {col}
+  WHEN regexp_full_match({col}, '[{{][0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}[}}]')
+    THEN substr({col}, 2, 36)
+  WHEN regexp_full_match({col}, '(?i:urn:uuid:)[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}')
+    THEN substr({col}, 10, 36)
+  WHEN regexp_full_match({col}, '[0-9a-fA-F]{{32}}')
+    THEN substr({col}, 1, 8) || '-' || substr({col}, 9, 4) || '-' || substr({col}, 13, 4) || '-'
+         || substr({col}, 17, 4) || '-' || substr({col}, 21, 12)
+END)"""
+
+
+def canonical_uuid_sql(col: str) -> str:
+    """:data:`CANONICAL_UUID_SQL` for ``col``, with braces doubled for use inside a SQL template."""
+    return CANONICAL_UUID_SQL.format(col=col).replace("{", "{{").replace("}", "}}")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.ids import assign_ids, canonical_uuid
+from tillroll.functions.ids import canonical_uuid_sql, assign_ids, canonical_uuid
 from tillroll.tables import Applied, ShopTables
 
 
@@ -172,3 +172,14 @@ FROM carts c LEFT JOIN (
   FROM cart_products l LEFT JOIN products p ON p.id = l.product_id) x ON x.cart_id = c.id
 GROUP BY c.id
 """
+
+_COUNTED_EVENTS_SQL = (
+    "SELECT seq, ts, " + canonical_uuid_sql("cart_id") + " AS cart_id, product_id FROM cart_events"
+)
+
+TOUCH_CARTS_SQL = f"""
+SELECT id, max(t) AS last_access_time FROM (
+  SELECT id, last_access_time AS t FROM carts
+  UNION ALL SELECT cart_id, ts FROM ({_COUNTED_EVENTS_SQL}) WHERE cart_id IS NOT NULL)
+GROUP BY id
+"""

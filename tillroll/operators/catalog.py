@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.ids import canonical_uuid
+from tillroll.functions.ids import canonical_uuid_sql, canonical_uuid
 from tillroll.functions.text import contains_like, prefix_like
 from tillroll.tables import ShopTables
 
@@ -368,11 +368,6 @@ FROM product_characteristics a LEFT JOIN characteristics c ON c.id = a.character
 
 LOOKUP_BY_ID_SQL = "SELECT * FROM products WHERE id IN (SELECT product_id FROM order_items)"
 
-CUSTOMERS_BY_EMAIL_SQL = """
-SELECT k.email_key, c.id, c.first_name, c.last_name, c.email
-FROM (SELECT DISTINCT upper(email) AS email_key FROM customers WHERE id % 3 = 0) k
-JOIN customers c ON lower(k.email_key) = lower(c.email)
-"""
 
 SEARCH_PRODUCTS_SQL = f"""
 SELECT * FROM ({PRODUCTS_WITH_CATEGORY_SQL})
@@ -458,3 +453,9 @@ UNION ALL
 SELECT 'products', CAST(p.id AS VARCHAR), count(a.id) FROM products p
 LEFT JOIN product_characteristics a ON a.product_id = p.id GROUP BY p.id
 """
+
+CART_LINES_BY_PRODUCT_SQL = f"""
+SELECT * FROM ({CART_LINES_SQL})
+WHERE (cart_id, product_id) IN (
+  SELECT {canonical_uuid_sql("cart_id")}, product_id FROM cart_events WHERE product_id IS NOT NULL)
+"""

@@ -20,11 +20,13 @@ from pyspark.sql import types as T
 from tillroll.functions.ids import assign_ids
 from tillroll.tables import Applied, ShopTables
 
-# Text rules of the form parsers: a decimal float, and a signed integer.
-FLOAT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_FLOAT_PATTERN = r"^[+-]?(?i:nan|inf|infinity)$"
-HEX_FLOAT_PATTERN = r"^([+-]?)0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?[0-9]+)$"
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# Text rules of the form parsers, matched against the whole text: a decimal
+# float, the special floats, a hex float with p exponent, a signed integer.
+# ``\z`` ends the match because Java's ``$`` also matches before a final line break.
+FLOAT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+SPECIAL_FLOAT_PATTERN = r"^[+-]?(?i:nan|inf|infinity)\z"
+HEX_FLOAT_PATTERN = r"^([+-]?)0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?[0-9]+)\z"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 MONEY_LIMIT = 10**10  # DECIMAL(12,2) holds magnitudes below ten billion.
@@ -63,7 +65,7 @@ def parse_float(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     lowered = F.lower(c)
     special = (
-        F.when(lowered.rlike("^[+-]?nan$"), F.lit(float("nan")))
+        F.when(lowered.rlike("^[+-]?nan\\z"), F.lit(float("nan")))
         .when(lowered.startswith("-"), F.lit(float("-inf")))
         .otherwise(F.lit(float("inf")))
     )

@@ -79,3 +79,38 @@ def sales_dashboard(tables: ShopTables, as_of: Clock, days: int = sales.DAYS, k:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# --- DuckDB statements of the same results ------------------------------------------------
+
+def _dense(series_sql: str, value: str) -> str:
+    return f"""
+SELECT CAST(r.d AS DATE) AS day, CAST(coalesce(s.{value}, 0) AS DOUBLE) AS value
+FROM range(CAST(CAST(TIMESTAMP '{{as_of}}' AS DATE) - INTERVAL {{days}} DAY AS TIMESTAMP),
+           CAST(CAST(TIMESTAMP '{{as_of}}' AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d)
+LEFT JOIN ({series_sql}) s ON s.day = CAST(r.d AS DATE)"""
+
+
+DASHBOARD_DAILY_SERIES_SQL = (
+    f"SELECT 'customers_per_day' AS metric, * FROM ({_dense(sales.CUSTOMERS_PER_DAY_SQL, 'num_customers')})\n"
+    f"UNION ALL SELECT 'average_total_per_day', * FROM ({_dense(sales.AVERAGE_TOTAL_PER_DAY_SQL, 'avg_order_total')})\n"
+    f"UNION ALL SELECT 'median_total_per_day', * FROM ({_dense(sales.MEDIAN_TOTAL_PER_DAY_SQL, 'median_order_total')})"
+)
+
+SALES_DASHBOARD_SQL = f"""
+WITH best AS ({sales.MOST_ORDERED_PRODUCT_SQL}),
+partner AS (SELECT m.* FROM ({baskets.MOST_BOUGHT_WITH_SQL}) m JOIN best b ON b.product_id = m.product_id)
+SELECT 'most_ordered_product' AS metric, CAST(NULL AS DATE) AS day, product_id AS product_a,
+       CAST(NULL AS BIGINT) AS product_b, CAST(total_bought AS DOUBLE) AS value FROM best
+UNION ALL SELECT 'least_ordered_product', NULL, product_id, NULL, CAST(total_bought AS DOUBLE)
+  FROM ({sales.LEAST_ORDERED_PRODUCT_SQL})
+UNION ALL SELECT 'average_order_total', NULL, NULL, NULL, avg_order_total FROM ({sales.AVERAGE_ORDER_TOTAL_SQL})
+UNION ALL SELECT 'min_orders_day', day, NULL, NULL, CAST(order_count AS DOUBLE) FROM ({sales.MIN_ORDERS_DAY_SQL})
+UNION ALL SELECT 'max_orders_day', day, NULL, NULL, CAST(order_count AS DOUBLE) FROM ({sales.MAX_ORDERS_DAY_SQL})
+UNION ALL SELECT 'most_bought_with', NULL, product_id, partner_id, CAST(together_count AS DOUBLE) FROM partner
+UNION ALL SELECT 'most_ordered_pairs', NULL, product_a, product_b, CAST(together_count AS DOUBLE)
+  FROM ({baskets.MOST_ORDERED_PAIRS_SQL})
+UNION ALL SELECT 'least_ordered_pairs', NULL, product_a, product_b, CAST(together_count AS DOUBLE)
+  FROM ({baskets.LEAST_ORDERED_PAIRS_SQL})
+UNION ALL SELECT metric, day, NULL, NULL, value FROM ({DASHBOARD_DAILY_SERIES_SQL})
+"""

@@ -136,3 +136,22 @@ def write_tables(
 def read_written(spark: SparkSession, target: str, name: str, schema: T.StructType) -> DataFrame:
     """Read back one table that :func:`write_tables` wrote."""
     return spark.read.schema(schema).parquet(table_path(target, name))
+
+
+# --- DuckDB statements of the same results ---------------------------------------------
+
+LOAD_TABLES_SQL = """
+SELECT id, customer_id, created_at, address, coalesce(status, 'created') AS status, paypal_id FROM shop_orders
+"""
+
+WRITE_TABLES_SQL = """
+SELECT 'categories' AS table_name, count(*) AS row_count FROM categories
+UNION ALL SELECT 'characteristics', count(*) FROM characteristics
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'product_characteristics', count(*) FROM product_characteristics
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
+UNION ALL SELECT 'order_items', count(*) FROM order_items
+UNION ALL SELECT 'carts', count(*) FROM carts
+UNION ALL SELECT 'cart_products', count(*) FROM cart_products
+"""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.clock import Clock, ts_lit, to_datetime
-from tillroll.functions.ids import canonical_uuid
+from tillroll.functions.ids import canonical_uuid_sql, canonical_uuid
 from tillroll.operators.carts import add_to_carts, split_cart_events, touch_carts
 from tillroll.schema import CART_EVENTS, CART_PRODUCTS, CARTS
 from tillroll.streaming.versioned import VersionedTable
@@ -192,3 +192,21 @@ def run_cart_expiry(spark: SparkSession, events_path: str, carts: DataFrame, roo
     return closed_table.read_all().unionByName(flushed.read(last))
 
 
+# --- DuckDB statement of the final result of the expiry stream ------------------------------
+
+STREAM_CART_EXPIRY_SQL = f"""
+WITH ev AS (
+  SELECT DISTINCT seq, {canonical_uuid_sql("cart_id")} AS cart_id, ts FROM cart_events),
+all_events AS (
+  SELECT cart_id, ts FROM ev WHERE cart_id IS NOT NULL
+  UNION ALL SELECT {canonical_uuid_sql("id")}, last_access_time FROM carts),
+flagged AS (
+  SELECT cart_id, ts,
+         CASE WHEN lag(ts) OVER w IS NULL OR ts > lag(ts) OVER w + INTERVAL 7 DAY THEN 1 ELSE 0 END AS fresh
+  FROM all_events WHERE cart_id IS NOT NULL WINDOW w AS (PARTITION BY cart_id ORDER BY ts)),
+numbered AS (
+  SELECT *, sum(fresh) OVER (PARTITION BY cart_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM flagged)
+SELECT cart_id, min(ts) AS session_start, max(ts) AS last_seen, count(*) AS events
+FROM numbered GROUP BY cart_id, session
+HAVING max(ts) + INTERVAL 7 DAY < TIMESTAMP '{{end}}'
+"""
