@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.ids import assign_ids, high_water_mark
+from tillroll.plans.storage import checkpointed
 from tillroll.tables import ShopTables
 
 RETURN_URL = "https://shop.example"
@@ -147,12 +148,12 @@ def add_order_items(tables: ShopTables, requests: DataFrame) -> tuple[ShopTables
     )
     taken = F.when(F.col("accepted"), F.col("quantity")).otherwise(F.lit(0))
     upto = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    result = handled.select(
+    result = checkpointed(handled.select(
         "seq", "order_id", "accepted",
         F.when(F.col("accepted"), F.col("_price")).alias("price_per_item"),
         (F.col("stock") - F.sum(taken).over(upto)).cast("int").alias("stock_after"),
         "product_id", "quantity",
-    )
+    ))
     accepted = result.filter("accepted")
     lines = assign_ids(accepted, tables.order_items).select(
         F.col("new_id").alias("id"), "order_id", "product_id", "price_per_item",
@@ -200,8 +201,9 @@ def checkout_carts(tables: ShopTables, checkouts: DataFrame) -> tuple[ShopTables
         "seq", F.lit(None).cast("bigint").alias("id"), "first_name", "last_name", "email"
     )
     after_customers = upsert_customers(tables, buyers)
+    customers = checkpointed(after_customers.tables.customers)
     customer_of = after_customers.post_targets
-    orders = assign_ids(checkouts, tables.shop_orders).join(customer_of, "seq", "left")
+    orders = checkpointed(assign_ids(checkouts, tables.shop_orders).join(customer_of, "seq", "left"))
     new_orders = orders.select(
         F.col("new_id").alias("id"), F.col("customer_id"), F.col("ts").alias("created_at"), "address",
         F.lit("created").alias("status"), F.lit(None).cast("string").alias("paypal_id"),
@@ -216,25 +218,25 @@ def checkout_carts(tables: ShopTables, checkouts: DataFrame) -> tuple[ShopTables
     demand = Window.partitionBy("product_id").orderBy("seq", "id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    allocated = lines.join(products, "product_id", "left").withColumn(
+    allocated = checkpointed(lines.join(products, "product_id", "left").withColumn(
         "_prior", F.coalesce(F.sum(F.greatest(F.col("quantity"), F.lit(0))).over(demand), F.lit(0))
     ).withColumn(
         "_alloc",
         F.when(F.col("_stock").isNull(), F.lit(0))
         .otherwise(F.greatest(F.lit(0), F.least(F.col("quantity"), F.col("_stock") - F.col("_prior"))))
         .cast("int"),
-    )
+    ))
     per_cart = Window.partitionBy("seq").orderBy("id")
     span = lines.groupBy("seq").agg(F.count(F.lit(1)).alias("_n")).agg(
         F.coalesce(F.max("_n"), F.lit(1)).cast("bigint")
     ).scalar()
     base = checkouts.agg(F.min("seq")).scalar()
-    new_items = allocated.filter(F.col("_price").isNotNull()).withColumn(
+    new_items = checkpointed(allocated.filter(F.col("_price").isNotNull()).withColumn(
         "_pos", F.row_number().over(per_cart)
     ).select(
         (high_water_mark(tables.order_items) + 1 + (F.col("seq") - base) * span + F.col("_pos") - 1).alias("id"),
         "order_id", "product_id", F.col("_price").alias("price_per_item"), F.col("_alloc").alias("quantity"),
-    )
+    ))
     # The cart line keeps the clamped quantity of its latest checkout.
     clamp = allocated.groupBy(F.col("id").alias("_line")).agg(F.max_by("_alloc", "seq").alias("_clamped"))
     carts_lines = tables.cart_products.join(clamp, F.col("id") == F.col("_line"), "left").select(
@@ -256,6 +258,7 @@ def checkout_carts(tables: ShopTables, checkouts: DataFrame) -> tuple[ShopTables
         F.coalesce(F.round("_total", 2).cast("double"), F.lit(0.0)).alias("total"),
     )
     new_tables = after_customers.tables.replace(
+        customers=customers,
         carts=touched,
         cart_products=carts_lines,
         shop_orders=tables.shop_orders.unionByName(new_orders),

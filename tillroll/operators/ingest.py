@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.ids import assign_ids
+from tillroll.plans.storage import checkpointed
 from tillroll.tables import Applied, ShopTables
 
 # Text rules of the form parsers, matched against the whole text: a decimal
@@ -347,16 +348,18 @@ def upsert_customers(tables: ShopTables, changes: DataFrame) -> CustomerUpsert:
         ("length:last_name", within("last_name", 128)),
         ("length:email", within("email", 255)),
     ]
-    c = c.withColumn("reasons", rule_list(basic))
+    # The feed is small next to the table; saving the validated posts once
+    # keeps every later branch from re-reading and re-validating them.
+    c = checkpointed(c.withColumn("reasons", rule_list(basic)))
     by_email = current.select(F.col("id").alias("_owner"), F.lower("email").alias("_key"))
 
     posts = c.filter(F.col("_insert")).join(by_email, "_key", "left")
     ok_posts = posts.filter(F.size("reasons") == 0)
     new_keys = ok_posts.filter(F.col("_owner").isNull()).groupBy("_key").agg(F.min("seq").alias("seq"))
     new_ids = assign_ids(new_keys, current).select("_key", F.col("new_id").alias("_new_owner"))
-    targeted = ok_posts.join(new_ids, "_key", "left").withColumn(
+    targeted = checkpointed(ok_posts.join(new_ids, "_key", "left").withColumn(
         "_target", F.coalesce("_owner", "_new_owner")
-    )
+    ))
 
     edits = c.filter(~F.col("_insert"))
     known = _known(current, "_cur")
@@ -382,6 +385,7 @@ def upsert_customers(tables: ShopTables, changes: DataFrame) -> CustomerUpsert:
             rule_list([("unknown_id", F.col("_cur_ok").isNotNull()), ("email_taken", ~taken)]),
         ),
     )
+    edits = checkpointed(edits)
     ok_edits = edits.filter(F.size("reasons") == 0).withColumn("_target", F.col("_id"))
     cols = ["first_name", "last_name", "email"]
     accepted = targeted.select("seq", "_target", *cols).unionByName(ok_edits.select("seq", "_target", *cols))
@@ -401,20 +405,21 @@ def create_orders(tables: ShopTables, requests: DataFrame) -> tuple[ShopTables,
     """
     buyers = requests.select("seq", F.lit(None).cast("bigint").alias("id"), "first_name", "last_name", "email")
     upsert = upsert_customers(tables, buyers)
-    orders = assign_ids(requests.join(upsert.post_targets, "seq"), tables.shop_orders)
+    customers = checkpointed(upsert.tables.customers)
+    orders = checkpointed(assign_ids(requests.join(upsert.post_targets, "seq"), tables.shop_orders))
     new_orders = orders.select(
         F.col("new_id").alias("id"), "customer_id", F.col("ts").alias("created_at"), "address",
         F.lit("created").alias("status"), F.lit(None).cast("string").alias("paypal_id"),
     )
     result = orders.join(
-        upsert.tables.customers.select(F.col("id").alias("customer_id"), F.lower("email").alias("customer_email")),
+        customers.select(F.col("id").alias("customer_id"), F.lower("email").alias("customer_email")),
         "customer_id", "left",
     ).select(
         "seq", F.col("new_id").alias("order_id"), "customer_id", "customer_email",
         F.col("ts").alias("created_at"), "address",
         F.lit("created").alias("status"), F.lit(None).cast("string").alias("paypal_id"),
     )
-    return upsert.tables.replace(shop_orders=tables.shop_orders.unionByName(new_orders)), result
+    return tables.replace(customers=customers, shop_orders=tables.shop_orders.unionByName(new_orders)), result
 
 
 def update_orders(tables: ShopTables, changes: DataFrame) -> Applied:

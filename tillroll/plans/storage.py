@@ -12,7 +12,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schema import TABLES
 from tillroll.sources.io import read_written, write_tables
@@ -31,13 +31,27 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
-        return current.rstrip("/")
+        return current.rstrip("/").rsplit("/", 1)[0]
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved as a Parquet table in the shared folder.
+
+    Used where one intermediate result feeds several outputs, so each reads
+    the saved rows instead of recomputing the plan, and a lost executor
+    recomputes from the saved files rather than the whole lineage. Writing a
+    table takes one job, where an RDD checkpoint computes its input twice.
+    """
+    spark = df.sparkSession
+    target = fresh_location(spark, "stage")
+    df.write.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one job's output."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -38,13 +38,28 @@ def _check_schema(stored: T.StructType, declared: T.StructType, path: str) -> No
             )
 
 
+# Paths whose stored schema was checked, keyed with the file's modification
+# time and length so that a rewritten table is checked again.
+_CHECKED: set[tuple[str, int, int, str]] = set()
+
+
+def _file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    fs, jpath = _jvm_path(spark, path)
+    status = fs.getFileStatus(jpath)
+    return int(status.getModificationTime()), int(status.getLen())
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read one Parquet table with a declared schema, failing on drift.
 
-    The footer check reads metadata only; the data read then uses the declared
-    schema so column pruning and filter pushdown still reach the scan.
+    The footer check reads metadata only and runs once per version of the
+    file; the data read then uses the declared schema so column pruning and
+    filter pushdown still reach the scan.
     """
-    _check_schema(spark.read.parquet(path).schema, schema, path)
+    key = (path, *_file_stamp(spark, path), schema.json())
+    if key not in _CHECKED:
+        _check_schema(spark.read.parquet(path).schema, schema, path)
+        _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
