@@ -226,7 +226,8 @@ def _upsert_named(current: DataFrame, changes: DataFrame, text_cols: list[tuple[
     """Shared rule of the category and characteristic forms.
 
     ``text_cols`` lists ``(column, limit)``; the first is the required name.
-    ``nullable`` is the optional text column, stored as NULL when empty.
+    ``nullable`` is the optional text column, stored as NULL when a change
+    writes it empty; rows no change touches keep their stored text.
     """
     c = dedupe_posts(changes).withColumn("_insert", is_insert("id")).withColumn(
         "_id", F.when(~F.col("_insert"), F.col("id").cast("bigint"))
@@ -247,8 +248,7 @@ def _upsert_named(current: DataFrame, changes: DataFrame, text_cols: list[tuple[
     cols = [col for col, _ in text_cols]
     updates = last_by_seq(valid.filter(~F.col("_insert")).withColumn("id", F.col("_id")), "id", cols)
     inserts = assign_ids(valid.filter("_insert"), current).withColumn("id", F.col("new_id"))
-    cleaned = current.withColumn(nullable, F.nullif(F.col(nullable), F.lit("")))
-    table = merge(cleaned, updates).unionByName(inserts.select(*current.columns))
+    table = merge(current, updates).unionByName(inserts.select(*current.columns))
     return table, _refused(checked)
 
 
