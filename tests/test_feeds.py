@@ -68,9 +68,7 @@ def test_upsert_products_matches_model(spark, table_set):
     assert len(new) == len(inserted)
     for (new_id, row), (seq, model_row) in zip(new, inserted):
         assert {k: v for k, v in row.items() if k != "id"} == model_row, seq
-    t = jobs.tables_of(spark, source)
-    applied = ingest.upsert_products(t, io.read_feed(spark, source, "product_changes"))
-    assert sorted(r["seq"] for r in applied.rejected.collect()) == sorted(rejected)
+    assert sorted(r["seq"] for r in jobs.rejected_product_posts(spark, source).collect()) == sorted(rejected)
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])

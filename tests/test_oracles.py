@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import assert_same, data_dir, duck
 from tillroll.functions import defaults
-from tillroll.operators import baskets, carts, catalog, deletes, integrity, sales
+from tillroll.operators import baskets, carts, catalog, deletes, fulfilment, integrity, sales
 from tillroll.plans import dashboard, jobs
 from tillroll.sources import io
 from tillroll.streaming import carts as cart_streams
@@ -34,6 +34,11 @@ CASES = {
     "fill_missing_dates": (jobs.fill_missing_dates, sales.FILL_MISSING_DATES_SQL, CLOCK),
     "dashboard_daily_series": (jobs.dashboard_daily_series, dashboard.DASHBOARD_DAILY_SERIES_SQL, CLOCK),
     "sales_dashboard": (jobs.sales_dashboard, dashboard.SALES_DASHBOARD_SQL, {**CLOCK, "k": 5}),
+    "sales_dashboard_all_history": (jobs.sales_dashboard_all_history, dashboard.SALES_DASHBOARD_SQL,
+                                    {"as_of": jobs.REPORT_AS_OF, "days": jobs.ALL_HISTORY_DAYS, "k": 5}),
+    "product_pair_counts_all_history": (jobs.product_pair_counts_all_history, baskets.PRODUCT_PAIR_COUNTS_SQL,
+                                        {"as_of": jobs.REPORT_AS_OF, "days": jobs.ALL_HISTORY_DAYS}),
+    "unknown_captures": (jobs.unknown_captures, fulfilment.UNKNOWN_CAPTURES_SQL, {}),
     "product_pair_counts": (jobs.product_pair_counts, baskets.PRODUCT_PAIR_COUNTS_SQL, CLOCK),
     "most_bought_with": (jobs.most_bought_with, baskets.MOST_BOUGHT_WITH_SQL, CLOCK),
     "most_ordered_pairs": (jobs.most_ordered_pairs, baskets.MOST_ORDERED_PAIRS_SQL, {**CLOCK, "k": 5}),

@@ -390,3 +390,8 @@ FROM (SELECT order_id, sum(quantity * price_per_item) AS total FROM order_items
       WHERE order_id IN (SELECT id FROM shop_orders WHERE status IS NULL OR status = 'created')
       GROUP BY order_id)
 """
+
+UNKNOWN_CAPTURES_SQL = """
+SELECT DISTINCT seq, ts, paypal_id, body FROM payment_captures
+WHERE paypal_id IS NULL OR paypal_id NOT IN (SELECT paypal_id FROM shop_orders WHERE paypal_id IS NOT NULL)
+"""

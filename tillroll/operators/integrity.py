@@ -23,18 +23,34 @@ def _breach(df: DataFrame, table: str, rule: str | F.Column) -> DataFrame:
     )
 
 
+def _row_rules(table: str) -> list[tuple[str, F.Column]]:
+    """Rules a single row can break on its own, as (rule, breach condition)."""
+    rules = [("pk_null", F.col("id").isNull())]
+    rules += [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED[table]]
+    rules += [(f"length:{c}", F.char_length(c) > limit) for c, limit in LENGTH_LIMITS.get(table, ())]
+    if table == "shop_orders":
+        rules.append(("status_domain", F.col("status").isNotNull() & ~F.col("status").isin(*ORDER_STATUSES)))
+    return rules
+
+
 def constraint_violations(tables: ShopTables) -> DataFrame:
-    """One row per breach; a row that breaks several rules gives several rows."""
+    """One row per breach; a row that breaks several rules gives several rows.
+
+    Per-row rules (key NULL, NOT NULL columns, lengths, status domain) are
+    checked in one pass over each table by exploding the array of broken rule
+    names. Duplicate keys and shared emails come from map-side-combined
+    counts joined back by key; orphans from anti-joins against parent keys.
+    """
     parts: list[DataFrame] = []
     for table, df in tables.as_dict().items():
-        parts.append(_breach(df.filter(F.col("id").isNull()), table, "pk_null"))
+        broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in _row_rules(table)]))
+        parts.append(df.select(
+            F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_id"),
+            F.explode(broken).alias("rule"),
+        ))
         dupes = df.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
         dupes = dupes.filter(F.col("_n") > 1).select("id")
         parts.append(_breach(df.join(dupes, "id", "left_semi"), table, "pk_duplicate"))
-        for column in REQUIRED[table]:
-            parts.append(_breach(df.filter(F.col(column).isNull()), table, f"not_null:{column}"))
-        for column, limit in LENGTH_LIMITS.get(table, ()):
-            parts.append(_breach(df.filter(F.char_length(column) > limit), table, f"length:{column}"))
 
     customers = tables.customers
     shared = (
@@ -47,11 +63,6 @@ def constraint_violations(tables: ShopTables) -> DataFrame:
         _breach(customers.join(shared, F.lower(customers["email"]) == shared["_email"], "left_semi"),
                 "customers", "email_unique")
     )
-    orders = tables.shop_orders
-    parts.append(
-        _breach(orders.filter(F.col("status").isNotNull() & ~F.col("status").isin(*ORDER_STATUSES)),
-                "shop_orders", "status_domain")
-    )
     for child, column, parent in FOREIGN_KEYS:
         df = tables[child]
         parents = tables[parent].select(F.col("id").alias("_parent")).filter(F.col("_parent").isNotNull())

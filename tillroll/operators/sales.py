@@ -259,6 +259,12 @@ def fill_missing_dates(
 
 # --- DuckDB statements of the same results, over tables registered as views ---------
 
+# The exact mean of non-negative DECIMAL(_, 2) totals rounded half up to 4 places,
+# computed in integer ten-thousandths (DuckDB divides decimals in DOUBLE).
+_EXACT_MEAN_4 = (
+    "CAST((2 * CAST(sum(total * 100) AS HUGEINT) * 100 + count(*)) // (2 * count(*)) AS DOUBLE) / 10000"
+)
+
 RECENT_ORDERS_SQL = """
 SELECT * FROM shop_orders
 WHERE created_at >= TIMESTAMP '{as_of}' - INTERVAL {days} DAY AND created_at <= TIMESTAMP '{as_of}'
@@ -275,8 +281,8 @@ SELECT order_id, CAST(round(sum(quantity * price_per_item), 2) AS DOUBLE) AS ord
 FROM order_items GROUP BY order_id
 """
 
-AVERAGE_ORDER_TOTAL_SQL = """
-SELECT CAST(round(avg(total), 4) AS DOUBLE) AS avg_order_total
+AVERAGE_ORDER_TOTAL_SQL = f"""
+SELECT {_EXACT_MEAN_4} AS avg_order_total
 FROM (SELECT order_id, sum(quantity * price_per_item) AS total FROM order_items
       WHERE order_id IN (SELECT id FROM shop_orders) GROUP BY order_id)
 """
@@ -327,7 +333,7 @@ GROUP BY 1, 2
 """
 
 AVERAGE_TOTAL_PER_DAY_SQL = f"""
-SELECT day, CAST(round(avg(total), 4) AS DOUBLE) AS avg_order_total
+SELECT day, {_EXACT_MEAN_4} AS avg_order_total
 FROM ({_WINDOW_TOTALS_SQL}) GROUP BY day
 """
 

@@ -31,6 +31,9 @@ REPORT_AS_OF = "2026-12-31 12:00:00"
 # When the cart snapshot was taken: the clock of the standard cart sweep.
 SWEEP_AS_OF = "2026-12-01 00:00:00"
 
+# A window that covers the whole order history: three years of retained orders.
+ALL_HISTORY_DAYS = 1100
+
 # Standard parameters of the shop's pages and searches.
 CATALOG_QUERY, CATALOG_CATEGORY, CATALOG_PAGE, CATALOG_SIZE = "K", 0, 2, 10
 PRODUCT_NEEDLE, CATEGORY_NEEDLE, CHARACTERISTIC_NEEDLE, CUSTOMER_NEEDLE = "ra", "o", "E", "ka_"
@@ -134,12 +137,22 @@ def sales_dashboard(spark: SparkSession, source: str) -> DataFrame:
     return dashboard.sales_dashboard(tables_of(spark, source), report_clock(spark))
 
 
+def sales_dashboard_all_history(spark: SparkSession, source: str) -> DataFrame:
+    """The full report with every window stretched over the whole order history."""
+    return dashboard.sales_dashboard(tables_of(spark, source), report_clock(spark), days=ALL_HISTORY_DAYS)
+
+
 # --- baskets ---------------------------------------------------------------------------------
 
 def product_pair_counts(spark: SparkSession, source: str) -> DataFrame:
     return baskets.product_pair_counts(tables_of(spark, source), report_clock(spark))
 
 
+def product_pair_counts_all_history(spark: SparkSession, source: str) -> DataFrame:
+    """Co-purchase edges over every order ever placed: the full product graph."""
+    return baskets.product_pair_counts(tables_of(spark, source), report_clock(spark), days=ALL_HISTORY_DAYS)
+
+
 def most_bought_with(spark: SparkSession, source: str) -> DataFrame:
     return baskets.most_bought_with(tables_of(spark, source), report_clock(spark))
 
@@ -334,6 +347,12 @@ def upsert_products(spark: SparkSession, source: str) -> DataFrame:
     return io.read_written(spark, target, "products", TABLES["products"])
 
 
+def rejected_product_posts(spark: SparkSession, source: str) -> DataFrame:
+    """The quarantine of the product feed: each refused post with every rule it broke."""
+    t = tables_of(spark, source)
+    return ingest.upsert_products(t, io.read_feed(spark, source, "product_changes")).rejected
+
+
 # --- payments ----------------------------------------------------------------------------------------
 
 def payment_requests(spark: SparkSession, source: str) -> DataFrame:
@@ -378,3 +397,10 @@ def stream_cart_expiry(spark: SparkSession, source: str) -> DataFrame:
         spark, io.table_path(source, "cart_events"), t.carts, fresh_location(spark, "stream_cart_expiry"),
         end=spark.conf.get("tillroll.streamEnd", STREAM_END),
     )
+
+
+def unknown_captures(spark: SparkSession, source: str) -> DataFrame:
+    """Capture responses (once per delivery seq) whose provider id names no known order."""
+    t = tables_of(spark, source)
+    _, unknown = fulfilment.complete_payments(t, io.read_feed(spark, source, "payment_captures"))
+    return unknown
