@@ -1,4 +1,4 @@
-"""Row-at-a-time reference models of the shop's rules, for comparison with the Spark jobs.
+"""Row-at-a-time models of the shop's rules, for comparison with the Spark jobs.
 
 They read the same Parquet files with pyarrow and apply the rules one row
 at a time in arrival order, the way the shop's request handlers do.

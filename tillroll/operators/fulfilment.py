@@ -11,9 +11,11 @@ Two stock rules exist in the shop:
 
 The all-or-nothing fold is sequential per product only past the point where
 demand first exceeds stock. Everything before that point is accepted by a
-running-sum window, requests that can never fit are refused outright, and only
-the remaining candidates of over-subscribed products go through a grouped
-pandas fold.
+running sum, requests that can never fit are refused outright, and only the
+remaining candidates of over-subscribed products go through a grouped pandas
+fold. Running sums are computed per ordered piece of each product
+(:func:`tillroll.functions.ranks.running_total`), so a best seller is spread
+over many tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.ids import assign_ids, high_water_mark
+from tillroll.functions.ranks import running_total
 from tillroll.plans.storage import checkpointed
 from tillroll.tables import ShopTables
 
@@ -56,15 +59,15 @@ def all_or_nothing(requests: DataFrame, stock: DataFrame) -> DataFrame:
     quantity. Requests for unknown products are refused. Returns the request
     columns plus ``accepted``.
     """
-    by_product = Window.partitionBy("product_id").orderBy("seq")
-    running = by_product.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = by_product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = requests.join(stock, "product_id")
-    scored = (
-        known.withColumn("_prefix", F.sum("quantity").over(running))
-        .withColumn("_has_negative", F.max((F.col("quantity") < 0).cast("int")).over(whole) > 0)
-        .withColumn("_head_sum", F.max(F.when(F.col("_prefix") <= F.col("stock"), F.col("_prefix"))).over(whole))
+    prefixed = running_total(known, "product_id", "seq", "quantity", "_prefix")
+    per_product = prefixed.groupBy("product_id").agg(
+        F.max((F.col("quantity") < 0).cast("int")).alias("_neg"),
+        F.max(F.when(F.col("_prefix") <= F.col("stock"), F.col("_prefix"))).alias("_head_sum"),
     )
+    # Requests are a feed, small next to the tables: save the scored rows once
+    # for the four branches below.
+    scored = checkpointed(prefixed.join(per_product, "product_id").withColumn("_has_negative", F.col("_neg") > 0))
     # Without negative quantities the prefix sum only grows, so every request
     # up to the first overflow is accepted, and after it only requests that fit
     # the stock left at the overflow can ever be accepted.
@@ -139,7 +142,7 @@ def add_order_items(tables: ShopTables, requests: DataFrame) -> tuple[ShopTables
     prices = tables.products.select(F.col("id").alias("product_id"), F.col("price").alias("_price"))
     reqs = requests.select("seq", "order_id", "product_id", "quantity")
     eligible = reqs.join(orders.filter("_open"), "order_id", "left_semi").filter(F.col("quantity") > 0)
-    decided = all_or_nothing(eligible, _stock(tables.products)).select("seq", "accepted")
+    decided = checkpointed(all_or_nothing(eligible, _stock(tables.products)).select("seq", "accepted"))
     handled = (
         reqs.join(decided, "seq", "left")
         .withColumn("accepted", F.coalesce("accepted", F.lit(False)))
@@ -147,11 +150,10 @@ def add_order_items(tables: ShopTables, requests: DataFrame) -> tuple[ShopTables
         .join(prices, "product_id", "left")
     )
     taken = F.when(F.col("accepted"), F.col("quantity")).otherwise(F.lit(0))
-    upto = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    result = checkpointed(handled.select(
+    result = checkpointed(running_total(handled, "product_id", "seq", taken, "_taken").select(
         "seq", "order_id", "accepted",
         F.when(F.col("accepted"), F.col("_price")).alias("price_per_item"),
-        (F.col("stock") - F.sum(taken).over(upto)).cast("int").alias("stock_after"),
+        (F.col("stock") - F.col("_taken")).cast("int").alias("stock_after"),
         "product_id", "quantity",
     ))
     accepted = result.filter("accepted")
@@ -215,12 +217,10 @@ def checkout_carts(tables: ShopTables, checkouts: DataFrame) -> tuple[ShopTables
     products = tables.products.select(
         F.col("id").alias("product_id"), F.col("quantity").alias("_stock"), F.col("price").alias("_price")
     )
-    demand = Window.partitionBy("product_id").orderBy("seq", "id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    allocated = checkpointed(lines.join(products, "product_id", "left").withColumn(
-        "_prior", F.coalesce(F.sum(F.greatest(F.col("quantity"), F.lit(0))).over(demand), F.lit(0))
-    ).withColumn(
+    demand = F.greatest(F.col("quantity"), F.lit(0))
+    allocated = checkpointed(running_total(
+        lines.join(products, "product_id", "left"), "product_id", "seq", demand, "_upto", tiebreak="id"
+    ).withColumn("_prior", F.col("_upto") - demand).withColumn(
         "_alloc",
         F.when(F.col("_stock").isNull(), F.lit(0))
         .otherwise(F.greatest(F.lit(0), F.least(F.col("quantity"), F.col("_stock") - F.col("_prior"))))

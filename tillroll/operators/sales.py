@@ -12,7 +12,7 @@ Ties are broken by the lowest id or the earliest day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import (
@@ -24,6 +24,7 @@ from tillroll.functions.clock import (
     rolling_start,
     to_datetime,
 )
+from tillroll.functions.ranks import exact_median
 from tillroll.tables import ShopTables
 
 DAYS = 30
@@ -171,43 +172,13 @@ def average_total_per_day(tables: ShopTables, as_of: Clock, days: int = DAYS) ->
     )
 
 
-def exact_median(values: DataFrame, group: str, value: str, out: str) -> DataFrame:
-    """Exact median of ``value`` per ``group``; an even count averages the middle two.
+def median_total_per_day(tables: ShopTables, as_of: Clock, days: int = DAYS) -> DataFrame:
+    """Exact median order value per day over the rolling window.
 
-    Values are first collapsed to ``(group, value, count)`` so repeated totals
-    travel once. A running count over the sorted distinct values then finds
-    the one or two values at the middle ranks. The window sorts and spills
-    per group instead of holding a group's values in memory.
+    See :func:`tillroll.functions.ranks.exact_median`: a sketch brackets the
+    median and only the narrow band around it is sorted, so a very busy day
+    is never sorted in one task.
     """
-    distinct = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ordered = Window.partitionBy(group).orderBy(value)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = (
-        distinct.withColumn("_cum", F.sum("_cnt").over(running))
-        .withColumn("_n", F.sum("_cnt").over(whole))
-        .withColumn("_lo", F.floor((F.col("_n") + 1) / 2))
-        .withColumn("_hi", F.floor(F.col("_n") / 2) + 1)
-    )
-    first = F.col("_cum") - F.col("_cnt")
-
-    def covers(rank: str) -> Column:
-        return (first < F.col(rank)) & (F.col(rank) <= F.col("_cum"))
-
-    return (
-        ranked.filter(covers("_lo") | covers("_hi"))
-        .groupBy(group)
-        .agg(
-            (
-                (F.max(F.when(covers("_lo"), F.col(value))) + F.max(F.when(covers("_hi"), F.col(value))))
-                / 2
-            ).alias(out)
-        )
-    )
-
-
-def median_total_per_day(tables: ShopTables, as_of: Clock, days: int = DAYS) -> DataFrame:
-    """Exact median order value per day over the rolling window."""
     medians = exact_median(window_order_totals(tables, as_of, days), "day", "total", "_median")
     return medians.select("day", F.round("_median", 4).cast("double").alias("median_order_total"))
 
