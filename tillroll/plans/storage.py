@@ -58,9 +58,16 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tillroll/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(tables: ShopTables, names: list[str], job: str) -> ShopTables:
-    """Write the changed tables to a new location and return the bundle read back from it."""
+def publish(tables: ShopTables, names: list[str], job: str,
+            extras: dict[str, DataFrame] | None = None) -> ShopTables:
+    """Write the changed tables to a new location and return the bundle read back from it.
+
+    ``extras`` are written beside them in the same switch-over, for example
+    the refused changes of a feed with their reasons.
+    """
     spark = tables[names[0]].sparkSession
     target = fresh_location(spark, job)
-    write_tables(tables, target, names)
+    frames = {n: tables[n] for n in names}
+    frames.update(extras or {})
+    write_tables(frames, target)
     return tables.replace(**{n: read_written(spark, target, n, TABLES[n]) for n in names})
