@@ -32,6 +32,8 @@ from tillroll.streaming.versioned import VersionedTable
 from tillroll.tables import ShopTables
 
 CART_TTL = dt.timedelta(days=7)
+# Time pieces per sessionization pass; a busy cart is merged piece by piece first.
+SESSION_PIECES = 256
 # How late an event may arrive and still be counted exactly once.
 DEFAULT_LATENESS = dt.timedelta(days=4)
 
@@ -117,12 +119,30 @@ def run_add_to_carts(spark: SparkSession, events_path: str, tables: ShopTables,
     return lines_table.latest()
 
 
-def merge_sessions(open_sessions: DataFrame, events: DataFrame, ttl: dt.timedelta = CART_TTL) -> DataFrame:
+def _merge_intervals(intervals: DataFrame, keys: list[str], gap) -> DataFrame:
+    """Merge ``(_start, _end, _n)`` intervals per ``keys`` where they lie within ``gap``."""
+    ordered = Window.partitionBy(*keys).orderBy("_start", "_end")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = intervals.withColumn("_prev_end", F.max("_end").over(before)).withColumn(
+        "_new", (F.col("_prev_end").isNull() | (F.col("_start") > F.col("_prev_end") + gap)).cast("int")
+    ).withColumn("_session", F.sum("_new").over(upto))
+    return flagged.groupBy(*keys, "_session").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("_n")
+    ).drop("_session")
+
+
+def merge_sessions(open_sessions: DataFrame, events: DataFrame, ttl: dt.timedelta = CART_TTL,
+                   pieces: int = SESSION_PIECES) -> DataFrame:
     """Merge new ``(cart_id, ts)`` events into open sessions.
 
     Sessions and events become intervals sorted by start per cart; a new
     session begins where an interval starts more than ``ttl`` after every
     earlier interval has ended (exactly ``ttl`` stays in the session).
+
+    Intervals are first merged inside equal time pieces of the whole range,
+    so a cart with a large share of all events is sorted by many tasks; the
+    few local sessions per cart are then merged across pieces.
     """
     intervals = open_sessions.select(
         "cart_id", F.col("session_start").alias("_start"), F.col("last_seen").alias("_end"),
@@ -130,17 +150,16 @@ def merge_sessions(open_sessions: DataFrame, events: DataFrame, ttl: dt.timedelt
     ).unionByName(
         events.select("cart_id", F.col("ts").alias("_start"), F.col("ts").alias("_end"), F.lit(1).cast("bigint").alias("_n"))
     )
-    ordered = Window.partitionBy("cart_id").orderBy("_start", "_end")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap = F.make_dt_interval(F.lit(ttl.days), F.lit(ttl.seconds // 3600), F.lit((ttl.seconds // 60) % 60),
-                             F.lit(ttl.seconds % 60))
-    flagged = intervals.withColumn("_prev_end", F.max("_end").over(before)).withColumn(
-        "_new", (F.col("_prev_end").isNull() | (F.col("_start") > F.col("_prev_end") + gap)).cast("int")
-    ).withColumn("_session", F.sum("_new").over(upto))
-    return flagged.groupBy("cart_id", "_session").agg(
-        F.min("_start").alias("session_start"), F.max("_end").alias("last_seen"), F.sum("_n").alias("events")
-    ).drop("_session")
+    gap = F.lit(ttl)
+    seconds = F.unix_micros(F.col("_start").cast("timestamp"))
+    span = intervals.agg(F.min(seconds).alias("_lo"), F.max(seconds).alias("_hi"))
+    lo = span.select("_lo").scalar()
+    width = span.select(F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(pieces)))).scalar()
+    local = _merge_intervals(intervals.withColumn("_piece", F.floor((seconds - lo) / width)), ["cart_id", "_piece"], gap)
+    merged = _merge_intervals(local.drop("_piece"), ["cart_id"], gap)
+    return merged.select(
+        "cart_id", F.col("_start").alias("session_start"), F.col("_end").alias("last_seen"), F.col("_n").alias("events")
+    )
 
 
 def _closed(sessions: DataFrame, clock, ttl: dt.timedelta) -> F.Column:
