@@ -30,10 +30,10 @@ def running_total(df: DataFrame, key: str, seq: str, value: str | Column, out: s
     """
     v = F.col(value) if isinstance(value, str) else value
     rows = df.withColumn("_v", v)
-    span = df.agg(F.min(seq).alias("_lo"), F.max(seq).alias("_hi"))
-    lo = span.select("_lo").scalar()
-    width = span.select(F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(pieces)))).scalar()
-    rows = rows.withColumn("_piece", F.floor((F.col(seq) - lo) / width))
+    bounds = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).select(
+        F.struct("lo", F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(pieces))).alias("width"))
+    ).scalar()
+    rows = rows.withColumn("_piece", F.floor((F.col(seq) - bounds["lo"]) / bounds["width"]))
     totals = rows.groupBy(key, "_piece").agg(F.sum("_v").alias("_piece_sum"))
     before = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_piece_sum").over(before), F.lit(0)))

@@ -152,10 +152,11 @@ def merge_sessions(open_sessions: DataFrame, events: DataFrame, ttl: dt.timedelt
     )
     gap = F.lit(ttl)
     seconds = F.unix_micros(F.col("_start").cast("timestamp"))
-    span = intervals.agg(F.min(seconds).alias("_lo"), F.max(seconds).alias("_hi"))
-    lo = span.select("_lo").scalar()
-    width = span.select(F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(pieces)))).scalar()
-    local = _merge_intervals(intervals.withColumn("_piece", F.floor((seconds - lo) / width)), ["cart_id", "_piece"], gap)
+    bounds = intervals.agg(F.min(seconds).alias("lo"), F.max(seconds).alias("hi")).select(
+        F.struct("lo", F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(pieces))).alias("width"))
+    ).scalar()
+    piece = F.floor((seconds - bounds["lo"]) / bounds["width"])
+    local = _merge_intervals(intervals.withColumn("_piece", piece), ["cart_id", "_piece"], gap)
     merged = _merge_intervals(local.drop("_piece"), ["cart_id"], gap)
     return merged.select(
         "cart_id", F.col("_start").alias("session_start"), F.col("_end").alias("last_seen"), F.col("_n").alias("events")
