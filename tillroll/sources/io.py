@@ -64,10 +64,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def read_tables(spark: SparkSession, source: str) -> ShopTables:
-    """The nine shop tables exactly as stored."""
-    return ShopTables(
-        **{name: read_table(spark, table_path(source, name), schema) for name, schema in TABLES.items()}
-    )
+    """The nine shop tables exactly as stored, each read when first used."""
+    def reader(name: str, schema: T.StructType):
+        return lambda: read_table(spark, table_path(source, name), schema)
+
+    return ShopTables(**{name: reader(name, schema) for name, schema in TABLES.items()})
 
 
 def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -88,7 +89,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def load_tables(spark: SparkSession, source: str) -> ShopTables:
     """Typed scan of the nine tables with old orders normalized to 'created'."""
     tables = read_tables(spark, source)
-    return tables.replace(shop_orders=normalize_orders(tables.shop_orders))
+    return tables.replace(shop_orders=lambda: normalize_orders(tables.shop_orders))
 
 
 def _jvm_path(spark: SparkSession, path: str):

@@ -2,39 +2,60 @@
 
 from __future__ import annotations
 
-import dataclasses
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+TABLE_NAMES = (
+    "categories", "characteristics", "products", "product_characteristics", "customers",
+    "shop_orders", "order_items", "carts", "cart_products",
+)
+
 
-@dataclass(frozen=True)
 class ShopTables:
     """The nine relational tables of the shop as DataFrames.
 
-    Operators never mutate a bundle; maintenance operators return a new one
-    through :meth:`replace`, so the inputs stay valid for comparison or rollback.
+    Each table is given as a DataFrame or as a function that makes one; a
+    function runs the first time its table is used, so a job pays for listing
+    and checking only the tables it reads. Operators never mutate a bundle;
+    maintenance operators return a new one through :meth:`replace`, so the
+    inputs stay valid for comparison or rollback.
     """
 
-    categories: DataFrame
-    characteristics: DataFrame
-    products: DataFrame
-    product_characteristics: DataFrame
-    customers: DataFrame
-    shop_orders: DataFrame
-    order_items: DataFrame
-    carts: DataFrame
-    cart_products: DataFrame
+    __slots__ = ("_tables",)
 
-    def replace(self, **tables: DataFrame) -> ShopTables:
-        return dataclasses.replace(self, **tables)
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        missing = set(TABLE_NAMES) - set(tables)
+        extra = set(tables) - set(TABLE_NAMES)
+        if missing or extra:
+            raise TypeError(f"missing tables {sorted(missing)}, unknown tables {sorted(extra)}")
+        object.__setattr__(self, "_tables", dict(tables))
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in dataclasses.fields(self)}
+    def __getattr__(self, name: str) -> DataFrame:
+        tables = object.__getattribute__(self, "_tables")
+        if name not in tables:
+            raise AttributeError(name)
+        value = tables[name]
+        if not isinstance(value, DataFrame):
+            value = value()
+            tables[name] = value
+        return value
+
+    def __setattr__(self, name, value):
+        raise AttributeError("ShopTables is immutable; use replace()")
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def replace(self, **tables: DataFrame) -> ShopTables:
+        merged = dict(object.__getattribute__(self, "_tables"))
+        merged.update(tables)
+        return ShopTables(**merged)
+
+    def as_dict(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in TABLE_NAMES}
+
 
 @dataclass(frozen=True)
 class Applied:
