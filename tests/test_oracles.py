@@ -26,6 +26,8 @@ CASES = {
     "most_ordered_product": (jobs.most_ordered_product, sales.MOST_ORDERED_PRODUCT_SQL, CLOCK),
     "least_ordered_product": (jobs.least_ordered_product, sales.LEAST_ORDERED_PRODUCT_SQL, {}),
     "customers_per_day": (jobs.customers_per_day, sales.CUSTOMERS_PER_DAY_SQL, CLOCK),
+    "customer_lifetime_value": (jobs.customer_lifetime_value, sales.CUSTOMER_LIFETIME_VALUE_SQL, {}),
+    "category_sales_per_day": (jobs.category_sales_per_day, sales.CATEGORY_SALES_PER_DAY_SQL, CLOCK),
     "orders_per_day": (jobs.orders_per_day, sales.ORDERS_PER_DAY_SQL, CLOCK),
     "min_orders_day": (jobs.min_orders_day, sales.MIN_ORDERS_DAY_SQL, CLOCK),
     "max_orders_day": (jobs.max_orders_day, sales.MAX_ORDERS_DAY_SQL, CLOCK),

@@ -26,7 +26,7 @@ READ_ONLY_JOBS = [
     "catalog_count", "page_products", "page_orders", "page_customers", "page_categories", "page_characteristics",
     "page_carts", "table_counts", "child_counts", "fill_defaults", "defaults_to_null", "constraint_violations",
     "cart_totals", "touch_carts", "validate_records", "assign_ids", "payment_requests", "load_tables",
-    "rejected_product_posts", "unknown_captures",
+    "rejected_product_posts", "unknown_captures", "customer_lifetime_value", "category_sales_per_day",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")

@@ -228,6 +228,64 @@ def fill_missing_dates(
     )
 
 
+# --- customers and categories ------------------------------------------------------
+
+def customer_lifetime_value(tables: ShopTables) -> DataFrame:
+    """Per customer over all history: orders, orders with lines, units, amount spent, first and last order.
+
+    Lines are summed per order first (one row per order), then joined to their
+    order and summed per customer, so a reseller with many orders is combined
+    map-side. Orders of deleted customers count nowhere; customers without
+    orders have zeros and NULL dates.
+    """
+    per_order = tables.order_items.groupBy("order_id").agg(
+        F.sum("quantity").alias("_units"), F.sum(line_value()).alias("_value")
+    )
+    orders = tables.shop_orders.select(F.col("id").alias("order_id"), "customer_id", "created_at")
+    joined = orders.join(per_order, "order_id", "left")
+    per_customer = joined.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.count("_value").alias("_paid_orders"),
+        F.sum("_units").alias("_u"),
+        F.sum("_value").alias("_v"),
+        F.min("created_at").alias("first_order_at"),
+        F.max("created_at").alias("last_order_at"),
+    )
+    customers = tables.customers.select(F.col("id").alias("customer_id"), "email")
+    return customers.join(per_customer, "customer_id", "left").select(
+        "customer_id", "email",
+        F.coalesce("_orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("_paid_orders", F.lit(0)).cast("bigint").alias("orders_with_lines"),
+        F.coalesce("_u", F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.round("_v", 2).cast("double"), F.lit(0.0)).alias("total_spent"),
+        "first_order_at", "last_order_at",
+    )
+
+
+def category_sales_per_day(tables: ShopTables, as_of: Clock, days: int = DAYS) -> DataFrame:
+    """Units and value sold per category and day over the rolling window.
+
+    A line's category is its product's current category; products without a
+    category, with an unknown one, or deleted, count under category 0.
+    """
+    window = recent_orders(tables.shop_orders, as_of, days).select(
+        F.col("id").alias("order_id"), F.to_date("created_at").alias("day")
+    )
+    lines = tables.order_items.select("order_id", "product_id", "quantity", "price_per_item").join(window, "order_id")
+    cats = tables.categories.select(F.col("id").alias("_cat"))
+    product_cat = tables.products.join(cats, tables.products["category_id"] == cats["_cat"], "left").select(
+        F.col("id").alias("product_id"), F.col("_cat")
+    )
+    return (
+        lines.join(product_cat, "product_id", "left")
+        .groupBy("day", F.coalesce("_cat", F.lit(0).cast("bigint")).alias("category_id"))
+        .agg(
+            F.sum("quantity").cast("bigint").alias("units"),
+            F.round(F.sum(line_value()), 2).cast("double").alias("value"),
+        )
+    )
+
+
 # --- DuckDB statements of the same results, over tables registered as views ---------
 
 # The exact mean of non-negative DECIMAL(_, 2) totals rounded half up to 4 places,
@@ -319,3 +377,25 @@ FROM range(CAST(CAST(TIMESTAMP '{{as_of}}' AS DATE) - INTERVAL {{days}} DAY AS T
            CAST(CAST(TIMESTAMP '{{as_of}}' AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d)
 LEFT JOIN ({AVERAGE_TOTAL_PER_DAY_SQL}) s ON s.day = CAST(r.d AS DATE)
 """
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+WITH per_order AS (SELECT order_id, sum(quantity) AS u, sum(quantity * price_per_item) AS v
+                   FROM order_items GROUP BY order_id),
+per_customer AS (
+  SELECT o.customer_id, count(*) AS orders, count(p.v) AS paid, sum(p.u) AS u, sum(p.v) AS v,
+         min(o.created_at) AS first_order_at, max(o.created_at) AS last_order_at
+  FROM shop_orders o LEFT JOIN per_order p ON p.order_id = o.id GROUP BY o.customer_id)
+SELECT c.id AS customer_id, c.email, coalesce(x.orders, 0) AS orders, coalesce(x.paid, 0) AS orders_with_lines,
+       CAST(coalesce(x.u, 0) AS BIGINT) AS units, CAST(coalesce(round(x.v, 2), 0) AS DOUBLE) AS total_spent,
+       x.first_order_at, x.last_order_at
+FROM customers c LEFT JOIN per_customer x ON x.customer_id = c.id
+"""
+
+CATEGORY_SALES_PER_DAY_SQL = """
+SELECT CAST(o.created_at AS DATE) AS day, coalesce(c.id, 0) AS category_id,
+       CAST(sum(i.quantity) AS BIGINT) AS units, CAST(round(sum(i.quantity * i.price_per_item), 2) AS DOUBLE) AS value
+FROM order_items i JOIN shop_orders o ON o.id = i.order_id
+LEFT JOIN products p ON p.id = i.product_id LEFT JOIN categories c ON c.id = p.category_id
+WHERE o.created_at >= TIMESTAMP '{as_of}' - INTERVAL {days} DAY AND o.created_at <= TIMESTAMP '{as_of}'
+GROUP BY 1, 2
+"""

@@ -96,6 +96,14 @@ def least_ordered_product(spark: SparkSession, source: str) -> DataFrame:
     return sales.least_ordered_product(tables_of(spark, source))
 
 
+def customer_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
+    return sales.customer_lifetime_value(tables_of(spark, source))
+
+
+def category_sales_per_day(spark: SparkSession, source: str) -> DataFrame:
+    return sales.category_sales_per_day(tables_of(spark, source), report_clock(spark))
+
+
 def customers_per_day(spark: SparkSession, source: str) -> DataFrame:
     return sales.customers_per_day(tables_of(spark, source).shop_orders, report_clock(spark))
 
