@@ -36,6 +36,23 @@ def test_export_json_documents(spark, table_set):
         assert (doc["Quantity"], doc["WarrantyDays"]) == (row["quantity"], row["warranty_days"])
 
 
+@pytest.mark.parametrize("entity", ["categories", "characteristics", "customers"])
+def test_entity_json_documents(spark, entity, tmp_path):
+    from tillroll.sources import export
+
+    source = data_dir("odd")
+    df = jobs.tables_of(spark, source)[entity]
+    target = str(tmp_path / entity)
+    export.export_json(export.entity_documents(df, entity), target)
+    docs = {r["id"]: json.loads(r["json"]) for r in export.read_exported(spark, target).collect()}
+    rows = {r["id"]: r for r in df.collect()}
+    assert set(docs) == set(rows)
+    for pid, doc in docs.items():
+        for key, column in export.ENTITY_FIELDS[entity]:
+            want = rows[pid][column]
+            assert doc[key] == ("" if want is None else want)
+
+
 @pytest.mark.parametrize("table_set", TABLE_SETS)
 def test_payment_requests_payloads(spark, table_set):
     source = data_dir(table_set)

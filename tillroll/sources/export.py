@@ -35,9 +35,32 @@ def product_documents(tables: ShopTables) -> DataFrame:
     return p.select("id", F.to_json(doc).alias("json"))
 
 
+# The shop's JSON field names per entity, in the order its API writes them.
+ENTITY_FIELDS: dict[str, tuple[tuple[str, str], ...]] = {
+    "categories": (("Id", "id"), ("Name", "name"), ("Description", "description")),
+    "characteristics": (("Id", "id"), ("Name", "name"), ("MeasurementUnit", "measurement_unit")),
+    "customers": (("Id", "id"), ("FirstName", "first_name"), ("LastName", "last_name"), ("Email", "email")),
+}
+
+
+def entity_documents(df: DataFrame, entity: str) -> DataFrame:
+    """``(id, json)`` for categories, characteristics or customers, NULL text shown as ''."""
+    fields = ENTITY_FIELDS[entity]
+    doc = F.struct(*[
+        (F.col(column) if column == "id" else F.coalesce(F.col(column), F.lit(""))).alias(key)
+        for key, column in fields
+    ])
+    return df.select("id", F.to_json(doc).alias("json"))
+
+
+def export_json(docs: DataFrame, target: str) -> None:
+    """Write ``(id, json)`` documents as JSON Lines to a new location ``target``."""
+    docs.select(F.col("json").alias("value")).write.mode("errorifexists").text(target)
+
+
 def export_products_json(tables: ShopTables, target: str) -> None:
     """Write the product documents as JSON Lines (one text line per product) to ``target``."""
-    product_documents(tables).select(F.col("json").alias("value")).write.mode("errorifexists").text(target)
+    export_json(product_documents(tables), target)
 
 
 def read_exported(spark: SparkSession, target: str) -> DataFrame:

@@ -171,3 +171,28 @@ UNION ALL SELECT 'order_items', count(*) FROM order_items
 UNION ALL SELECT 'carts', count(*) FROM carts
 UNION ALL SELECT 'cart_products', count(*) FROM cart_products
 """
+
+
+def read_tables_jdbc(spark: SparkSession, url: str, properties: dict[str, str],
+                     id_bounds: dict[str, tuple[int, int]], partitions: int = 64) -> ShopTables:
+    """The nine tables read over JDBC from the shop's relational store.
+
+    Tables with a numeric key are read in ``partitions`` parallel ranges of
+    ``id`` between the given bounds (taken from the store's statistics, so no
+    query runs on the driver); ``carts`` has a text key and is read by one
+    connection unless bounds are given for it. Column types are then cast to
+    the declared schemas.
+    """
+    def reader(name: str, schema: T.StructType):
+        def read() -> DataFrame:
+            options = dict(properties)
+            if name in id_bounds:
+                low, high = id_bounds[name]
+                df = spark.read.jdbc(url, name, column="id", lowerBound=low, upperBound=high,
+                                     numPartitions=partitions, properties=options)
+            else:
+                df = spark.read.jdbc(url, name, properties=options)
+            return conform(df, schema)
+        return read
+
+    return ShopTables(**{name: reader(name, schema) for name, schema in TABLES.items()})
