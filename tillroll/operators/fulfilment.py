@@ -203,7 +203,6 @@ def checkout_carts(tables: ShopTables, checkouts: DataFrame) -> tuple[ShopTables
         "seq", F.lit(None).cast("bigint").alias("id"), "first_name", "last_name", "email"
     )
     after_customers = upsert_customers(tables, buyers)
-    customers = checkpointed(after_customers.tables.customers)
     customer_of = after_customers.post_targets
     orders = checkpointed(assign_ids(checkouts, tables.shop_orders).join(customer_of, "seq", "left"))
     new_orders = orders.select(
@@ -258,7 +257,6 @@ def checkout_carts(tables: ShopTables, checkouts: DataFrame) -> tuple[ShopTables
         F.coalesce(F.round("_total", 2).cast("double"), F.lit(0.0)).alias("total"),
     )
     new_tables = after_customers.tables.replace(
-        customers=customers,
         carts=touched,
         cart_products=carts_lines,
         shop_orders=tables.shop_orders.unionByName(new_orders),
