@@ -20,7 +20,6 @@ PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
 SEARCH_LIMIT = 100
 
-PRODUCT_COLUMNS = ("id", "model", "manufacturer", "price", "quantity", "image_url", "warranty_days")
 LINE_PRODUCT_COLUMNS = ("model", "manufacturer", "price", "stock", "warranty_days", "image_url")
 
 
