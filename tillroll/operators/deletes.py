@@ -20,16 +20,18 @@ CART_TTL_DAYS = 7
 
 
 def _ids(keys: DataFrame, column: str = "id") -> DataFrame:
-    return keys.select(F.col(column).alias("_key")).distinct()
+    return keys.select(F.col(column).alias("_key"))
 
 
 def _drop(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is not a key; an anti-join ignores repeated keys."""
     k = _ids(keys)
     return df.join(k, df[column] == k["_key"], "left_anti")
 
 
 def _set_null(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    k = _ids(keys).withColumn("_hit", F.lit(True))
+    """``column`` set to NULL where it names a key; keys are made distinct for the outer join."""
+    k = _ids(keys).distinct().withColumn("_hit", F.lit(True))
     joined = df.join(k, df[column] == k["_key"], "left")
     kept = [F.when(F.col("_hit"), F.lit(None).cast(df.schema[column].dataType)).otherwise(F.col(column)).alias(column)
             if c == column else F.col(c) for c in df.columns]
@@ -92,7 +94,7 @@ CHILD_PARENTS = {"cart_products": "cart_id", "product_characteristics": "product
 def delete_children(tables: ShopTables, table: str, keys: DataFrame) -> ShopTables:
     """Remove child rows named by ``(id, parent id)``; a key under the wrong parent removes nothing."""
     parent = CHILD_PARENTS[table]
-    kept = tables[table].join(keys.select("id", parent).distinct(), ["id", parent], "left_anti")
+    kept = tables[table].join(keys.select("id", parent), ["id", parent], "left_anti")
     return tables.replace(**{table: kept})
 
 
