@@ -12,12 +12,14 @@ from tillroll.sources import io
 
 
 def test_read_refuses_missing_column(spark, tmp_path):
+    # A made-up category file that lacks the description column.
     pq.write_table(pa.table({"id": pa.array([1], pa.int64()), "name": ["x"]}), tmp_path / "categories.parquet")
     with pytest.raises(io.SchemaMismatch, match="description"):
         io.read_table(spark, str(tmp_path / "categories.parquet"), TABLES["categories"])
 
 
 def test_read_refuses_changed_type(spark, tmp_path):
+    # A made-up category file whose key is a 32-bit integer instead of BIGINT.
     table = pa.table({"id": pa.array([1], pa.int32()), "name": ["x"], "description": [None]})
     pq.write_table(table, tmp_path / "categories.parquet")
     with pytest.raises(io.SchemaMismatch, match="id"):
