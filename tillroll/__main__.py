@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit -m tillroll JOB SOURCE [--out FOLDER] [--as-of "YYYY-MM-DD HH:MM:SS"]
+    spark-submit --py-files tillroll.zip tillroll/__main__.py JOB SOURCE [--out FOLDER] [--as-of "..."]
     python -m tillroll JOB SOURCE ...
 
 JOB is any function of :mod:`tillroll.plans.jobs` that takes (spark, source);
