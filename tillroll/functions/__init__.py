@@ -1,0 +1 @@
+"""Column helpers: clocks and windows, text matching, cart ids and keys, defaults, hot-group order statistics."""

@@ -1,0 +1 @@
+"""Operators: pure functions from shop tables (and feeds) to DataFrames or new tables."""

@@ -1,0 +1 @@
+"""The dashboard, runnable jobs over a table folder, and where jobs publish their tables."""

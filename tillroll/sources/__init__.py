@@ -1,0 +1 @@
+"""Typed reads, table-set writes and exports of the shop tables."""
