@@ -154,6 +154,8 @@ def test_checkout_in_sequence(spark, shop):
     assert stock[1] == 0 and stock[2] == 0
     emails = sorted(r["email"] for r in new.customers.collect())
     assert emails == ["Bo@Example.com", "ann@example.com", "cy@example.com", "new@example.com"]
+    short = [tuple(r) for r in fulfilment.checkout_stock_conflicts(shop, checkouts).collect()]
+    assert sorted(short) == [(1, A, 2, 2, 5, 2, 3), (1, A, 3, 3, 1, 0, 1), (2, B, 4, 1, 4, 3, 1)]
 
 
 def test_add_order_items_all_or_nothing(spark, shop):

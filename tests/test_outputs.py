@@ -152,7 +152,7 @@ def test_checkout_conserves_stock(spark, table_set):
     t = jobs.tables_of(spark, source)
     chosen = t.carts.join(t.cart_products.selectExpr("cart_id AS id"), "id", "left_semi")
     checkouts = chosen.selectExpr(
-        "CAST(conv(substring(id, 1, 12), 16, 10) AS BIGINT) AS seq",
+        "CAST(conv(substring(replace(id, '-', ''), 1, 12), 16, 10) AS BIGINT) AS seq",
         "CAST('2026-12-20 10:00:00' AS TIMESTAMP_NTZ) AS ts", "id AS cart_id",
         "concat('buyer.', substring(id, 1, 8), '@example.com') AS email",
         "'Guest' AS first_name", "'Buyer' AS last_name", "'Pickup point' AS address",

@@ -183,6 +183,44 @@ def remove_order_items(tables: ShopTables, keys: DataFrame) -> ShopTables:
 
 # --- checkout ------------------------------------------------------------------------
 
+def allocate_first_come(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Partly fill cart lines ``(seq, id, product_id, quantity, ...)`` from stock, first come first served.
+
+    In ``(seq, line id)`` order per product, each line gets
+    ``greatest(0, least(quantity, stock - earlier_demand))``: what is left,
+    never below 0 (negative stock allocates nothing). Adds ``_stock``,
+    ``_price`` (current product price) and ``_alloc``; a line whose product is
+    gone gets 0.
+    """
+    stock = products.select(
+        F.col("id").alias("product_id"), F.col("quantity").alias("_stock"), F.col("price").alias("_price")
+    )
+    demand = F.greatest(F.col("quantity"), F.lit(0))
+    return running_total(
+        lines.join(stock, "product_id", "left"), "product_id", "seq", demand, "_upto", tiebreak="id"
+    ).withColumn("_prior", F.col("_upto") - demand).withColumn(
+        "_alloc",
+        F.when(F.col("_stock").isNull(), F.lit(0))
+        .otherwise(F.greatest(F.lit(0), F.least(F.col("quantity"), F.col("_stock") - F.col("_prior"))))
+        .cast("int"),
+    ).drop("_upto", "_prior")
+
+
+def checkout_stock_conflicts(tables: ShopTables, checkouts: DataFrame) -> DataFrame:
+    """Cart lines a batch of checkouts could not fill in full because stock ran out.
+
+    Same allocation as :func:`checkout_carts`: one row per short line with
+    ``seq, cart_id, line_id, product_id, requested, allocated, shortfall``.
+    """
+    lines = tables.cart_products.join(checkouts.select("seq", "cart_id"), "cart_id")
+    allocated = allocate_first_come(lines, tables.products)
+    return allocated.filter(F.col("_alloc") < F.col("quantity")).select(
+        "seq", "cart_id", F.col("id").alias("line_id"), "product_id",
+        F.col("quantity").alias("requested"), F.col("_alloc").alias("allocated"),
+        (F.col("quantity") - F.col("_alloc")).alias("shortfall"),
+    )
+
+
 def checkout_carts(tables: ShopTables, checkouts: DataFrame) -> tuple[ShopTables, DataFrame]:
     """Turn carts into orders: ``checkouts (seq, ts, cart_id, email, first_name, last_name, address)``.
 
@@ -213,18 +251,7 @@ def checkout_carts(tables: ShopTables, checkouts: DataFrame) -> tuple[ShopTables
     lines = tables.cart_products.join(
         orders.select("seq", "cart_id", F.col("new_id").alias("order_id")), "cart_id"
     )
-    products = tables.products.select(
-        F.col("id").alias("product_id"), F.col("quantity").alias("_stock"), F.col("price").alias("_price")
-    )
-    demand = F.greatest(F.col("quantity"), F.lit(0))
-    allocated = checkpointed(running_total(
-        lines.join(products, "product_id", "left"), "product_id", "seq", demand, "_upto", tiebreak="id"
-    ).withColumn("_prior", F.col("_upto") - demand).withColumn(
-        "_alloc",
-        F.when(F.col("_stock").isNull(), F.lit(0))
-        .otherwise(F.greatest(F.lit(0), F.least(F.col("quantity"), F.col("_stock") - F.col("_prior"))))
-        .cast("int"),
-    ))
+    allocated = checkpointed(allocate_first_come(lines, tables.products))
     per_cart = Window.partitionBy("seq").orderBy("id")
     span = lines.groupBy("seq").agg(F.count(F.lit(1)).alias("_n")).agg(
         F.coalesce(F.max("_n"), F.lit(1)).cast("bigint")
