@@ -95,7 +95,10 @@ def _ranked_pairs(tables: ShopTables, as_of: Clock, days: int, k: int, ascending
     order = F.col("together_count") if ascending else F.desc("together_count")
     top = product_pair_counts(tables, as_of, days).orderBy(order, "product_a", "product_b").limit(k)
     named = attach_products(top, tables.products, ("model",))
-    return named.select("product_a", "model_a", "product_b", "model_b", "together_count")
+    # Sorting again costs nothing here (at most k rows) and keeps the report in rank order.
+    return named.select("product_a", "model_a", "product_b", "model_b", "together_count").orderBy(
+        order, "product_a", "product_b"
+    )
 
 
 def most_ordered_pairs(tables: ShopTables, as_of: Clock, days: int = DAYS, k: int = K) -> DataFrame:
