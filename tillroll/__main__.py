@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import jobs
 
@@ -23,6 +23,7 @@ def job_names() -> list[str]:
         name for name, fn in vars(jobs).items()
         if inspect.isfunction(fn) and fn.__module__ == jobs.__name__
         and list(inspect.signature(fn).parameters) == ["spark", "source"]
+        and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
     )
 
 
