@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 from tillroll.llm.places import PLACE, located
 from tillroll.plans.storage import checkpointed, fresh_location
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State lives on disk. Its log files grow as needed: reserved in advance, they take 4 MB per partition.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Files per micro-batch of arrivals.
 BATCH_FILES = 1000
 
@@ -62,13 +66,15 @@ def remember(arrivals: DataFrame, root: str) -> DataFrame:
     def save(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/seen/batch={number}")
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         (seen.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", f"{root}/state")
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     schema = f"{seen.schema.toDDL()}, batch int"
     updates = spark.read.schema(schema).parquet(f"{root}/seen")
     return updates.groupBy("digest").agg(F.max(F.struct("group_size", "best")).alias("last")).select("digest", "last.*")
