@@ -11,7 +11,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillroll.functions import ids
 from tillroll.operators import baskets, carts, catalog, deletes, fulfilment, ingest, sales
 from tillroll.plans import dashboard
 from tillroll.schema import TABLES
@@ -208,3 +210,63 @@ def test_empty_tables(spark, shop):
 def test_day_with_only_anonymous_orders(spark):
     orders = spark.createDataFrame([(1, None, ts("2024-03-30 10:00:00"), "x", None, None)], TABLES["shop_orders"])
     assert [tuple(r) for r in sales.customers_per_day(orders, AS_OF).collect()] == [(d("2024-03-30"), 0)]
+
+
+def test_means_are_rounded_once(spark):
+    totals = spark.range(201).select(F.when(F.col("id") == 0, F.lit("0.01")).otherwise(F.lit("0")).cast("decimal(22,2)").alias("t"))
+    assert totals.agg(sales.exact_mean("t")).first()[0] == 0.0
+    assert totals.limit(0).agg(sales.exact_mean("t")).first()[0] is None
+    halves = spark.createDataFrame([("-0.01",), ("0.00",)] * 100, "t string").select(F.col("t").cast("decimal(22,2)"))
+    assert halves.agg(sales.exact_mean("t")).first()[0] == -0.005
+
+
+def test_lines_without_product_count_nothing(spark, shop):
+    got = carts.cart_totals(shop.replace(products=shop.products.limit(0))).collect()
+    assert got and all((r["units"], r["total"]) == (0, 0.0) for r in got)
+
+
+def test_numbers_are_read_in_full(spark):
+    floats = ["0x1.921fb54442d18p+1", "0x1.fffffffffffff8p0", "0x1.fffffffffffff7ffffp0", "-0X.8P-3", "0x10000000000000080000001p0", "0x1p-1074", "0x0p5"]
+    got = spark.createDataFrame([(t,) for t in floats], "t string").select("t", ingest.parse_float("t").alias("v")).collect()
+    assert {r["t"]: r["v"] for r in got} == {t: float.fromhex(t) for t in floats}
+    prices = {"0.0049999999999999999999": "0.00", "0.005": "0.01", "-0.005": "-0.01", "1e3": "1000.00", "9999999999.995": None, "x": None}
+    got = spark.createDataFrame([(t,) for t in prices], "t string").select("t", ingest.parse_money("t").cast("string").alias("v")).collect()
+    assert {r["t"]: r["v"] for r in got} == prices
+
+
+def test_capture_is_one_whole_json_object(spark):
+    # Made-up provider bodies.
+    good = '{"status":"COMPLETED"}'
+    bodies = {good: "COMPLETED", f" {good}\n": "COMPLETED", '{"id":{"a":[1]},"status":"completed"}': "completed", good + ' {"x":1}': None,
+              good + ', {"x":1}': None, good + "] x": None, good[:-1]: None, f"[{good}]": None, "": None, "{}": None}
+    got = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", fulfilment.capture_status().alias("s")).collect()
+    assert {r["body"]: r["s"] for r in got} == bodies
+
+
+def test_only_accepted_earlier_changes_claim_an_email(spark, shop):
+    changes = spark.createDataFrame([
+        (1, "99", "X", "X", "free@example.com"), (2, "1", "Ann", "A", "free@example.com"), (3, "2", "Bo", "B", "Free@example.com"),
+        (4, "abc", "Y", "Y", "y@example.com"), (5, None, "New", "N", "FREE@example.com"), (6, None, "Z", "Z", "z@example.com"),
+        (7, "2", "Bo", "B", "z@example.com")], "seq long, id string, first_name string, last_name string, email string")
+    done = ingest.upsert_customers(shop, changes)
+    assert {r["seq"]: r["reason"] for r in done.rejected.collect()} == {1: "unknown_id", 3: "email_taken", 4: "unknown_id", 7: "email_taken"}
+    rows = {r["id"]: (r["first_name"], r["email"]) for r in done.tables.customers.collect()}
+    assert rows[1] == ("New", "FREE@example.com") and len(rows) == shop.customers.count() + 1
+
+
+def test_incomplete_checkouts_take_nothing(spark, shop):
+    checkouts = spark.createDataFrame(
+        [(1, ts("2024-03-31 12:00:00"), A, "", "", "", ""), (2, ts("2024-03-31 12:01:00"), A, "n@example.com", "N", "N", "")],
+        "seq long, ts timestamp_ntz, cart_id string, email string, first_name string, last_name string, address string")
+    new, summary = fulfilment.checkout_carts(shop, checkouts)
+    assert summary.count() == 0 and new.customers.count() == shop.customers.count()
+    assert sorted(new.products.collect()) == sorted(shop.products.collect())
+    _, refused = ingest.split_order_forms(checkouts)
+    assert {r["seq"]: r["reasons"] for r in refused.collect()}[2] == ["empty:address"]
+
+
+def test_keys_have_no_gaps(spark, shop):
+    rows = spark.createDataFrame([(10**15,), (3,), (7,)], "seq long")
+    top = shop.products.agg(F.max("id")).first()[0]
+    got = {r["seq"]: r["new_id"] for r in ids.assign_ids(rows, shop.products).collect()}
+    assert got == {3: top + 1, 7: top + 2, 10**15: top + 3}

@@ -36,10 +36,7 @@ CASES = {
     "fill_missing_dates": (jobs.fill_missing_dates, sales.FILL_MISSING_DATES_SQL, CLOCK),
     "dashboard_daily_series": (jobs.dashboard_daily_series, dashboard.DASHBOARD_DAILY_SERIES_SQL, CLOCK),
     "sales_dashboard": (jobs.sales_dashboard, dashboard.SALES_DASHBOARD_SQL, {**CLOCK, "k": 5}),
-    "sales_dashboard_all_history": (jobs.sales_dashboard_all_history, dashboard.SALES_DASHBOARD_SQL,
-                                    {"as_of": jobs.REPORT_AS_OF, "days": jobs.ALL_HISTORY_DAYS, "k": 5}),
-    "product_pair_counts_all_history": (jobs.product_pair_counts_all_history, baskets.PRODUCT_PAIR_COUNTS_SQL,
-                                        {"as_of": jobs.REPORT_AS_OF, "days": jobs.ALL_HISTORY_DAYS}),
+    "product_pair_counts_all_history": (jobs.product_pair_counts_all_history, baskets.ALL_PRODUCT_PAIR_COUNTS_SQL, {}),
     "unknown_captures": (jobs.unknown_captures, fulfilment.UNKNOWN_CAPTURES_SQL, {}),
     "product_pair_counts": (jobs.product_pair_counts, baskets.PRODUCT_PAIR_COUNTS_SQL, CLOCK),
     "most_bought_with": (jobs.most_bought_with, baskets.MOST_BOUGHT_WITH_SQL, CLOCK),
@@ -87,3 +84,13 @@ def test_job_matches_sql(spark, name, table_set):
     job, sql, params = CASES[name]
     source = data_dir(table_set)
     assert_same(job(spark, source), duck(source), sql.format(**params))
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_report_over_all_history_leaves_no_order_out(spark, table_set):
+    source = data_dir(table_set)
+    orders = jobs.tables_of(spark, source).shop_orders
+    as_of, days = sales.whole_history(orders)
+    assert sales.recent_orders(orders, as_of, days).count() == orders.where("created_at is not null").count()
+    assert_same(jobs.sales_dashboard_all_history(spark, source), duck(source),
+                dashboard.SALES_DASHBOARD_SQL.format(as_of=as_of, days=days, k=5))

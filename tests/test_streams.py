@@ -7,6 +7,7 @@ checkpoint when the rest arrive.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ import pytest
 from tests.conftest import assert_same, data_dir, duck
 from tillroll.operators import carts
 from tillroll.plans import jobs
+from tillroll.schema import CART_EVENTS, CARTS
 from tillroll.sources import io
 from tillroll.streaming import carts as cart_streams
 
@@ -88,10 +90,26 @@ def test_cart_expiry_stream_equals_batch_sessions(spark, feed):
     source, paths, tmp = feed
     t = jobs.tables_of(spark, source)
     inbox, root = tmp / "inbox", str(tmp / "state")
-    cart_streams.run_cart_expiry(spark, _stage(paths, 2, inbox), t.carts, root, end=jobs.STREAM_END,
+    cart_streams.run_cart_expiry(spark, _stage(paths, 2, inbox), t.carts, root, end=None,
                                  max_files_per_trigger=1)
     closed = cart_streams.run_cart_expiry(spark, _stage(paths, PARTS, inbox), t.carts, root, end=jobs.STREAM_END,
                                           max_files_per_trigger=1)
     rows = closed.collect()
     assert len({(r["cart_id"], r["session_start"]) for r in rows}) == len(rows)
     assert_same(closed, duck(source), cart_streams.STREAM_CART_EXPIRY_SQL.format(end=jobs.STREAM_END))
+
+
+def test_cart_expiry_counts_late_events_and_emits_once(spark, tmp_path):
+    a, b = (f"{n}0000000-0000-4000-8000-000000000000" for n in (1, 2))
+
+    def deliver(rows):
+        spark.createDataFrame([{"seq": s, "ts": dt.datetime(2026, 12, day), "cart_id": c, "product_id": None}
+                               for s, day, c in rows], CART_EVENTS).coalesce(1).write.mode("append").parquet(inbox)
+
+    inbox, root, carts_ = str(tmp_path / "inbox"), str(tmp_path / "state"), spark.createDataFrame([], CARTS)
+    deliver([(1, 20, a), (2, 21, a)])
+    first = cart_streams.run_cart_expiry(spark, inbox, carts_, root, end="2026-12-29 00:00:00").collect()
+    deliver([(2, 21, a), (3, 8, b)])  # a repeated delivery, and an event twelve days late
+    both = cart_streams.run_cart_expiry(spark, inbox, carts_, root, end="2027-01-01 00:00:00").collect()
+    assert [(r["cart_id"], r["events"]) for r in first] == [(a, 2)]
+    assert sorted((r["cart_id"], r["events"]) for r in both) == [(a, 2), (b, 1)]

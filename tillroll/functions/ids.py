@@ -10,9 +10,11 @@ line break.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.storage import checkpointed
+
 _HEX = "[0-9a-fA-F]"
 # The hyphenated 8-4-4-4-12 form and the bare 32-digit form.
 _HYPHENATED = f"{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}"
@@ -39,14 +41,26 @@ def assign_ids(rows: DataFrame, existing: DataFrame, seq: str = "seq", out: str
                existing_column: str = "id") -> DataFrame:
     """Give ``rows`` fresh keys above every existing key, rising with ``seq``.
 
-    ``new_id = max(existing) + 1 + (seq - min(seq))``: unique because ``seq``
-    is, monotone in ``seq``, and computed row by row against two scalar
-    subqueries that Spark evaluates once, so no global sort, join or
-    single-partition window is needed. Gaps are allowed; the same inputs
-    always give the same keys.
+    Keys follow each other without gaps, however far apart the ``seq`` are, and
+    the same inputs always give the same keys.
+    """
+    return numbered(rows, seq, out=out).withColumn(out, high_water_mark(existing, existing_column) + 1 + F.col(out))
+
+
+def numbered(rows: DataFrame, *order: str, out: str) -> DataFrame:
+    """Number ``rows`` from 0 in the given order, without gaps.
+
+    Rows are sorted into ranges of about equal size and saved; each range is
+    numbered on its own, above the counts of the ranges before it.
     """
-    base = rows.agg(F.min(seq)).scalar()
-    return rows.withColumn(out, high_water_mark(existing, existing_column) + 1 + (F.col(seq) - base))
+    ranges = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    counts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    every = counts.agg(F.collect_list(F.struct("_range", "_n"))).scalar()  # one entry per range
+    earlier = F.filter(every, lambda r: r["_range"] < F.col("_range"))
+    starts = counts.select("_range", F.aggregate(earlier, F.lit(0).cast("bigint"), lambda n, r: n + r["_n"]).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn(out, inside - 1).join(starts, "_range").withColumn(
+        out, F.col(out) + F.col("_start")).drop("_range", "_start")
 
 
 # DuckDB expression of canonical_uuid for a column named {col}.

@@ -19,13 +19,14 @@ from tillroll.tables import ShopTables
 K = 5
 
 
-def basket_lines(tables: ShopTables, as_of: Clock, days: int = DAYS) -> DataFrame:
-    """``(order_id, product_id, n)``: line counts per product of each window order.
+def basket_lines(tables: ShopTables, as_of: Clock | None, days: int = DAYS) -> DataFrame:
+    """``(order_id, product_id, n)``: line counts per product of each window order, or of every order without ``as_of``.
 
     Lines are hash-partitioned on ``order_id`` once; the per-order count and
     the self-join that follows both reuse that partitioning.
     """
-    window = recent_orders(tables.shop_orders, as_of, days).select(F.col("id").alias("order_id"))
+    orders = tables.shop_orders if as_of is None else recent_orders(tables.shop_orders, as_of, days)
+    window = orders.select(F.col("id").alias("order_id"))
     return (
         tables.order_items.select("order_id", "product_id")
         .join(window, "order_id", "left_semi")
@@ -35,8 +36,8 @@ def basket_lines(tables: ShopTables, as_of: Clock, days: int = DAYS) -> DataFram
     )
 
 
-def product_pair_counts(tables: ShopTables, as_of: Clock, days: int = DAYS) -> DataFrame:
-    """``(product_a, product_b, together_count)`` for ``a < b`` over the rolling window."""
+def product_pair_counts(tables: ShopTables, as_of: Clock | None, days: int = DAYS) -> DataFrame:
+    """``(product_a, product_b, together_count)`` for ``a < b`` over the rolling window, or over all orders without ``as_of``."""
     lines = basket_lines(tables, as_of, days)
     a = lines.select("order_id", F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
     b = lines.select("order_id", F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
@@ -126,6 +127,15 @@ FROM w a JOIN w b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2
 """
 
+ALL_PRODUCT_PAIR_COUNTS_SQL = """
+WITH w AS (
+  SELECT order_id, product_id, count(*) AS n FROM order_items
+  WHERE order_id IN (SELECT id FROM shop_orders) GROUP BY 1, 2)
+SELECT a.product_id AS product_a, b.product_id AS product_b, CAST(sum(a.n * b.n) AS BIGINT) AS together_count
+FROM w a JOIN w b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2
+"""
+
 MOST_BOUGHT_WITH_SQL = f"""
 WITH p AS ({PRODUCT_PAIR_COUNTS_SQL}),
 e AS (SELECT product_a AS product_id, product_b AS partner_id, together_count FROM p

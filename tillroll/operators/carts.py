@@ -133,14 +133,17 @@ def clamp_carts_to_stock(tables: ShopTables) -> ShopTables:
 
 
 def cart_totals(tables: ShopTables) -> DataFrame:
-    """Units and value per cart at current prices after clamping to stock; 0 and 0 when empty."""
+    """Units and value per cart at current prices after clamping to stock; 0 and 0 when empty.
+
+    A line whose product is gone counts nothing.
+    """
     products = tables.products.select(
         F.col("id").alias("_pid"), F.col("quantity").alias("_stock"), F.col("price").alias("_price")
     )
     lines = tables.cart_products
     counted = lines.join(products, lines["product_id"] == products["_pid"], "left").select(
         "cart_id",
-        F.coalesce(clamped_quantity("quantity", "_stock"), F.lit(0)).alias("_units"),
+        F.when(F.col("_stock").isNull(), F.lit(0)).otherwise(clamped_quantity("quantity", "_stock")).alias("_units"),
         "_price",
     )
     per_cart = counted.groupBy("cart_id").agg(
@@ -168,7 +171,7 @@ CART_TOTALS_SQL = """
 SELECT c.id AS cart_id, CAST(coalesce(sum(u), 0) AS BIGINT) AS units,
        CAST(coalesce(round(sum(u * price), 2), 0) AS DOUBLE) AS total
 FROM carts c LEFT JOIN (
-  SELECT l.cart_id, coalesce(greatest(0, least(l.quantity, p.quantity)), 0) AS u, p.price
+  SELECT l.cart_id, CASE WHEN p.quantity IS NULL THEN 0 ELSE greatest(0, least(l.quantity, p.quantity)) END AS u, p.price
   FROM cart_products l LEFT JOIN products p ON p.id = l.product_id) x ON x.cart_id = c.id
 GROUP BY c.id
 """

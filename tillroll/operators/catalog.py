@@ -143,7 +143,7 @@ def order_details(tables: ShopTables) -> DataFrame:
 
 def lookup_by_id(df: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
     """Rows of ``df`` whose ``id`` is among ``keys[key]``; repeated keys give one row."""
-    wanted = keys.select(F.col(key).alias("_key"))
+    wanted = keys.select(F.col(key).alias("_key")).distinct()
     return df.join(wanted, df["id"] == wanted["_key"], "left_semi")
 
 

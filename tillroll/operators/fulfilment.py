@@ -21,11 +21,11 @@ over many tasks.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.ids import assign_ids, high_water_mark
+from tillroll.functions.ids import assign_ids, high_water_mark, numbered
 from tillroll.functions.ranks import running_total
 from tillroll.plans.storage import checkpointed
 from tillroll.tables import ShopTables
@@ -231,18 +231,24 @@ def checkout_carts(tables: ShopTables, checkouts: DataFrame) -> tuple[ShopTables
     stores the clamped quantity on the cart line and lowers stock. The cart is
     not emptied; an empty cart gives an order without lines.
 
-    Returns the new tables and one row per checkout: ``seq, cart_id,
+    A checkout whose buyer or address is incomplete changes nothing but its
+    cart's access time; :func:`tillroll.operators.ingest.split_order_forms`
+    lists these with reasons.
+
+    Returns the new tables and one row per accepted checkout: ``seq, cart_id,
     order_id, customer_id, lines, units, total``.
     """
     from tillroll.operators.carts import touch_carts
-    from tillroll.operators.ingest import upsert_customers
+    from tillroll.operators.ingest import split_order_forms, upsert_customers
 
+    touched = touch_carts(tables.carts, checkouts.select("cart_id", "ts"))
+    checkouts, _ = split_order_forms(checkouts)
     buyers = checkouts.select(
         "seq", F.lit(None).cast("bigint").alias("id"), "first_name", "last_name", "email"
     )
     after_customers = upsert_customers(tables, buyers)
     customer_of = after_customers.post_targets
-    orders = checkpointed(assign_ids(checkouts, tables.shop_orders).join(customer_of, "seq", "left"))
+    orders = checkpointed(assign_ids(checkouts, tables.shop_orders).join(customer_of, "seq"))
     new_orders = orders.select(
         F.col("new_id").alias("id"), F.col("customer_id"), F.col("ts").alias("created_at"), "address",
         F.lit("created").alias("status"), F.lit(None).cast("string").alias("paypal_id"),
@@ -252,23 +258,15 @@ def checkout_carts(tables: ShopTables, checkouts: DataFrame) -> tuple[ShopTables
         orders.select("seq", "cart_id", F.col("new_id").alias("order_id")), "cart_id"
     )
     allocated = checkpointed(allocate_first_come(lines, tables.products))
-    per_cart = Window.partitionBy("seq").orderBy("id")
-    span = lines.groupBy("seq").agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.coalesce(F.max("_n"), F.lit(1)).cast("bigint")
-    ).scalar()
-    base = checkouts.agg(F.min("seq")).scalar()
-    new_items = checkpointed(allocated.filter(F.col("_price").isNotNull()).withColumn(
-        "_pos", F.row_number().over(per_cart)
-    ).select(
-        (high_water_mark(tables.order_items) + 1 + (F.col("seq") - base) * span + F.col("_pos") - 1).alias("id"),
-        "order_id", "product_id", F.col("_price").alias("price_per_item"), F.col("_alloc").alias("quantity"),
+    sold = numbered(allocated.filter(F.col("_price").isNotNull()), "seq", "id", out="_number")
+    new_items = checkpointed(sold.select(
+        (high_water_mark(tables.order_items) + 1 + F.col("_number")).alias("id"), "order_id", "product_id", F.col("_price").alias("price_per_item"), F.col("_alloc").alias("quantity"),
     ))
     # The cart line keeps the clamped quantity of its latest checkout.
     clamp = allocated.groupBy(F.col("id").alias("_line")).agg(F.max_by("_alloc", "seq").alias("_clamped"))
     carts_lines = tables.cart_products.join(clamp, F.col("id") == F.col("_line"), "left").select(
         "id", "cart_id", "product_id", F.coalesce("_clamped", "quantity").cast("int").alias("quantity")
     )
-    touched = touch_carts(tables.carts, checkouts.select("cart_id", "ts"))
 
     summary = orders.select("seq", "cart_id", F.col("new_id").alias("order_id"), "customer_id").join(
         new_items.groupBy("order_id").agg(
@@ -355,14 +353,17 @@ def start_payments(tables: ShopTables, opened: DataFrame) -> ShopTables:
 
 
 def capture_status(body: str = "body") -> F.Column:
-    """Top-level ``status`` of a capture body, NULL unless the body is one JSON object.
+    """Top-level ``status`` of a capture body, NULL unless the body is exactly one whole JSON object.
 
-    Parsing is permissive (bad bodies give NULL, never an error); single quotes
-    and trailing text are not accepted.
+    White space around it is fine; bad bodies give NULL, never an error. The
+    parser stops at the end of the first value, so the body is also read as the
+    first of two list items. The second, its own digest, only comes out right
+    when nothing else stands in the body.
     """
-    text = F.trim(F.col(body))
-    parsed = F.from_json(F.col(body), "status STRING", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    return F.when(text.startswith("{") & text.endswith("}"), parsed["status"])
+    text, strict = F.col(body), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')), "array<string>", strict)
+    whole = text.rlike(r"^[ \t\r\n]*\{") & (F.size(items) == 2) & (F.get(items, F.lit(1)) == F.md5(text))
+    return F.when(whole, F.from_json(text, "status STRING", strict)["status"])
 
 
 def complete_payments(tables: ShopTables, captures: DataFrame) -> tuple[ShopTables, DataFrame]:

@@ -48,12 +48,15 @@ def _hex_float(c: Column) -> Column:
     sign = F.regexp_extract(c, HEX_FLOAT_PATTERN, 1)
     whole = F.regexp_extract(c, HEX_FLOAT_PATTERN, 2)
     frac = F.regexp_extract(c, HEX_FLOAT_PATTERN, 3)
-    exponent = F.regexp_extract(c, HEX_FLOAT_PATTERN, 4).try_cast("int")
+    exponent = F.regexp_extract(c, HEX_FLOAT_PATTERN, 4).try_cast("double")
     digits = F.regexp_replace(F.concat(whole, frac), "^0+", "")
-    kept = F.substring(digits, 1, 13)
-    dropped = F.greatest(F.length(digits) - 13, F.lit(0))
-    mantissa = F.when(kept == "", F.lit(0.0)).otherwise(F.conv(kept, 16, 10).cast("double"))
-    magnitude = mantissa * F.pow(F.lit(2.0), exponent + 4 * dropped - 4 * F.length(frac))
+    # 15 digits hold more bits than a double. What follows only tells whether the value lies above them, for rounding.
+    above = (F.length(F.regexp_replace(digits, "0+$", "")) > 15).cast("bigint")
+    mantissa = F.conv(F.substring(digits, 1, 15), 16, 10).try_cast("bigint").bitwiseOR(above).cast("double")
+    power = exponent + 4 * F.greatest(F.length(digits) - 15, F.lit(0)) - 4 * F.length(frac)
+    half = F.floor(power / 2).cast("double")
+    scaled = mantissa * F.pow(F.lit(2.0), half) * F.pow(F.lit(2.0), power - half)
+    magnitude = F.when(digits == "", F.lit(0.0)).otherwise(scaled)
     ok = c.rlike(HEX_FLOAT_PATTERN) & ((F.length(whole) + F.length(frac)) > 0)
     return F.when(ok, F.when(sign == "-", -magnitude).otherwise(magnitude))
 
@@ -82,8 +85,8 @@ def parse_float(col: str | Column) -> Column:
 def parse_money(col: str | Column) -> Column:
     """Decimal text rounded half away from zero to cents, NULL unless it fits DECIMAL(12,2)."""
     c = F.col(col) if isinstance(col, str) else col
-    exact = F.when(c.rlike(FLOAT_PATTERN), c.try_cast(T.DecimalType(38, 18)))
-    cents = F.round(exact, 2)
+    # The cast reads all digits and rounds once.
+    cents = F.when(c.rlike(FLOAT_PATTERN), c.try_cast(T.DecimalType(38, 2)))
     return F.when(F.abs(cents) < F.lit(MONEY_LIMIT), cents.cast(T.DecimalType(12, 2)))
 
 
@@ -111,6 +114,12 @@ def is_insert(col: str = "id") -> Column:
     return c.isNull() | (c.cast("string") == "") | (c.cast("string") == "0")
 
 
+def with_edited_id(changes: DataFrame) -> DataFrame:
+    """Mark inserts in ``_insert`` and give the id that an edit names in ``_id``, NULL when it is malformed."""
+    edited = F.when(~is_insert("id"), parse_int(F.col("id").cast("string")))
+    return changes.withColumn("_insert", is_insert("id")).withColumn("_id", edited)
+
+
 # --- merging -----------------------------------------------------------------------------
 
 def last_by_seq(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -229,9 +238,7 @@ def _upsert_named(current: DataFrame, changes: DataFrame, text_cols: list[tuple[
     ``nullable`` is the optional text column, stored as NULL when a change
     writes it empty; rows no change touches keep their stored text.
     """
-    c = dedupe_posts(changes).withColumn("_insert", is_insert("id")).withColumn(
-        "_id", F.when(~F.col("_insert"), F.col("id").cast("bigint"))
-    )
+    c = with_edited_id(dedupe_posts(changes))
     known = _known(current, "_cur")
     checked = c.join(known, c["_id"] == known["_cur"], "left")
     name, name_limit = text_cols[0]
@@ -283,9 +290,7 @@ def upsert_product_attributes(tables: ShopTables, changes: DataFrame) -> Applied
     Repeats of a characteristic on one product are allowed.
     """
     current = tables.product_characteristics
-    c = dedupe_posts(changes).withColumn("_insert", is_insert("id")).withColumn(
-        "_id", F.when(~F.col("_insert"), F.col("id").cast("bigint"))
-    )
+    c = with_edited_id(dedupe_posts(changes))
     rows = _known(current, "_row")
     prods = _known(tables.products, "_prod")
     chars = _known(tables.characteristics, "_char")
@@ -326,83 +331,77 @@ class CustomerUpsert(Applied):
 def upsert_customers(tables: ShopTables, changes: DataFrame) -> CustomerUpsert:
     """Sign-ups and edits ``(seq, id, first_name, last_name, email)``.
 
-    A post without id matches the customer whose lower-cased email equals its
-    own and overwrites names and email, keeping the id; with no match it
-    creates one customer per distinct lower-cased email. An edit by id is
-    refused when the id is unknown or its new email, lower-cased, belongs to
-    another customer or is claimed earlier in the batch. The last valid change
-    per customer wins, so lower-cased emails stay unique.
+    Every email, lower-cased, has one holder during a batch: its owner at the
+    start or, for a free one, whoever asks for it first by ``seq`` in a valid
+    change. A post without id overwrites names and email of the holder,
+    keeping the id; where the first to ask is such a post, it creates the
+    customer. An edit by id is refused when the id is unknown or another
+    customer holds the new email. The last valid change per customer wins, so
+    lower-cased emails stay unique.
 
-    Stated limit: posts without id match against the emails held at the start
-    of the batch.
+    Stated limit: an email given up within the batch isn't free before the next.
     """
     current = tables.customers
-    c = dedupe_posts(changes).withColumn("_insert", is_insert("id")).withColumn(
-        "_id", F.when(~F.col("_insert"), F.col("id").cast("bigint"))
-    ).withColumn("_key", F.lower("email"))
-    basic = [
-        ("empty:first_name", non_empty("first_name")),
-        ("empty:last_name", non_empty("last_name")),
-        ("empty:email", non_empty("email")),
-        ("length:first_name", within("first_name", 128)),
-        ("length:last_name", within("last_name", 128)),
-        ("length:email", within("email", 255)),
-    ]
+    known = _known(current, "_cur")
+    c = with_edited_id(dedupe_posts(changes)).withColumn("_key", F.lower("email"))
+    c = c.join(known, c["_id"] == known["_cur"], "left")
+    rules = [*customer_rules(), ("unknown_id", F.col("_insert") | F.col("_cur_ok").isNotNull())]
     # The feed is small next to the table; saving the validated posts once
     # keeps every later branch from re-reading and re-validating them.
-    c = checkpointed(c.withColumn("reasons", rule_list(basic)))
-    by_email = current.select(F.col("id").alias("_owner"), F.lower("email").alias("_key"))
-
-    posts = c.filter(F.col("_insert")).join(by_email, "_key", "left")
-    ok_posts = posts.filter(F.size("reasons") == 0)
-    new_keys = ok_posts.filter(F.col("_owner").isNull()).groupBy("_key").agg(F.min("seq").alias("seq"))
-    new_ids = assign_ids(new_keys, current).select("_key", F.col("new_id").alias("_new_owner"))
-    targeted = checkpointed(ok_posts.join(new_ids, "_key", "left").withColumn(
-        "_target", F.coalesce("_owner", "_new_owner")
-    ))
-
-    edits = c.filter(~F.col("_insert"))
-    known = _known(current, "_cur")
-    claimed = targeted.select("_key", F.col("_target").alias("_claim")).distinct()
-    holders = by_email.select("_key", F.col("_owner").alias("_claim")).unionByName(claimed)
-    first_claim = (
-        edits.filter(F.size("reasons") == 0)
-        .groupBy("_key").agg(F.min_by("_id", "seq").alias("_first_editor"))
-    )
-    edits = (
-        edits.join(known, edits["_id"] == known["_cur"], "left")
-        .join(holders.groupBy("_key").agg(F.collect_set("_claim").alias("_holders")), "_key", "left")
-        .join(first_claim, "_key", "left")
+    c = checkpointed(c.withColumn("reasons", rule_list(rules)))
+
+    owners = current.select(F.lower("email").alias("_key"), F.col("id").alias("_holder")).distinct()
+    firsts = (
+        c.filter(F.size("reasons") == 0).join(owners, "_key", "left_anti")
+        .groupBy("_key").agg(F.min("seq").alias("seq"), F.min_by(F.struct("_insert", "_id"), "seq").alias("_first"))
     )
-    taken = (
-        F.coalesce(F.size(F.array_remove(F.coalesce("_holders", F.array().cast("array<bigint>")), F.col("_id"))), F.lit(0))
-        > 0
-    ) | (F.col("_first_editor").isNotNull() & (F.col("_first_editor") != F.col("_id")))
-    edits = edits.withColumn(
-        "reasons",
-        F.concat(
-            F.col("reasons"),
-            rule_list([("unknown_id", F.col("_cur_ok").isNotNull()), ("email_taken", ~taken)]),
-        ),
+    created = assign_ids(firsts.filter("_first._insert"), current).select("_key", F.col("new_id").alias("_holder"))
+    editors = firsts.filter("not _first._insert").select("_key", F.col("_first._id").alias("_holder"))
+    asked = c.select("_key").distinct()
+    holders = checkpointed(owners.join(asked, "_key", "left_semi").unionByName(created).unionByName(editors))
+
+    posts = c.filter("_insert").join(holders, "_key", "left").withColumn("_target", F.col("_holder"))
+    held = holders.groupBy("_key").agg(F.min("_holder").alias("_low"), F.max("_holder").alias("_high"))
+    taken = F.coalesce((F.col("_low") != F.col("_id")) | (F.col("_high") != F.col("_id")), F.lit(False))
+    edits = c.filter("not _insert").join(held, "_key", "left").withColumn("_target", F.col("_id")).withColumn(
+        "reasons", F.concat("reasons", rule_list([("email_taken", ~taken)]))
     )
-    edits = checkpointed(edits)
-    ok_edits = edits.filter(F.size("reasons") == 0).withColumn("_target", F.col("_id"))
     cols = ["first_name", "last_name", "email"]
-    accepted = targeted.select("seq", "_target", *cols).unionByName(ok_edits.select("seq", "_target", *cols))
+    decided = checkpointed(posts.select("seq", "_target", "reasons", *cols).unionByName(
+        edits.select("seq", "_target", "reasons", *cols)))
+    accepted = decided.filter(F.size("reasons") == 0)
     updates = last_by_seq(accepted.withColumnRenamed("_target", "id"), "id", cols)
-    customers = merge(current, updates)
-    rejected = _refused(posts.select("seq", "reasons")).unionByName(_refused(edits.select("seq", "reasons")))
     targets = accepted.select("seq", F.col("_target").alias("customer_id"))
-    return CustomerUpsert(tables.replace(customers=customers), rejected, targets)
+    return CustomerUpsert(tables.replace(customers=merge(current, updates)), _refused(decided), targets)
+
+
+def customer_rules() -> list[tuple[str, Column]]:
+    return [
+        ("empty:first_name", non_empty("first_name")),
+        ("empty:last_name", non_empty("last_name")),
+        ("empty:email", non_empty("email")),
+        ("length:first_name", within("first_name", 128)),
+        ("length:last_name", within("last_name", 128)),
+        ("length:email", within("email", 255)),
+    ]
+
+
+def split_order_forms(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Order forms with a complete buyer and an address, once per ``seq``, and the refused ones with reasons."""
+    rules = [*customer_rules(), ("empty:address", non_empty("address"))]
+    checked = checkpointed(dedupe_posts(requests).withColumn("reasons", rule_list(rules)))
+    return checked.filter(F.size("reasons") == 0).drop("reasons"), _refused(checked)
 
 
 def create_orders(tables: ShopTables, requests: DataFrame) -> tuple[ShopTables, DataFrame]:
     """Empty 'created' orders from ``(seq, ts, email, first_name, last_name, address)``.
 
-    The buyer is upserted by email first (as a post without id); each request
-    then adds one order with a fresh id at ``created_at = ts``. Returns the new
+    Incomplete forms change nothing; :func:`split_order_forms` lists them. The
+    buyer is upserted by email first (as a post without id); each request then
+    adds one order with a fresh id at ``created_at = ts``. Returns the new
     tables and one row per accepted request with the order's columns.
     """
+    requests, _ = split_order_forms(requests)
     buyers = requests.select("seq", F.lit(None).cast("bigint").alias("id"), "first_name", "last_name", "email")
     upsert = upsert_customers(tables, buyers)
     customers = checkpointed(upsert.tables.customers)
@@ -447,9 +446,7 @@ def upsert_order_items(tables: ShopTables, changes: DataFrame) -> Applied:
     with a fresh key. Stock is left alone.
     """
     items = tables.order_items
-    c = dedupe_posts(changes).withColumn("_insert", is_insert("id")).withColumn(
-        "_id", F.when(~F.col("_insert"), F.col("id").cast("bigint"))
-    )
+    c = with_edited_id(dedupe_posts(changes))
     checked = c.join(_known(items, "_cur"), c["_id"] == F.col("_cur"), "left").withColumn(
         "reasons",
         rule_list([

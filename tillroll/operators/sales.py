@@ -12,6 +12,8 @@ Ties are broken by the lowest id or the earliest day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,14 @@ def recent_orders(orders: DataFrame, as_of: Clock, days: int = DAYS) -> DataFram
     return orders.filter(between("created_at", rolling_start(as_of, days), as_of))
 
 
+def whole_history(orders: DataFrame) -> tuple[dt.datetime, int]:
+    """``as_of`` and ``days`` of the shortest window that holds every dated order."""
+    first, last = orders.agg(F.min("created_at"), F.max("created_at")).first()
+    if last is None:
+        return dt.datetime(1970, 1, 1), 0
+    return last, -((first - last) // dt.timedelta(days=1))
+
+
 def recent_orders_by_date(orders: DataFrame, as_of: Clock, days: int = DAYS) -> DataFrame:
     """Orders from midnight of ``date(as_of) - days`` up to ``as_of`` (calendar window)."""
     return orders.filter(between("created_at", calendar_start(as_of, days), as_of))
@@ -48,6 +58,17 @@ def line_value(quantity: str = "quantity", price: str = "price_per_item") -> Col
     return F.col(quantity) * F.col(price)
 
 
+def exact_mean(total: str) -> Column:
+    """Mean of a DECIMAL column with 2 decimals, rounded once to 4 places, half away from zero.
+
+    Decimal division rounds to 6 places first, so the quotient is taken in whole ten-thousandths.
+    """
+    cents = F.sum(total).cast("decimal(30,2)")
+    orders = F.greatest(F.count(total), F.lit(1)).cast("decimal(20,0)")
+    units = F.call_function("div", (F.abs(cents) * 20_000 + orders).cast("decimal(38,0)"), orders * 2)
+    return F.signum(cents) * units / 10_000
+
+
 def exact_order_totals(order_items: DataFrame) -> DataFrame:
     """``(order_id, total)`` with the exact DECIMAL sum of quantity × price."""
     return order_items.groupBy("order_id").agg(F.sum(line_value()).alias("total"))
@@ -91,7 +112,7 @@ def average_order_total(tables: ShopTables) -> DataFrame:
             tables.shop_orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"
         )
     )
-    return totals.agg(F.round(F.avg("total"), 4).cast("double").alias("avg_order_total"))
+    return totals.agg(exact_mean("total").alias("avg_order_total"))
 
 
 # --- best and worst sellers ---------------------------------------------------
@@ -168,7 +189,7 @@ def average_total_per_day(tables: ShopTables, as_of: Clock, days: int = DAYS) ->
     return (
         window_order_totals(tables, as_of, days)
         .groupBy("day")
-        .agg(F.round(F.avg("total"), 4).cast("double").alias("avg_order_total"))
+        .agg(exact_mean("total").alias("avg_order_total"))
     )
 
 

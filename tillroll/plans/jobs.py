@@ -31,9 +31,6 @@ REPORT_AS_OF = "2026-12-31 12:00:00"
 # When the cart snapshot was taken: the clock of the standard cart sweep.
 SWEEP_AS_OF = "2026-12-01 00:00:00"
 
-# A window that covers the whole order history: three years of retained orders.
-ALL_HISTORY_DAYS = 1100
-
 # Standard parameters of the shop's pages and searches.
 CATALOG_QUERY, CATALOG_CATEGORY, CATALOG_PAGE, CATALOG_SIZE = "K", 0, 2, 10
 PRODUCT_NEEDLE, CATEGORY_NEEDLE, CHARACTERISTIC_NEEDLE, CUSTOMER_NEEDLE = "ra", "o", "E", "ka_"
@@ -146,8 +143,9 @@ def sales_dashboard(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sales_dashboard_all_history(spark: SparkSession, source: str) -> DataFrame:
-    """The full report with every window stretched over the whole order history."""
-    return dashboard.sales_dashboard(tables_of(spark, source), report_clock(spark), days=ALL_HISTORY_DAYS)
+    """The full report with every window stretched from the first order to the last."""
+    t = tables_of(spark, source)
+    return dashboard.sales_dashboard(t, *sales.whole_history(t.shop_orders))
 
 
 # --- baskets ---------------------------------------------------------------------------------
@@ -158,7 +156,7 @@ def product_pair_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def product_pair_counts_all_history(spark: SparkSession, source: str) -> DataFrame:
     """Co-purchase edges over every order ever placed: the full product graph."""
-    return baskets.product_pair_counts(tables_of(spark, source), report_clock(spark), days=ALL_HISTORY_DAYS)
+    return baskets.product_pair_counts(tables_of(spark, source), as_of=None)
 
 
 def most_bought_with(spark: SparkSession, source: str) -> DataFrame:

@@ -34,8 +34,14 @@ from tillroll.tables import ShopTables
 CART_TTL = dt.timedelta(days=7)
 # Time pieces per sessionization pass; a busy cart is merged piece by piece first.
 SESSION_PIECES = 256
-# How late an event may arrive and still be counted exactly once.
-DEFAULT_LATENESS = dt.timedelta(days=4)
+# Open-session versions that one micro-batch may be followed by: each emission makes one.
+EMISSIONS_PER_BATCH = 1_000_000
+# Every ``seq`` seen is remembered, so this state lies on disk.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 SESSIONS = T.StructType([
     T.StructField("cart_id", T.StringType()),
@@ -163,22 +169,16 @@ def merge_sessions(open_sessions: DataFrame, events: DataFrame, ttl: dt.timedelt
     )
 
 
-def _closed(sessions: DataFrame, clock, ttl: dt.timedelta) -> F.Column:
-    return (F.col("last_seen") + F.lit(ttl)) < clock
+def run_cart_expiry(spark: SparkSession, events_path: str, carts: DataFrame, root: str, end: Clock | None,
+                    ttl: dt.timedelta = CART_TTL, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Emit each cart session once it has been idle for ``ttl``; returns every session emitted so far.
 
-
-def run_cart_expiry(spark: SparkSession, events_path: str, carts: DataFrame, root: str, end: Clock,
-                    ttl: dt.timedelta = CART_TTL, lateness: dt.timedelta = DEFAULT_LATENESS,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Emit each cart session once it has been idle for ``ttl``; returns every emitted session.
-
-    Counted events (well-formed cart ids, repeated deliveries once) are
-    sessionized per cart; each ``carts`` row is also one event at its last
-    access time. After each batch, sessions idle for ``ttl`` before the
-    event-time clock (latest event minus ``lateness``) are emitted and leave the
-    open-session table. When the stream has drained, the clock moves to
-    ``end`` and the sessions idle by then are emitted too; sessions still open
-    at ``end`` give no row.
+    Counted events (well-formed cart ids, repeated deliveries once, however
+    late) are merged into the open sessions of their carts; each ``carts`` row
+    is also one event at its last access time. ``end`` says that the events
+    before that time have all been delivered: sessions idle by then are
+    emitted and leave the open ones. Without ``end`` a run only takes events
+    in. An event that comes later still after all starts a session of its own.
     """
     open_table = VersionedTable(spark, f"{root}/open_sessions", SESSIONS)
     closed_table = VersionedTable(spark, f"{root}/closed_sessions", SESSIONS)
@@ -188,28 +188,35 @@ def run_cart_expiry(spark: SparkSession, events_path: str, carts: DataFrame, roo
         ).filter(F.col("cart_id").isNotNull())
         open_table.write(0, merge_sessions(spark.createDataFrame([], SESSIONS), seed, ttl))
 
+    def take_out_emitted() -> None:
+        """Also after a run that stopped right after an emission."""
+        emitted, last = closed_table.latest_version(), open_table.latest_version()
+        if emitted is not None and emitted > last:
+            gone = closed_table.read(emitted).select("cart_id", "session_start")
+            open_table.write(emitted, open_table.read(last).join(gone, ["cart_id", "session_start"], "left_anti"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, _ = split_cart_events(batch.drop("_event_time"))
-        merged = merge_sessions(open_table.read(batch_id), good.select("cart_id", "ts"), ttl).persist()
-        clock = merged.agg(F.max("last_seen")).scalar() - F.lit(lateness)
-        closed_table.write(batch_id + 1, merged.filter(_closed(merged, clock, ttl)))
-        open_table.write(batch_id + 1, merged.filter(~_closed(merged, clock, ttl)))
-        merged.unpersist()
-
-    stream = (
-        event_stream(spark, events_path, max_files_per_trigger)
-        .withColumn("_event_time", F.col("ts").cast("timestamp"))
-        .withWatermark("_event_time", f"{int(lateness.total_seconds())} seconds")
-        .dropDuplicatesWithinWatermark(["seq"])
-    )
-    _run(stream, handle, f"{root}/checkpoint", "cart_expiry")
-
-    # The stream has drained: flush what is idle at its end from the last open version.
-    last = open_table.latest_version()
-    final = open_table.read(last)
-    flushed = VersionedTable(spark, f"{root}/flushed_sessions", SESSIONS)
-    flushed.write(last, final.filter(_closed(final, ts_lit(to_datetime(end)), ttl)))
-    return closed_table.read_all().unionByName(flushed.read(last))
+        good, _ = split_cart_events(batch)
+        open_table.write((batch_id + 1) * EMISSIONS_PER_BATCH,
+                         merge_sessions(open_table.latest(), good.select("cart_id", "ts"), ttl))
+
+    take_out_emitted()
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        _run(event_stream(spark, events_path, max_files_per_trigger).dropDuplicates(["seq"]), handle,
+             f"{root}/checkpoint", "cart_expiry")
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+    if end is not None:
+        current = open_table.latest()
+        idle = (F.col("last_seen") + F.lit(ttl)) < ts_lit(to_datetime(end))
+        closed_table.write(open_table.latest_version() + 1, current.filter(idle))
+        take_out_emitted()
+    return closed_table.read_all()
 
 
 # --- DuckDB statement of the final result of the expiry stream ------------------------------
