@@ -10,6 +10,8 @@ line break.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,13 +56,11 @@ def numbered(rows: DataFrame, *order: str, out: str) -> DataFrame:
     numbered on its own, above the counts of the ranges before it.
     """
     ranges = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    counts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    every = counts.agg(F.collect_list(F.struct("_range", "_n"))).scalar()  # one entry per range
-    earlier = F.filter(every, lambda r: r["_range"] < F.col("_range"))
-    starts = counts.select("_range", F.aggregate(earlier, F.lit(0).cast("bigint"), lambda n, r: n + r["_n"]).alias("_start"))
+    sizes = dict(ranges.groupBy("_range").count().collect())  # one row per partition
+    starts = [0, *accumulate(sizes.get(i, 0) for i in range(max(sizes, default=0)))]
+    start = F.get(F.lit(starts).cast("array<bigint>"), F.col("_range"))
     inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranges.withColumn(out, inside - 1).join(starts, "_range").withColumn(
-        out, F.col(out) + F.col("_start")).drop("_range", "_start")
+    return ranges.withColumn(out, start + inside - 1).drop("_range")
 
 
 # DuckDB expression of canonical_uuid for a column named {col}.
