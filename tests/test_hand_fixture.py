@@ -270,3 +270,26 @@ def test_keys_have_no_gaps(spark, shop):
     top = shop.products.agg(F.max("id")).first()[0]
     got = {r["seq"]: r["new_id"] for r in ids.assign_ids(rows, shop.products).collect()}
     assert got == {3: top + 1, 7: top + 2, 10**15: top + 3}
+
+
+def test_edits_and_removals_keep_a_cart_alive(spark, shop):
+    edits = spark.createDataFrame([(1, C, 5, 2, ts("2024-03-31 12:00:00"))],
+                                  "seq long, cart_id string, item_id long, quantity int, ts timestamp_ntz")
+    edited = carts.set_cart_quantities(shop, edits).tables
+    removed = deletes.delete_children(shop, "cart_products", edits.select(F.col("item_id").alias("id"), "cart_id", "ts"))
+    for tables in (edited, removed):
+        kept, gone = deletes.expire_carts(tables, AS_OF)
+        assert one(gone)["expired_carts"] == 0 and C in {r["id"] for r in kept.carts.collect()}
+    assert {r["id"] for r in removed.cart_products.collect()} == {1, 2, 3, 4}
+
+
+def test_order_edits_overwrite_what_they_carry(spark, shop):
+    edits = spark.createDataFrame(
+        [(1, 8, "new", 0, "created", ""), (2, 4, "y", 2, "payment", "P1"), (3, 4, "z", 2, "lost", "P2")],
+        "seq long, id long, address string, customer_id long, status string, paypal_id string")
+    applied = ingest.update_orders(shop, edits)
+    orders = {r["id"]: tuple(r)[1:] for r in applied.tables.shop_orders.collect()}
+    assert orders[8] == (None, ts("2024-03-31 09:00:00"), "new", "created", None)
+    assert orders[4] == (2, ts("2024-03-15 10:00:00"), "y", "payment", "P1")
+    assert orders[5] == (1, ts("2024-03-15 11:00:00"), "x", "payment", None)
+    assert [(r["seq"], r["reason"]) for r in applied.rejected.collect()] == [(3, "status")]

@@ -41,10 +41,10 @@ def test_running_total_matches_python(spark, rows, partitions, pieces):
 
 @SETTINGS
 @given(rows=st.lists(st.tuples(keys, st.integers(0, 30)), min_size=1, max_size=60),
-       partitions=st.integers(1, 4), accuracy=st.sampled_from([10, 100, 1000]))
-def test_exact_median_matches_python(spark, rows, partitions, accuracy):
+       partitions=st.integers(1, 4), pieces=st.integers(1, 8))
+def test_exact_median_matches_python(spark, rows, partitions, pieces):
     df = spark.createDataFrame([(k, Decimal(v) / 4) for k, v in rows], "g long, v decimal(12,2)")
-    got = {r["g"]: r["m"] for r in exact_median(df.repartition(partitions), "g", "v", "m", accuracy).collect()}
+    got = {r["g"]: r["m"] for r in exact_median(df.repartition(partitions), "g", "v", "m", pieces).collect()}
     groups = defaultdict(list)
     for k, v in rows:
         groups[k].append(Decimal(v) / 4)
@@ -53,6 +53,26 @@ def test_exact_median_matches_python(spark, rows, partitions, accuracy):
         assert Decimal(got[k]) == Decimal(statistics.median(values))
 
 
+def test_median_with_one_very_common_value(spark):
+    rows = spark.range(20_001).selectExpr(
+        "1L as g", "cast(if(id < 15000, 9.99, id) as decimal(12,2)) as v")
+    assert [tuple(r) for r in exact_median(rows, "g", "v", "m").collect()] == [(1, Decimal("9.99"))]
+
+
+def test_far_off_position_leaves_pieces_even(spark):
+    """One row far behind the others must not put these into one piece."""
+    rows = spark.range(1000).selectExpr("if(id = 999, 1L << 50, id) as seq", "1L as key", "1L as v")
+    total = running_total(rows, "key", "seq", "v", "total", pieces=10)
+    assert {r["seq"]: r["total"] for r in total.collect()} == {**{i: i + 1 for i in range(999)}, 1 << 50: 1000}
+
+
+def test_few_requests_stay_open_for_a_best_seller(spark):
+    late = spark.range(20_000).selectExpr(
+        "id as seq", "1L as product_id", "cast(1 + id % 3 as int) as quantity", "6L as _remaining")
+    still_open = fulfilment.in_reach(late).filter("_open").groupBy("quantity").count().collect()
+    assert {r["quantity"]: r["count"] for r in still_open} == {1: 6, 2: 3, 3: 2}
+
+
 @SETTINGS
 @given(requests=st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 9]), st.integers(-3, 8)), min_size=1, max_size=40),
        stock=st.tuples(st.integers(-2, 15), st.integers(0, 5)), partitions=st.integers(1, 4))

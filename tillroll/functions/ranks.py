@@ -11,80 +11,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Pieces per key for running totals; piece summaries stay small (keys × pieces rows).
-PIECES = 512
-# Rank accuracy of the quantile sketch that brackets a median.
-SKETCH_ACCURACY = 1000
+# Pieces for running totals; piece summaries stay small (at most keys × pieces rows).
+PIECES = 256
 
 
-def running_total(df: DataFrame, key: str, seq: str, value: str | Column, out: str,
+def running_total(df: DataFrame, key: str | list[str], seq: str, value: str | Column, out: str,
                   tiebreak: str | None = None, pieces: int = PIECES) -> DataFrame:
     """``out`` = sum of ``value`` over rows of the same ``key`` up to and including this row.
 
-    Rows are ordered by ``seq`` (then ``tiebreak``). The ``seq`` range is cut
-    into ``pieces`` equal ranges (bounds from one scalar aggregate); each
-    (key, range) is summed on its own, a running sum over the few range totals
-    of a key gives each range its offset, and a window inside each
-    (key, range) adds the local running sum. Exact, and a hot key is spread
-    over up to ``pieces`` tasks.
+    Rows are ordered by ``seq`` (then ``tiebreak``). Quantiles of ``seq`` over
+    all rows cut them into ``pieces`` of about equal row count, so no piece of
+    any key is larger, wherever its ``seq`` lie. Each (key, piece) is summed on
+    its own, a running sum over the few piece totals of a key gives each piece
+    its offset, and a window inside each (key, piece) adds the local running
+    sum. The result is exact however rough the quantiles are.
     """
+    keys = [key] if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
-    rows = df.withColumn("_v", v)
-    bounds = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).select(
-        F.struct("lo", F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(pieces))).alias("width"))
-    ).scalar()
-    rows = rows.withColumn("_piece", F.floor((F.col(seq) - bounds["lo"]) / bounds["width"]))
-    totals = rows.groupBy(key, "_piece").agg(F.sum("_v").alias("_piece_sum"))
-    before = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = df.agg(F.percentile_approx(seq, [i / pieces for i in range(1, pieces + 1)])).scalar()
+    rows = df.withColumn("_v", v).withColumn("_cuts", cuts).withColumn(
+        "_piece", F.size(F.filter("_cuts", lambda cut: cut < F.col(seq)))).drop("_cuts")
+    totals = rows.groupBy(*keys, "_piece").agg(F.sum("_v").alias("_piece_sum"))
+    before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_piece_sum").over(before), F.lit(0)))
     order = [seq] if tiebreak is None else [seq, tiebreak]
-    local = Window.partitionBy(key, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.join(offsets.select(key, "_piece", "_offset"), [key, "_piece"])
+        rows.join(offsets.select(*keys, "_piece", "_offset"), [*keys, "_piece"])
         .withColumn(out, F.col("_offset") + F.sum("_v").over(local))
         .drop("_v", "_piece", "_offset")
     )
 
 
-def exact_median(values: DataFrame, group: str, value: str, out: str,
-                 accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+def exact_median(values: DataFrame, group: str, value: str, out: str, pieces: int = PIECES) -> DataFrame:
     """Exact median of ``value`` per ``group``; an even count averages the middle two.
 
-    1. A mergeable quantile sketch per group gives bounds ``lo <= median <= hi``
-       a few ``n / accuracy`` ranks apart (map-side combined, no sort).
-    2. One counting pass checks the bounds and counts the values below ``lo``;
-       a group whose bounds fail the check falls back to its full range.
-    3. Only the values inside ``[lo, hi]`` are sorted, per group, to pick the
-       middle ranks. The band is small, so a huge group never sorts in full.
+    Equal values are counted first, so a very common one is a single row. The
+    running count over the distinct values then shows where the middle lies.
     """
-    margin = 4.0 / accuracy
-    sketch = values.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
-    )
-    sketch = sketch.select(
-        group, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
-        F.floor((F.col("_n") + 1) / 2).alias("_r_lo"), (F.floor(F.col("_n") / 2) + 1).alias("_r_hi"),
-    )
-    tagged = values.select(group, value).join(sketch, group)
-    checks = tagged.groupBy(group).agg(
-        F.sum((F.col(value) < F.col("_lo")).cast("long")).alias("_below"),
-        F.sum((F.col(value) <= F.col("_hi")).cast("long")).alias("_upto"),
-    )
-    bounded = sketch.join(checks, group).withColumn(
-        "_ok", (F.col("_below") < F.col("_r_lo")) & (F.col("_upto") >= F.col("_r_hi"))
-    ).select(
-        group, "_r_lo", "_r_hi", "_ok",
-        F.when(F.col("_ok"), F.col("_lo")).alias("_lo"),
-        F.when(F.col("_ok"), F.col("_hi")).alias("_hi"),
-        F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-    )
-    band = values.select(group, value).join(bounded, group).filter(
-        ~F.col("_ok") | ((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    )
-    ordered = Window.partitionBy(group).orderBy(value)
-    ranked = band.withColumn("_rank", F.col("_below") + F.row_number().over(ordered))
-    return ranked.groupBy(group).agg(
-        ((F.max(F.when(F.col("_rank") == F.col("_r_lo"), F.col(value)))
-          + F.max(F.when(F.col("_rank") == F.col("_r_hi"), F.col(value)))) / 2).alias(out)
-    )
+    counts = values.groupBy(group, value).agg(F.count(value).alias("_n"))
+    sizes = counts.groupBy(group).agg(F.sum("_n").alias("_all"))
+    ranked = running_total(counts, group, value, "_n", "_upto", pieces=pieces).join(sizes, group)
+    lower = F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col(value)))
+    upper = F.min(F.when(F.col("_upto") * 2 > F.col("_all"), F.col(value)))
+    return ranked.groupBy(group).agg(((lower + upper) / 2).alias(out))

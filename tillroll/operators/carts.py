@@ -46,6 +46,14 @@ def touch_carts(carts: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def touched_by(carts: DataFrame, edits: DataFrame) -> DataFrame:
+    """``carts`` after edits or removals of lines: each keeps its cart alive when it says when it happened (``ts``)."""
+    if "ts" not in edits.columns:
+        return carts
+    visits = edits.select(canonical_uuid("cart_id").alias("cart_id"), "ts")
+    return touch_carts(carts, visits.filter("cart_id is not null and ts is not null"))
+
+
 def new_cart_lines(tables: ShopTables, events: DataFrame) -> DataFrame:
     """``(seq, cart_id, product_id)``: first add of each pair not yet in the cart.
 
@@ -77,11 +85,12 @@ def add_to_carts(tables: ShopTables, events: DataFrame) -> ShopTables:
 
 
 def set_cart_quantities(tables: ShopTables, edits: DataFrame) -> Applied:
-    """Apply quantity edits ``(seq, cart_id, item_id, quantity)`` to cart lines.
+    """Apply quantity edits ``(seq, cart_id, item_id, quantity[, ts])`` to cart lines.
 
     An edit is valid when the line belongs to that exact cart and
     ``1 <= quantity <= stock`` of an existing product. The last valid edit per
-    line wins; invalid edits are returned with a reason and change nothing.
+    line wins; invalid edits are returned with a reason and change no line. With
+    a ``ts``, every edit moves its cart's last access time forward.
     """
     lines = tables.cart_products.select(
         F.col("id").alias("item_id"), F.col("cart_id").alias("_line_cart"), F.col("product_id").alias("_pid")
@@ -106,7 +115,7 @@ def set_cart_quantities(tables: ShopTables, edits: DataFrame) -> Applied:
         F.coalesce("_new_quantity", "quantity").cast("int").alias("quantity"),
     )
     rejected = checked.filter(F.col("reason").isNotNull()).select("seq", "cart_id", "item_id", "quantity", "reason")
-    return Applied(tables.replace(cart_products=updated), rejected)
+    return Applied(tables.replace(cart_products=updated, carts=touched_by(tables.carts, edits)), rejected)
 
 
 def clamped_quantity(quantity: str, stock: str) -> F.Column:

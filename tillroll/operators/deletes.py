@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import Clock, to_datetime, ts_lit
+from tillroll.operators.carts import touched_by
 from tillroll.tables import ShopTables
 
 CART_TTL_DAYS = 7
@@ -92,10 +93,16 @@ CHILD_PARENTS = {"cart_products": "cart_id", "product_characteristics": "product
 
 
 def delete_children(tables: ShopTables, table: str, keys: DataFrame) -> ShopTables:
-    """Remove child rows named by ``(id, parent id)``; a key under the wrong parent removes nothing."""
+    """Remove child rows named by ``(id, parent id)``; a key under the wrong parent removes nothing.
+
+    Keys of cart lines may have a ``ts``, which moves their cart's last access time forward.
+    """
     parent = CHILD_PARENTS[table]
     kept = tables[table].join(keys.select("id", parent), ["id", parent], "left_anti")
-    return tables.replace(**{table: kept})
+    changed = {table: kept}
+    if table == "cart_products":
+        changed["carts"] = touched_by(tables.carts, keys)
+    return tables.replace(**changed)
 
 
 def expired_carts(carts: DataFrame, as_of: Clock, days: int = CART_TTL_DAYS) -> DataFrame:

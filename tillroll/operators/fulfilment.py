@@ -12,8 +12,7 @@ Two stock rules exist in the shop:
 The all-or-nothing fold is sequential per product only past the point where
 demand first exceeds stock. Everything before that point is accepted by a
 running sum, requests that can never fit are refused outright, and only the
-remaining candidates of over-subscribed products go through a grouped pandas
-fold. Running sums are computed per ordered piece of each product
+few that may still fit (:func:`in_reach`) go through a grouped pandas fold. Running sums are computed per ordered piece of each product
 (:func:`tillroll.functions.ranks.running_total`), so a best seller is spread
 over many tasks.
 """
@@ -51,6 +50,17 @@ def _fold_candidates(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"seq": pdf["seq"].astype("int64").to_numpy(), "accepted": accepted})
 
 
+def in_reach(late: DataFrame) -> DataFrame:
+    """Mark requests past the first overflow that the ``_remaining`` stock may still cover, as ``_open``.
+
+    Once a quantity is refused, so is every later request for as much. The
+    accepted ones of each quantity thus come first and together fit the stock
+    left, which bounds what is open per product by that stock, not by demand.
+    """
+    turns = running_total(late, ["product_id", "quantity"], "seq", F.lit(1), "_turn")
+    return turns.withColumn("_open", F.col("_turn") * F.col("quantity") <= F.col("_remaining")).drop("_turn")
+
+
 def all_or_nothing(requests: DataFrame, stock: DataFrame) -> DataFrame:
     """Mark each request ``(seq, product_id, quantity)`` accepted or not.
 
@@ -74,9 +84,13 @@ def all_or_nothing(requests: DataFrame, stock: DataFrame) -> DataFrame:
     simple = scored.filter(~F.col("_has_negative"))
     remaining = F.col("stock") - F.coalesce(F.col("_head_sum"), F.lit(0))
     head = simple.filter(F.col("_prefix") <= F.col("stock")).withColumn("accepted", F.lit(True))
-    tail = simple.filter(F.col("_prefix") > F.col("stock"))
-    hopeless = tail.filter(F.col("quantity") > remaining).withColumn("accepted", F.lit(False))
-    candidates = tail.filter(F.col("quantity") <= remaining).withColumn("_remaining", remaining).unionByName(
+    tail = simple.filter(F.col("_prefix") > F.col("stock")).withColumn("_remaining", remaining)
+    # A request for nothing always fits, unless stock was negative from the start.
+    certain = (F.col("quantity") == 0) | (F.col("quantity") > F.col("_remaining"))
+    clear = tail.filter(certain).withColumn("accepted", F.col("quantity") <= F.col("_remaining"))
+    late = in_reach(tail.filter(~certain))
+    hopeless = late.filter(~F.col("_open")).withColumn("accepted", F.lit(False))
+    candidates = late.filter("_open").drop("_open").unionByName(
         scored.filter(F.col("_has_negative")).withColumn("_remaining", F.col("stock").cast("bigint")),
         allowMissingColumns=True,
     )
@@ -90,6 +104,7 @@ def all_or_nothing(requests: DataFrame, stock: DataFrame) -> DataFrame:
     unknown = requests.join(stock, "product_id", "left_anti").withColumn("accepted", F.lit(False))
     return (
         head.select(*cols, "accepted")
+        .unionByName(clear.select(*cols, "accepted"))
         .unionByName(hopeless.select(*cols, "accepted"))
         .unionByName(candidate_rows.select(*cols, "accepted"))
         .unionByName(unknown.select(*cols, "accepted"))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.ids import assign_ids
 from tillroll.plans.storage import checkpointed
+from tillroll.schema import ORDER_STATUSES
 from tillroll.tables import Applied, ShopTables
 
 # Text rules of the form parsers, matched against the whole text: a decimal
@@ -422,20 +423,32 @@ def create_orders(tables: ShopTables, requests: DataFrame) -> tuple[ShopTables,
 
 
 def update_orders(tables: ShopTables, changes: DataFrame) -> Applied:
-    """Address edits ``(seq, id, address)`` of existing orders; ``created_at`` never changes.
+    """Edits ``(seq, id, address[, customer_id, status, paypal_id])`` of existing orders.
 
-    The address must be non-empty and the order must exist. The last valid
-    edit per order wins.
+    The address must be non-empty, the status a known one and the order must
+    exist. The last valid edit per order wins and overwrites every column that the edits have; a
+    customer 0 and an empty provider id are stored as NULL. ``created_at``
+    never changes.
     """
     orders = tables.shop_orders
     c = dedupe_posts(changes)
     checked = c.join(_known(orders, "_cur"), c["id"] == F.col("_cur"), "left").withColumn(
-        "reasons", rule_list([("unknown_id", F.col("_cur_ok").isNotNull()), ("empty:address", non_empty("address"))])
-    )
-    last = last_by_seq(checked.filter(F.size("reasons") == 0), "id", ["address"])
-    updated = orders.join(last.withColumnRenamed("address", "_new"), "id", "left").select(
-        "id", "customer_id", "created_at", F.coalesce("_new", "address").alias("address"), "status", "paypal_id"
+        "reasons", rule_list([
+            ("unknown_id", F.col("_cur_ok").isNotNull()),
+            ("empty:address", non_empty("address")),
+            *([("status", F.col("status").isin(*ORDER_STATUSES))] if "status" in changes.columns else []),
+        ])
     )
+    fields = [name for name in ("address", "customer_id", "status", "paypal_id") if name in changes.columns]
+    last = last_by_seq(checked.filter(F.size("reasons") == 0), "id", fields).select("id", F.struct(*fields).alias("_new"))
+    stored = {name: F.col(f"_new.{name}").cast(orders.schema[name].dataType) for name in fields}
+    for name, nothing in (("customer_id", 0), ("paypal_id", "")):
+        if name in stored:
+            stored[name] = F.nullif(stored[name], F.lit(nothing))
+    updated = orders.join(last, "id", "left").select(*[
+        F.when(F.col("_new").isNotNull(), stored[name]).otherwise(F.col(name)).alias(name) if name in stored else name
+        for name in orders.columns
+    ])
     return Applied(tables.replace(shop_orders=updated), _refused(checked))
 
 

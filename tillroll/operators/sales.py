@@ -196,9 +196,8 @@ def average_total_per_day(tables: ShopTables, as_of: Clock, days: int = DAYS) ->
 def median_total_per_day(tables: ShopTables, as_of: Clock, days: int = DAYS) -> DataFrame:
     """Exact median order value per day over the rolling window.
 
-    See :func:`tillroll.functions.ranks.exact_median`: a sketch brackets the
-    median and only the narrow band around it is sorted, so a very busy day
-    is never sorted in one task.
+    See :func:`tillroll.functions.ranks.exact_median`: distinct totals are
+    ranked in pieces, so a very busy day is never sorted in one task.
     """
     medians = exact_median(window_order_totals(tables, as_of, days), "day", "total", "_median")
     return medians.select("day", F.round("_median", 4).cast("double").alias("median_order_total"))
