@@ -50,15 +50,16 @@ def product_pair_counts(tables: ShopTables, as_of: Clock | None, days: int = DAY
 
 
 def most_bought_with(tables: ShopTables, as_of: Clock, days: int = DAYS,
-                     products: DataFrame | None = None) -> DataFrame:
+                     products: DataFrame | None = None, pairs: DataFrame | None = None) -> DataFrame:
     """For each product, the partner with the largest pair count; smallest id on ties.
 
     Pair counts are symmetric, so each ``a < b`` edge is emitted in both
     directions and reduced per product with ``max_by`` (a map-side-combined
     aggregate, no window). ``products`` optionally restricts the result to a
-    table of product ids (column ``product_id``).
+    table of product ids (column ``product_id``). ``pairs`` are the window's
+    pair counts, where the caller has them already.
     """
-    pairs = product_pair_counts(tables, as_of, days)
+    pairs = product_pair_counts(tables, as_of, days) if pairs is None else pairs
     edges = pairs.select(
         F.col("product_a").alias("product_id"), F.col("product_b").alias("partner_id"), "together_count"
     ).unionByName(
@@ -92,9 +93,11 @@ def attach_products(pairs: DataFrame, products: DataFrame,
     return joined.select(*ordered, *rest)
 
 
-def _ranked_pairs(tables: ShopTables, as_of: Clock, days: int, k: int, ascending: bool) -> DataFrame:
+def _ranked_pairs(tables: ShopTables, as_of: Clock, days: int, k: int, ascending: bool,
+                  pairs: DataFrame | None) -> DataFrame:
+    pairs = product_pair_counts(tables, as_of, days) if pairs is None else pairs
     order = F.col("together_count") if ascending else F.desc("together_count")
-    top = product_pair_counts(tables, as_of, days).orderBy(order, "product_a", "product_b").limit(k)
+    top = pairs.orderBy(order, "product_a", "product_b").limit(k)
     named = attach_products(top, tables.products, ("model",))
     # Sorting again costs nothing here (at most k rows) and keeps the report in rank order.
     return named.select("product_a", "model_a", "product_b", "model_b", "together_count").orderBy(
@@ -102,14 +105,16 @@ def _ranked_pairs(tables: ShopTables, as_of: Clock, days: int, k: int, ascending
     )
 
 
-def most_ordered_pairs(tables: ShopTables, as_of: Clock, days: int = DAYS, k: int = K) -> DataFrame:
+def most_ordered_pairs(tables: ShopTables, as_of: Clock, days: int = DAYS, k: int = K,
+                       pairs: DataFrame | None = None) -> DataFrame:
     """The k pairs bought together most often, then named (missing products drop out)."""
-    return _ranked_pairs(tables, as_of, days, k, ascending=False)
+    return _ranked_pairs(tables, as_of, days, k, ascending=False, pairs=pairs)
 
 
-def least_ordered_pairs(tables: ShopTables, as_of: Clock, days: int = DAYS, k: int = K) -> DataFrame:
+def least_ordered_pairs(tables: ShopTables, as_of: Clock, days: int = DAYS, k: int = K,
+                        pairs: DataFrame | None = None) -> DataFrame:
     """The k rarest pairs that occur at least once, then named."""
-    return _ranked_pairs(tables, as_of, days, k, ascending=True)
+    return _ranked_pairs(tables, as_of, days, k, ascending=True, pairs=pairs)
 
 
 # --- DuckDB statements of the same results -------------------------------------------

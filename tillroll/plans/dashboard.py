@@ -1,8 +1,8 @@
 """The sales dashboard: every figure of the report for one clock, as one long table.
 
-All panels share one set of tables and one ``as_of``. Each panel is a lazy
-DataFrame; the union lets Spark plan them together and reuse identical scans
-and exchanges (the window's orders and lines feed several panels).
+All panels share one set of tables and one ``as_of``. Pair counts, which three
+panels need, are computed once and saved. The union of the panels lets Spark
+plan them together and reuse identical scans and exchanges.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.clock import Clock
 from tillroll.operators import baskets, sales
+from tillroll.plans.storage import checkpointed
 from tillroll.tables import ShopTables
 
 COLUMNS = ("metric", "day", "product_a", "product_b", "value")
@@ -53,9 +54,8 @@ def sales_dashboard(tables: ShopTables, as_of: Clock, days: int = sales.DAYS, k:
     which gives a NULL value.
     """
     best = sales.most_ordered_product(tables, as_of, days)
-    partner = baskets.most_bought_with(
-        tables, as_of, days, products=best.select("product_id")
-    )
+    pairs = checkpointed(baskets.product_pair_counts(tables, as_of, days))
+    partner = baskets.most_bought_with(tables, as_of, days, products=best.select("product_id"), pairs=pairs)
     parts = [
         _row(best, "most_ordered_product", product_a="product_id", value="total_bought"),
         _row(sales.least_ordered_product(tables), "least_ordered_product", product_a="product_id",
@@ -66,9 +66,9 @@ def sales_dashboard(tables: ShopTables, as_of: Clock, days: int = sales.DAYS, k:
         _row(sales.max_orders_day(tables.shop_orders, as_of, days), "max_orders_day", day="day",
              value="order_count"),
         _row(partner, "most_bought_with", product_a="product_id", product_b="partner_id", value="together_count"),
-        _row(baskets.most_ordered_pairs(tables, as_of, days, k), "most_ordered_pairs", product_a="product_a",
+        _row(baskets.most_ordered_pairs(tables, as_of, days, k, pairs), "most_ordered_pairs", product_a="product_a",
              product_b="product_b", value="together_count"),
-        _row(baskets.least_ordered_pairs(tables, as_of, days, k), "least_ordered_pairs", product_a="product_a",
+        _row(baskets.least_ordered_pairs(tables, as_of, days, k, pairs), "least_ordered_pairs", product_a="product_a",
              product_b="product_b", value="together_count"),
         dashboard_daily_series(tables, as_of, days).select(
             "metric", "day", F.lit(None).cast("bigint").alias("product_a"),
