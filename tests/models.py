@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
@@ -53,6 +54,14 @@ def parse_int(text, bits=64):
     return value if -limit <= value < limit else None
 
 
+def canonical_uuid(text):
+    """Lower-case hyphenated form of the UUID texts that the shop accepts, else None."""
+    hyphenated = r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+    if re.fullmatch(rf"{hyphenated}|\{{{hyphenated}\}}|urn:uuid:{hyphenated}|[0-9a-f]{{32}}", (text or "").lower()):
+        return str(uuid.UUID(text))
+    return None
+
+
 def parse_money(text):
     if text is None or not FLOAT_RE.fullmatch(text):
         return None

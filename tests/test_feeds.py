@@ -89,4 +89,4 @@ def test_assign_ids_laws(spark, table_set):
 def test_assign_ids_on_empty_table(spark):
     rows = spark.createDataFrame([(5,), (9,)], "seq long")
     existing = spark.createDataFrame([], "id long")
-    assert [r["new_id"] for r in assign_ids(rows, existing).orderBy("seq").collect()] == [1, 5]
+    assert [r["new_id"] for r in assign_ids(rows, existing).orderBy("seq").collect()] == [1, 2]

@@ -283,13 +283,14 @@ def test_edits_and_removals_keep_a_cart_alive(spark, shop):
     assert {r["id"] for r in removed.cart_products.collect()} == {1, 2, 3, 4}
 
 
-def test_order_edits_overwrite_what_they_carry(spark, shop):
+def test_whole_order_records_keep_only_the_creation_time(spark, shop):
     edits = spark.createDataFrame(
-        [(1, 8, "new", 0, "created", ""), (2, 4, "y", 2, "payment", "P1"), (3, 4, "z", 2, "lost", "P2")],
+        [(1, 8, "new", 0, "created", ""), (2, 4, "y", 2, "payment", "P1"), (3, 4, "z", 2, "lost", "P2"), (4, 4, "z", 99, "created", "P3"), (5, 7, "q", None, None, None)],
         "seq long, id long, address string, customer_id long, status string, paypal_id string")
-    applied = ingest.update_orders(shop, edits)
+    applied = ingest.overwrite_orders(shop, edits)
     orders = {r["id"]: tuple(r)[1:] for r in applied.tables.shop_orders.collect()}
     assert orders[8] == (None, ts("2024-03-31 09:00:00"), "new", "created", None)
     assert orders[4] == (2, ts("2024-03-15 10:00:00"), "y", "payment", "P1")
     assert orders[5] == (1, ts("2024-03-15 11:00:00"), "x", "payment", None)
-    assert [(r["seq"], r["reason"]) for r in applied.rejected.collect()] == [(3, "status")]
+    assert orders[7] == (None, ts("2024-03-15 13:00:00"), "q", "created", None)
+    assert {r["seq"]: r["reason"] for r in applied.rejected.collect()} == {3: "status", 4: "unknown_customer"}

@@ -37,6 +37,7 @@ CASES = {
     "dashboard_daily_series": (jobs.dashboard_daily_series, dashboard.DASHBOARD_DAILY_SERIES_SQL, CLOCK),
     "sales_dashboard": (jobs.sales_dashboard, dashboard.SALES_DASHBOARD_SQL, {**CLOCK, "k": 5}),
     "product_pair_counts_all_history": (jobs.product_pair_counts_all_history, baskets.ALL_PRODUCT_PAIR_COUNTS_SQL, {}),
+    "payment_reconciliation": (jobs.payment_reconciliation, fulfilment.PAYMENT_RECONCILIATION_SQL, {}),
     "unknown_captures": (jobs.unknown_captures, fulfilment.UNKNOWN_CAPTURES_SQL, {}),
     "product_pair_counts": (jobs.product_pair_counts, baskets.PRODUCT_PAIR_COUNTS_SQL, CLOCK),
     "most_bought_with": (jobs.most_bought_with, baskets.MOST_BOUGHT_WITH_SQL, CLOCK),

@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import json
 import math
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
 from tests import models
 from tests.conftest import data_dir, duck
-from tillroll.operators import carts, fulfilment, sales
+from tillroll.functions import ranks
+from tillroll.operators import baskets, carts, fulfilment, sales
 from tillroll.plans import jobs
 from tillroll.sources import io
 
@@ -174,3 +177,110 @@ def test_checkout_conserves_stock(spark, table_set):
     assert new.shop_orders.count() == t.shop_orders.count() + len(rows)
     emails = [r["email"].lower() for r in new.customers.collect()]
     assert len(emails) == len(set(emails))
+
+
+def complete_checkouts(source: str) -> list[dict]:
+    """Checkout posts once each, with a well-formed cart id, a complete buyer and an address, in order."""
+    fields = ("email", "first_name", "last_name", "address")
+    posts = []
+    for post in models.distinct_posts(models.table(source, "checkouts")):
+        if models.canonical_uuid(post["cart_id"]) and all(post[f] for f in fields):
+            posts.append(post | {"cart_id": models.canonical_uuid(post["cart_id"])})
+    return [p for p in posts if max(len(p["first_name"]), len(p["last_name"])) <= 128 and len(p["email"]) <= 255]
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_checkouts_of_the_feed(spark, table_set):
+    source = data_dir(table_set)
+    posts = complete_checkouts(source)
+    remaining = {p["id"]: p["quantity"] for p in models.table(source, "products")}
+    price = {p["id"]: p["price"] for p in models.table(source, "products")}
+    lines = defaultdict(list)
+    for line in sorted(models.table(source, "cart_products"), key=lambda l: l["id"]):
+        lines[line["cart_id"]].append(line)
+    short, orders = set(), {}
+    for post in posts:
+        count, units, total = 0, 0, Decimal(0)
+        for line in lines[post["cart_id"]]:
+            pid, wanted = line["product_id"], line["quantity"]
+            got = max(0, min(wanted, remaining[pid])) if pid in remaining else 0
+            if pid in remaining:
+                remaining[pid] -= got
+                count, units, total = count + 1, units + got, total + got * price[pid]
+            if got < wanted:
+                short.add((post["seq"], post["cart_id"], line["id"], pid, wanted, got, wanted - got))
+        orders[post["seq"]] = (post["cart_id"], count, units, total)
+    assert {tuple(r) for r in jobs.checkout_stock_conflicts(spark, source).collect()} == short
+    made = {r["seq"]: r for r in jobs.checkout_carts(spark, source).collect()}
+    assert {seq: (r["cart_id"], r["lines"], r["units"], Decimal(str(r["total"]))) for seq, r in made.items()} == orders
+    ids = [made[seq]["order_id"] for seq in sorted(made)]
+    assert ids == list(range(ids[0], ids[0] + len(ids)))
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_lists_as_json(spark, table_set):
+    source = data_dir(table_set)
+    got = {(r["entity"], r["id"]): json.loads(r["json"]) for r in jobs.export_lists_json(spark, source).collect()}
+    want = {}
+    for row in models.table(source, "categories"):
+        want["categories", row["id"]] = {"Id": row["id"], "Name": row["name"], "Description": row["description"] or ""}
+    for row in models.table(source, "characteristics"):
+        want["characteristics", row["id"]] = {"Id": row["id"], "Name": row["name"], "Unit": row["measurement_unit"] or ""}
+    for row in models.table(source, "customers"):
+        want["customers", row["id"]] = {"Id": row["id"], "FirstName": row["first_name"], "LastName": row["last_name"],
+                                        "Email": row["email"]}
+    assert got == want
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_product_versions_replay_the_feed(spark, table_set):
+    source = data_dir(table_set)
+    products, categories = models.table(source, "products"), models.table(source, "categories")
+    versions = {p["id"]: [(None, {k: v for k, v in p.items() if k != "id"})] for p in products}
+    for post in models.distinct_posts(models.table(source, "product_changes")):
+        pid = models.parse_int(post["id"])
+        if post["id"] != "0" and pid in versions:
+            stored = {"id": pid, **versions[pid][-1][1]}
+            updated, _, _ = models.upsert_products([stored], categories, [post])
+            if updated[pid] != stored:
+                versions[pid].append((post["seq"], {k: v for k, v in updated[pid].items() if k != "id"}))
+    want = {}
+    for pid, states in versions.items():
+        ends = [seq for seq, _ in states[1:]] + [None]
+        want |= {(pid, seq): (end, state) for (seq, state), end in zip(states, ends)}
+    got = {}
+    for r in jobs.product_versions(spark, source).collect():
+        row = r.asDict()
+        got[row.pop("product_id"), row.pop("from_seq")] = (row.pop("to_seq"), row)
+    assert got == want
+
+
+def test_frequent_baskets_against_all_subsets(spark):
+    # Made-up orders: few products, repeated lines, an order that isn't in the order table.
+    draw = random.Random(3)
+    baskets_of = {order: [draw.randint(1, 9) for _ in range(draw.randint(0, 7))] for order in range(1, 200)}
+    lines = [(order, product) for order, items in baskets_of.items() for product in items]
+    lines = spark.createDataFrame([*lines, *[(999, p) for p in range(1, 9)] * 5], "order_id long, product_id long")
+    orders = spark.createDataFrame([(order,) for order in baskets_of], "id long")
+    t = jobs.tables_of(spark, data_dir("odd")).replace(order_items=lines, shop_orders=orders)
+    counts = Counter(c for items in baskets_of.values() for n in range(2, 8) for c in combinations(sorted(set(items)), n))
+    enough = max(5, math.ceil(sum(map(bool, baskets_of.values())) / 20))
+    got = {r["basket"]: r["orders"] for r in baskets.frequent_baskets(t, one_in=20).collect()}
+    assert got == {",".join(map(str, c)): n for c, n in counts.items() if n >= enough}
+    few = t.replace(order_items=lines.limit(3))
+    assert baskets.frequent_baskets(few).count() == 0
+
+
+def test_previous_value_across_pieces(spark):
+    rows = spark.createDataFrame([(n % 3, n, n * n if n % 5 else None) for n in range(300)], "k long, seq long, v long")
+    got = {r["seq"]: r["before"] for r in ranks.previous_value(rows, "k", "seq", "v", "before", pieces=7).collect()}
+    assert got == {n: None if n < 3 or (n - 3) % 5 == 0 else (n - 3) ** 2 for n in range(300)}
+
+
+def test_status_of_capture_bodies(spark):
+    # Made-up bodies, some damaged on purpose.
+    bodies = {'{"status":"COMPLETED"}': "COMPLETED", ' {"id":1,"status":"x"} \n': "x", '{"status":5}': None,
+              '{"status":null}': None, '{"a":{"status":"x"}}': None, '{"status":"x"} {}': None, '{"status":"x"': None,
+              '["x"]': None, "": None, '{"status":{"a":1}}': None, '{"status":"5"}': "5"}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r[0]: r[1] for r in df.select("body", fulfilment.capture_status()).collect()} == bodies

@@ -15,22 +15,29 @@ from pyspark.sql import functions as F
 PIECES = 256
 
 
+def in_pieces(df: DataFrame, seq: str, pieces: int = PIECES) -> DataFrame:
+    """Add ``_piece``: rows in order of ``seq``, cut at quantiles over all rows into ``pieces`` of about equal count.
+
+    No piece of any key is larger, wherever its ``seq`` lie.
+    """
+    cuts = df.agg(F.percentile_approx(seq, [i / pieces for i in range(1, pieces + 1)])).scalar()
+    return df.withColumn("_cuts", cuts).withColumn(
+        "_piece", F.size(F.filter("_cuts", lambda cut: cut < F.col(seq)))).drop("_cuts")
+
+
 def running_total(df: DataFrame, key: str | list[str], seq: str, value: str | Column, out: str,
                   tiebreak: str | None = None, pieces: int = PIECES) -> DataFrame:
     """``out`` = sum of ``value`` over rows of the same ``key`` up to and including this row.
 
-    Rows are ordered by ``seq`` (then ``tiebreak``). Quantiles of ``seq`` over
-    all rows cut them into ``pieces`` of about equal row count, so no piece of
-    any key is larger, wherever its ``seq`` lie. Each (key, piece) is summed on
-    its own, a running sum over the few piece totals of a key gives each piece
-    its offset, and a window inside each (key, piece) adds the local running
-    sum. The result is exact however rough the quantiles are.
+    Rows are ordered by ``seq`` (then ``tiebreak``) and cut into ordered pieces.
+    Each (key, piece) is summed on its own, a running sum over the few piece
+    totals of a key gives each piece its offset, and a window inside each
+    (key, piece) adds the local running sum. The result is exact however rough
+    the cuts are.
     """
     keys = [key] if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
-    cuts = df.agg(F.percentile_approx(seq, [i / pieces for i in range(1, pieces + 1)])).scalar()
-    rows = df.withColumn("_v", v).withColumn("_cuts", cuts).withColumn(
-        "_piece", F.size(F.filter("_cuts", lambda cut: cut < F.col(seq)))).drop("_cuts")
+    rows = in_pieces(df.withColumn("_v", v), seq, pieces)
     totals = rows.groupBy(*keys, "_piece").agg(F.sum("_v").alias("_piece_sum"))
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_piece_sum").over(before), F.lit(0)))
@@ -43,6 +50,23 @@ def running_total(df: DataFrame, key: str | list[str], seq: str, value: str | Co
     )
 
 
+def previous_value(df: DataFrame, key: str, seq: str, value: str, out: str, pieces: int = PIECES) -> DataFrame:
+    """``out`` = ``value`` of the row before this one among those of the same ``key`` by ``seq``, NULL for the first.
+
+    Only the first row of a (key, piece) looks beyond its piece, at the last
+    value of the key's piece before.
+    """
+    rows = in_pieces(df, seq, pieces)
+    lasts = rows.groupBy(key, "_piece").agg(F.max_by(value, seq).alias("_last"))
+    carried = lasts.withColumn("_carried", F.lag("_last").over(Window.partitionBy(key).orderBy("_piece"))).drop("_last")
+    local = Window.partitionBy(key, "_piece").orderBy(seq)
+    return (
+        rows.join(carried, [key, "_piece"])
+        .withColumn(out, F.when(F.row_number().over(local) == 1, F.col("_carried")).otherwise(F.lag(value).over(local)))
+        .drop("_piece", "_carried")
+    )
+
+
 def exact_median(values: DataFrame, group: str, value: str, out: str, pieces: int = PIECES) -> DataFrame:
     """Exact median of ``value`` per ``group``; an even count averages the middle two.
 

@@ -9,14 +9,18 @@ distinct products in an order and never per pair of raw lines.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import Clock
 from tillroll.operators.sales import DAYS, recent_orders
+from tillroll.plans.storage import checkpointed
 from tillroll.tables import ShopTables
 
 K = 5
+#: A product set is frequent from this many orders, and from one in so many of all orders.
+LEAST_ORDERS, ONE_IN = 5, 500
 
 
 def basket_lines(tables: ShopTables, as_of: Clock | None, days: int = DAYS) -> DataFrame:
@@ -117,6 +121,29 @@ def least_ordered_pairs(tables: ShopTables, as_of: Clock, days: int = DAYS, k: i
     return _ranked_pairs(tables, as_of, days, k, ascending=True, pairs=pairs)
 
 
+def frequent_baskets(tables: ShopTables, least: int = LEAST_ORDERS, one_in: int = ONE_IN) -> DataFrame:
+    """``(basket, orders)``: every set of two or more products that many orders contain, over all history.
+
+    A basket is an order's distinct products. A set counts from ``least``
+    orders and from one in ``one_in`` of the orders with lines; it is named by
+    its ids in ascending order, joined by commas. Spark's parallel FP-growth
+    finds the sets without building candidates.
+    """
+    orders = tables.shop_orders.select(F.col("id").alias("order_id"))
+    baskets = checkpointed(
+        tables.order_items.filter("product_id is not null").groupBy("order_id")
+        .agg(F.collect_set("product_id").alias("items")).join(orders, "order_id").select("items"))
+    total = baskets.count()
+    enough = max(least, -(-total // one_in))
+    # Half an order less keeps the share's rounding from asking for one more.
+    share = min(1.0, (enough - 0.5) / max(total, 1))
+    if total < enough:
+        baskets = baskets.limit(0)
+    sets = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
+    names = F.transform(F.sort_array("items"), lambda item: item.cast("string"))
+    return sets.filter(F.size("items") > 1).select(F.array_join(names, ",").alias("basket"), F.col("freq").alias("orders"))
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 PRODUCT_PAIR_COUNTS_SQL = """

@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.ids import assign_ids, high_water_mark, numbered
+from tillroll.functions.ids import assign_ids, canonical_uuid, high_water_mark, numbered
 from tillroll.functions.ranks import running_total
+from tillroll.operators.carts import touch_carts
+from tillroll.operators.ingest import split_order_forms, upsert_customers
 from tillroll.plans.storage import checkpointed
 from tillroll.tables import ShopTables
 
@@ -221,12 +223,20 @@ def allocate_first_come(lines: DataFrame, products: DataFrame) -> DataFrame:
     ).drop("_upto", "_prior")
 
 
+def split_checkouts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checkout posts by whether they name a cart: with canonical ``cart_id``, and malformed ones as they came."""
+    named = posts.withColumn("_cart", canonical_uuid("cart_id"))
+    return (named.filter("_cart is not null").withColumn("cart_id", F.col("_cart")).drop("_cart"),
+            named.filter("_cart is null").drop("_cart"))
+
+
 def checkout_stock_conflicts(tables: ShopTables, checkouts: DataFrame) -> DataFrame:
     """Cart lines a batch of checkouts could not fill in full because stock ran out.
 
     Same allocation as :func:`checkout_carts`: one row per short line with
     ``seq, cart_id, line_id, product_id, requested, allocated, shortfall``.
     """
+    checkouts, _ = split_order_forms(checkouts)
     lines = tables.cart_products.join(checkouts.select("seq", "cart_id"), "cart_id")
     allocated = allocate_first_come(lines, tables.products)
     return allocated.filter(F.col("_alloc") < F.col("quantity")).select(
@@ -253,9 +263,6 @@ def checkout_carts(tables: ShopTables, checkouts: DataFrame) -> tuple[ShopTables
     Returns the new tables and one row per accepted checkout: ``seq, cart_id,
     order_id, customer_id, lines, units, total``.
     """
-    from tillroll.operators.carts import touch_carts
-    from tillroll.operators.ingest import split_order_forms, upsert_customers
-
     touched = touch_carts(tables.carts, checkouts.select("cart_id", "ts"))
     checkouts, _ = split_order_forms(checkouts)
     buyers = checkouts.select(
@@ -368,7 +375,7 @@ def start_payments(tables: ShopTables, opened: DataFrame) -> ShopTables:
 
 
 def capture_status(body: str = "body") -> F.Column:
-    """Top-level ``status`` of a capture body, NULL unless the body is exactly one whole JSON object.
+    """Top-level ``status`` text of a capture body, NULL unless the body is exactly one whole JSON object that has one.
 
     White space around it is fine; bad bodies give NULL, never an error. The
     parser stops at the end of the first value, so the body is also read as the
@@ -378,7 +385,35 @@ def capture_status(body: str = "body") -> F.Column:
     text, strict = F.col(body), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')), "array<string>", strict)
     whole = text.rlike(r"^[ \t\r\n]*\{") & (F.size(items) == 2) & (F.get(items, F.lit(1)) == F.md5(text))
-    return F.when(whole, F.from_json(text, "status STRING", strict)["status"])
+    status = F.from_json(text, "status VARIANT", strict)["status"]
+    return F.when(whole & (F.schema_of_variant(status) == "STRING"), F.try_variant_get(status, "$", "string"))
+
+
+def payment_reconciliation(tables: ShopTables, captures: DataFrame) -> DataFrame:
+    """Each order with a payment id or status 'complete' beside what the provider's captures say.
+
+    ``finding`` is 'not_booked' where a capture reports COMPLETED but the order
+    isn't complete, 'no_proof' where a complete order has no such capture, else
+    'ok'. ``last_status`` is that of the latest capture by ``ts``, then ``seq``.
+    Repeated deliveries count once, and captures are summed up per payment id
+    before they meet the orders.
+    """
+    done = F.col("status") == "COMPLETED"
+    paid = captures.filter("paypal_id is not null").dropDuplicates(["seq"]).select(
+        "seq", "ts", "paypal_id", capture_status().alias("status")
+    ).groupBy("paypal_id").agg(
+        F.count(F.lit(1)).alias("captures"), F.max_by("status", F.struct("ts", "seq")).alias("last_status"),
+        F.min(F.when(done, F.col("ts"))).alias("completed_at"))
+    amounts = tables.order_items.groupBy(F.col("order_id").alias("id")).agg(
+        F.sum(F.col("quantity") * F.col("price_per_item")).alias("_amount"))
+    complete = F.coalesce(F.col("status") == "complete", F.lit(False))
+    orders = tables.shop_orders.filter(F.col("paypal_id").isNotNull() | complete)
+    return orders.join(paid, "paypal_id", "left").join(amounts, "id", "left").select(
+        F.col("id").alias("order_id"),
+        F.coalesce("_amount", F.lit(0)).cast(T.DecimalType(38, 2)).alias("amount"),
+        F.coalesce("captures", F.lit(0)).cast("bigint").alias("captures"), "last_status", "completed_at",
+        F.when(F.col("completed_at").isNotNull() & ~complete, "not_booked")
+        .when(F.col("completed_at").isNull() & complete, "no_proof").otherwise("ok").alias("finding"))
 
 
 def complete_payments(tables: ShopTables, captures: DataFrame) -> tuple[ShopTables, DataFrame]:
@@ -432,6 +467,25 @@ FROM (SELECT order_id, sum(quantity * price_per_item) AS total FROM order_items
       GROUP BY order_id)
 """
 
+PAYMENT_RECONCILIATION_SQL = """
+WITH c AS (
+  SELECT DISTINCT seq, ts, paypal_id, CASE WHEN json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+           AND json_type(CAST(body AS JSON), '$.status') = 'VARCHAR'
+         THEN json_extract_string(CAST(body AS JSON), '$.status') END AS status
+  FROM payment_captures),
+p AS (
+  SELECT paypal_id, count(*) AS captures, min(ts) FILTER (status = 'COMPLETED') AS completed_at FROM c GROUP BY 1),
+l AS (
+  SELECT paypal_id, status FROM c QUALIFY row_number() OVER (PARTITION BY paypal_id ORDER BY ts DESC, seq DESC) = 1),
+a AS (SELECT order_id, sum(quantity * price_per_item) AS amount FROM order_items GROUP BY 1)
+SELECT o.id AS order_id, coalesce(a.amount, 0) AS amount, coalesce(p.captures, 0) AS captures,
+       l.status AS last_status, p.completed_at,
+       CASE WHEN p.completed_at IS NOT NULL AND o.status IS DISTINCT FROM 'complete' THEN 'not_booked'
+            WHEN p.completed_at IS NULL AND o.status = 'complete' THEN 'no_proof' ELSE 'ok' END AS finding
+FROM shop_orders o LEFT JOIN p USING (paypal_id) LEFT JOIN l USING (paypal_id) LEFT JOIN a ON a.order_id = o.id
+WHERE o.paypal_id IS NOT NULL OR o.status = 'complete'
+"""
+
 UNKNOWN_CAPTURES_SQL = """
 SELECT DISTINCT seq, ts, paypal_id, body FROM payment_captures
 WHERE paypal_id IS NULL OR paypal_id NOT IN (SELECT paypal_id FROM shop_orders WHERE paypal_id IS NOT NULL)

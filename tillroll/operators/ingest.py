@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.ids import assign_ids
+from tillroll.functions.ranks import previous_value
 from tillroll.plans.storage import checkpointed
 from tillroll.schema import ORDER_STATUSES
 from tillroll.tables import Applied, ShopTables
@@ -32,6 +33,7 @@ INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 MONEY_LIMIT = 10**10  # DECIMAL(12,2) holds magnitudes below ten billion.
+BEFORE_ALL = -(2**62)  # Sorts before every ``seq``, and can be negated.
 
 
 # --- field parsers -------------------------------------------------------------------
@@ -181,13 +183,16 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.filter("valid"), checked.filter(~F.col("valid"))
 
 
-def upsert_products(tables: ShopTables, posts: DataFrame) -> Applied:
-    """Apply raw product posts as inserts or full overwrites of all seven columns.
+PRODUCT_VALUES = ("category_id", "model", "manufacturer", "price", "quantity", "image_url", "warranty_days")
+
+
+def valid_product_posts(tables: ShopTables, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Product posts that may be applied, once per ``seq`` with typed values, and the refused ones with reasons.
 
     Rules: model and manufacturer non-empty, at most 128 characters; image_url
     present; price a decimal that fits DECIMAL(12,2) after rounding half away
     from zero; quantity and warranty_days 32-bit integers; category_id a
-    64-bit integer that is 0 or an existing category; id empty (insert) or an
+    64-bit integer that is 0 or an existing category; id empty (``_insert``) or an
     existing product. category_id 0 and an empty image_url are stored as NULL.
     """
     p = dedupe_posts(posts)
@@ -224,11 +229,41 @@ def upsert_products(tables: ShopTables, posts: DataFrame) -> Applied:
         F.nullif(F.col("image_url"), F.lit("")).alias("image_url"),
         "warranty_days",
     )
-    columns = ["category_id", "model", "manufacturer", "price", "quantity", "image_url", "warranty_days"]
-    updates = last_by_seq(valid.filter(~F.col("_insert")), "id", columns)
+    return valid, _refused(checked)
+
+
+def upsert_products(tables: ShopTables, posts: DataFrame) -> Applied:
+    """Apply raw product posts as inserts or full overwrites of all seven columns, by the rules of
+    :func:`valid_product_posts`."""
+    valid, refused = valid_product_posts(tables, posts)
+    updates = last_by_seq(valid.filter(~F.col("_insert")), "id", list(PRODUCT_VALUES))
     inserts = assign_ids(valid.filter("_insert"), tables.products).withColumn("id", F.col("new_id"))
     products = merge(tables.products, updates).unionByName(inserts.select(*tables.products.columns))
-    return Applied(tables.replace(products=products), _refused(checked))
+    return Applied(tables.replace(products=products), refused)
+
+
+def product_versions(tables: ShopTables, posts: DataFrame) -> DataFrame:
+    """Every version that each existing product had, from its stored row through all valid edits by ``seq``.
+
+    A valid edit that changes at least one column starts a version; text is
+    compared exactly and NULL equals NULL. One row per version: ``product_id``,
+    ``from_seq`` (the edit that started it, NULL for the stored row), ``to_seq``
+    (the edit that started the next one, NULL for the last) and the seven
+    columns. A product that is edited all the time is split over many tasks.
+    """
+    valid, _ = valid_product_posts(tables, posts)
+    stored = tables.products.select(
+        F.col("id").alias("product_id"), F.lit(None).cast("bigint").alias("from_seq"), *PRODUCT_VALUES)
+    edits = valid.filter(~F.col("_insert")).select(
+        F.col("id").alias("product_id"), F.col("seq").alias("from_seq"), *PRODUCT_VALUES)
+    # The stored row comes before every edit.
+    states = checkpointed(stored.unionByName(edits).select(
+        "*", F.coalesce("from_seq", F.lit(BEFORE_ALL)).alias("_at"), F.struct(*PRODUCT_VALUES).alias("_state")))
+    started = previous_value(states, "product_id", "_at", "_state", "_before").filter(
+        F.col("from_seq").isNull() | ~F.col("_state").eqNullSafe(F.col("_before")))
+    backwards = checkpointed(started.withColumn("_back", -F.col("_at")).drop("_at", "_state", "_before"))
+    return previous_value(backwards, "product_id", "_back", "from_seq", "to_seq").select(
+        "product_id", "from_seq", "to_seq", *PRODUCT_VALUES)
 
 
 def _upsert_named(current: DataFrame, changes: DataFrame, text_cols: list[tuple[str, int | None]],
@@ -422,34 +457,45 @@ def create_orders(tables: ShopTables, requests: DataFrame) -> tuple[ShopTables,
     return tables.replace(customers=customers, shop_orders=tables.shop_orders.unionByName(new_orders)), result
 
 
+def _edit_orders(tables: ShopTables, changes: DataFrame, rules: list[tuple[str, Column]],
+                 values: dict[str, Column]) -> Applied:
+    """Apply the last change per order by ``seq`` that passes ``rules``: it sets ``values``, other columns stay."""
+    orders = tables.shop_orders
+    known = changes.join(_known(orders, "_cur").distinct(), changes["id"] == F.col("_cur"), "left")
+    checked = known.withColumn("reasons", rule_list([("unknown_id", F.col("_cur_ok").isNotNull()), *rules]))
+    valid = checked.filter(F.size("reasons") == 0).select("seq", "id", F.struct(*[
+        value.cast(orders.schema[name].dataType).alias(name) for name, value in values.items()]).alias("_new"))
+    updated = orders.join(last_by_seq(valid, "id", ["_new"]), "id", "left").select(*[
+        F.when(F.col("_new").isNotNull(), F.col(f"_new.{name}")).otherwise(F.col(name)).alias(name)
+        if name in values else name for name in orders.columns])
+    return Applied(tables.replace(shop_orders=updated), _refused(checked))
+
+
 def update_orders(tables: ShopTables, changes: DataFrame) -> Applied:
-    """Edits ``(seq, id, address[, customer_id, status, paypal_id])`` of existing orders.
+    """Address edits ``(seq, id, address)`` of existing orders.
+
+    The address must be non-empty. The last valid edit per order wins; no other column changes.
+    """
+    return _edit_orders(tables, dedupe_posts(changes), [("empty:address", non_empty("address"))],
+                        {"address": F.col("address")})
+
 
-    The address must be non-empty, the status a known one and the order must
-    exist. The last valid edit per order wins and overwrites every column that the edits have; a
-    customer 0 and an empty provider id are stored as NULL. ``created_at``
+def overwrite_orders(tables: ShopTables, records: DataFrame) -> Applied:
+    """Save whole order records ``(seq, id, address, customer_id, status, paypal_id)`` over stored ones.
+
+    The order must exist, the status be a known one (NULL means 'created') and
+    the customer be known, 0 or NULL. The last valid record per order wins; a
+    customer 0 and an empty payment id are stored as NULL. ``created_at``
     never changes.
     """
-    orders = tables.shop_orders
-    c = dedupe_posts(changes)
-    checked = c.join(_known(orders, "_cur"), c["id"] == F.col("_cur"), "left").withColumn(
-        "reasons", rule_list([
-            ("unknown_id", F.col("_cur_ok").isNotNull()),
-            ("empty:address", non_empty("address")),
-            *([("status", F.col("status").isin(*ORDER_STATUSES))] if "status" in changes.columns else []),
-        ])
-    )
-    fields = [name for name in ("address", "customer_id", "status", "paypal_id") if name in changes.columns]
-    last = last_by_seq(checked.filter(F.size("reasons") == 0), "id", fields).select("id", F.struct(*fields).alias("_new"))
-    stored = {name: F.col(f"_new.{name}").cast(orders.schema[name].dataType) for name in fields}
-    for name, nothing in (("customer_id", 0), ("paypal_id", "")):
-        if name in stored:
-            stored[name] = F.nullif(stored[name], F.lit(nothing))
-    updated = orders.join(last, "id", "left").select(*[
-        F.when(F.col("_new").isNotNull(), stored[name]).otherwise(F.col(name)).alias(name) if name in stored else name
-        for name in orders.columns
-    ])
-    return Applied(tables.replace(shop_orders=updated), _refused(checked))
+    buyers = _known(tables.customers, "_buyer").distinct()
+    status = F.coalesce("status", F.lit("created"))
+    records = dedupe_posts(records).join(buyers, F.col("customer_id") == F.col("_buyer"), "left")
+    no_customer = F.col("customer_id").isNull() | (F.col("customer_id") == 0)
+    rules = [("status", status.isin(*ORDER_STATUSES)), ("unknown_customer", no_customer | F.col("_buyer_ok").isNotNull())]
+    return _edit_orders(tables, records, rules, {
+        "address": F.col("address"), "customer_id": F.nullif("customer_id", F.lit(0)), "status": status,
+        "paypal_id": F.nullif("paypal_id", F.lit(""))})
 
 
 def upsert_order_items(tables: ShopTables, changes: DataFrame) -> Applied:

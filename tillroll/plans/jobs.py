@@ -14,6 +14,8 @@ snapshot was taken.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +69,16 @@ def export_json(spark: SparkSession, source: str) -> DataFrame:
     return export.read_exported(spark, target)
 
 
+def export_lists_json(spark: SparkSession, source: str) -> DataFrame:
+    """Export categories, attributes and customers as JSON Lines, each to its own folder; returns what was written."""
+    target, tables = fresh_location(spark, "export_lists_json"), tables_of(spark, source)
+    written = []
+    for entity in export.ENTITY_FIELDS:
+        export.export_json(export.entity_documents(tables[entity], entity), f"{target}/{entity}")
+        written.append(export.read_exported(spark, f"{target}/{entity}").select(F.lit(entity).alias("entity"), "id", "json"))
+    return reduce(DataFrame.unionByName, written)
+
+
 # --- sales --------------------------------------------------------------------------------
 
 def recent_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -159,6 +171,11 @@ def product_pair_counts_all_history(spark: SparkSession, source: str) -> DataFra
     return baskets.product_pair_counts(tables_of(spark, source), as_of=None)
 
 
+def frequent_baskets(spark: SparkSession, source: str) -> DataFrame:
+    """Product sets of any size that customers often buy together, over every order ever placed."""
+    return baskets.frequent_baskets(tables_of(spark, source))
+
+
 def most_bought_with(spark: SparkSession, source: str) -> DataFrame:
     return baskets.most_bought_with(tables_of(spark, source), report_clock(spark))
 
@@ -359,12 +376,47 @@ def rejected_product_posts(spark: SparkSession, source: str) -> DataFrame:
     return ingest.upsert_products(t, io.read_feed(spark, source, "product_changes")).rejected
 
 
+def product_versions(spark: SparkSession, source: str) -> DataFrame:
+    """The change history of the catalog: each version of each product and the posts that began and ended it."""
+    return ingest.product_versions(tables_of(spark, source), io.read_feed(spark, source, "product_changes"))
+
+
+# --- checkout ------------------------------------------------------------------------------------------
+
+def checkout_carts(spark: SparkSession, source: str) -> DataFrame:
+    """Turn the checkout posts into orders and publish the changed tables and the refused posts.
+
+    Returns one row per order made. Posts with a malformed cart id, an
+    incomplete buyer or no address are refused with reasons.
+    """
+    t = tables_of(spark, source)
+    posts, malformed = fulfilment.split_checkouts(io.read_feed(spark, source, "checkouts"))
+    new, summary = fulfilment.checkout_carts(t, posts)
+    _, refused = ingest.split_order_forms(posts)
+    reason = F.lit("malformed:cart_id")
+    refused = refused.unionByName(malformed.select("seq", reason.alias("reason"), F.array(reason).alias("reasons")).distinct())
+    publish(new, ["carts", "cart_products", "customers", "shop_orders", "order_items", "products"], "checkout_carts",
+            {"rejected_checkouts": refused})
+    return summary
+
+
+def checkout_stock_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Cart lines that the checkout posts could not fill because earlier ones took the stock."""
+    posts, _ = fulfilment.split_checkouts(io.read_feed(spark, source, "checkouts"))
+    return fulfilment.checkout_stock_conflicts(tables_of(spark, source), posts)
+
+
 # --- payments ----------------------------------------------------------------------------------------
 
 def payment_requests(spark: SparkSession, source: str) -> DataFrame:
     return fulfilment.payment_requests(tables_of(spark, source))
 
 
+def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Orders against the provider's captures: money received but not booked, and bookings without proof."""
+    return fulfilment.payment_reconciliation(tables_of(spark, source), io.read_feed(spark, source, "payment_captures"))
+
+
 def complete_payments(spark: SparkSession, source: str) -> DataFrame:
     """Reconcile capture responses, list unknown captures and publish the new order table."""
     t = tables_of(spark, source)

@@ -109,6 +109,16 @@ PAYMENT_CAPTURES = _struct(
     ("body", T.StringType()),
 )
 
+CHECKOUTS = _struct(
+    ("seq", T.LongType()),
+    ("ts", T.TimestampNTZType()),
+    ("cart_id", T.StringType()),
+    ("email", T.StringType()),
+    ("first_name", T.StringType()),
+    ("last_name", T.StringType()),
+    ("address", T.StringType()),
+)
+
 # The nine tables of the relational store, in dependency order.
 TABLES: dict[str, T.StructType] = {
     "categories": CATEGORIES,
@@ -126,6 +136,7 @@ FEEDS: dict[str, T.StructType] = {
     "cart_events": CART_EVENTS,
     "product_changes": PRODUCT_CHANGES,
     "payment_captures": PAYMENT_CAPTURES,
+    "checkouts": CHECKOUTS,
 }
 
 # Columns the store declares NOT NULL, besides the key.

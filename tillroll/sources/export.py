@@ -38,7 +38,7 @@ def product_documents(tables: ShopTables) -> DataFrame:
 # The shop's JSON field names per entity, in the order its API writes them.
 ENTITY_FIELDS: dict[str, tuple[tuple[str, str], ...]] = {
     "categories": (("Id", "id"), ("Name", "name"), ("Description", "description")),
-    "characteristics": (("Id", "id"), ("Name", "name"), ("MeasurementUnit", "measurement_unit")),
+    "characteristics": (("Id", "id"), ("Name", "name"), ("Unit", "measurement_unit")),
     "customers": (("Id", "id"), ("FirstName", "first_name"), ("LastName", "last_name"), ("Email", "email")),
 }
 

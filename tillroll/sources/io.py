@@ -72,7 +72,7 @@ def read_tables(spark: SparkSession, source: str) -> ShopTables:
 
 
 def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One of the raw feeds (cart_events, product_changes, payment_captures)."""
+    """One of the raw feeds (cart_events, product_changes, payment_captures, checkouts)."""
     return read_table(spark, table_path(source, name), FEEDS[name])
 
 
