@@ -188,6 +188,15 @@ def test_pages_show_visible_text_in_blocks_lists_and_columns(spark):
     assert got == {1: want, 2: "", 3: "", 4: "", 5: "ab"}
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<html><head><title>T</title><body><p>Hello", "Hello"),
+    ("<head><meta charset=utf-8><style>p {}</style><p>Hello<p>you", "Hello\n\nyou"),
+    ("<head><template><p>no</p></template>\n<script>no()</script> Hello <b>you</b>", "Hello you"),
+    ("<head><head><title>T</title><div>Hello</div></head>you", "Hello\nyou")])
+def test_a_head_without_end_tag_ends_where_the_body_begins(html, text):
+    assert html_text.page_text(html) == text
+
+
 def test_personal_data_follows_its_forms_and_contexts(spark, docs, empty):
     # Made-up people, numbers and keys.
     texts = ["Write to ann.x+1@mail.example.com, or 10.0.0.300 no 10.0.0.30.", "Card 4111 1111 1111 1111 and 4111 1111 1111 1112.",

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text isn't shown.
 UNSEEN = frozenset("audio canvas datalist head iframe noscript object script style svg template title video".split())
+#: Elements that may stand in a head. Any other start tag ends it, and so does text.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks with a line of their own, and those that also stand apart by a blank line.
 LINES = frozenset(
     "address article aside body caption center dd details dialog div dl dt fieldset figcaption figure footer form header "
@@ -121,6 +123,11 @@ class PageText(HTMLParser):
                 if self.open[at] in scope:
                     return
 
+    def leave_head(self) -> None:
+        """End a head that what comes next can't stand in."""
+        if self.open and self.open[-1] == "head":
+            self.leave()
+
     def block(self, tag: str) -> None:
         """End the line before and after a block; lists inside lists don't stand apart."""
         if tag in APART and not (tag in LISTS and self.lists):
@@ -129,6 +136,8 @@ class PageText(HTMLParser):
             self.flows[-1].end()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in IMPLIED:
             self.close_until(*IMPLIED[tag])
         if self.hidden:
@@ -197,6 +206,8 @@ class PageText(HTMLParser):
             self.close_until(frozenset([tag]), frozenset() if tag == "table" else TABLE if tag in CELL | ROW | PARTS else CELL | TABLE)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\f\r"):
+            self.leave_head()
         if not self.hidden:
             self.flows[-1].add(data, bool(self.count["pre"] or self.count["textarea"]))
 
