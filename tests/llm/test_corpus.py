@@ -197,6 +197,20 @@ def test_a_head_without_end_tag_ends_where_the_body_begins(html, text):
     assert html_text.page_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<script>var a="<!--";</script><p>Hello', "Hello"),
+    ("<style><!-- p {}</style ><p>Hello", "Hello"),
+    ("<title>a <!-- b</title><noscript><!--</noscript><p>Hello", "Hello"),
+    ("<textarea>a &lt; <!-- <b></textarea><p>Hello", "a < <!-- <b>\n\nHello"),
+    ('<p title="<!--">Hello</p>you', "Hello\n\nyou"),
+    ("a<!-- b --!>c<!-->d<!--->e<!-- f -- > g -->h", "acdeh"),
+    ("<p>Hello<!-- <p>you</p> <!-- > ", "Hello"),
+    ("<noframes><p>no <!--</noframes><xmp><!--  <p></xmp>Hello", "<!--  <p>\n\nHello"),
+    ("<textarea>a <b>c", "a <b>c")])
+def test_only_real_comments_hide_text(html, text):
+    assert html_text.page_text(html) == text
+
+
 def test_personal_data_follows_its_forms_and_contexts(spark, docs, empty):
     # Made-up people, numbers and keys.
     texts = ["Write to ann.x+1@mail.example.com, or 10.0.0.300 no 10.0.0.30.", "Card 4111 1111 1111 1111 and 4111 1111 1111 1112.",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -19,14 +20,19 @@ from pyspark.sql import functions as F
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text isn't shown.
-UNSEEN = frozenset("audio canvas datalist head iframe noscript object script style svg template title video".split())
+UNSEEN = frozenset("audio canvas datalist head iframe noembed noframes noscript object script style svg template title video".split())
+#: Elements whose content is text up to their end tag, whatever marks it has.
+RAW = {tag: re.compile(rf"</{tag}(?=[ \t\n\f\r/>])", re.I)
+       for tag in "textarea title iframe noembed noframes noscript script style xmp".split()}
+#: Those of them in which character references count.
+ESCAPABLE = frozenset(["textarea", "title"])
 #: Elements that may stand in a head. Any other start tag ends it, and so does text.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks with a line of their own, and those that also stand apart by a blank line.
 LINES = frozenset(
     "address article aside body caption center dd details dialog div dl dt fieldset figcaption figure footer form header "
     "html legend li main nav option optgroup search section summary tbody td tfoot th thead tr".split())
-APART = frozenset("blockquote h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split())
+APART = frozenset("blockquote h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul xmp".split())
 #: A start tag ends the nearest open element of the first set, unless one of the second lies between.
 PARAGRAPH_END = (frozenset(["p"]), frozenset("button table td th caption".split()))
 ROW, CELL, TABLE = frozenset(["tr"]), frozenset(["td", "th"]), frozenset(["table"])
@@ -42,6 +48,9 @@ LISTS = frozenset(["ul", "ol", "menu"])
 
 SPACE = re.compile(r"[ \t\n\f\r]+")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+#: Elements that keep their white space.
+KEPT = ("pre", "textarea", "xmp")
+COMMENT_END = re.compile(r"(?<=<!--)-?>|--!?>")
 UNCLOSED = re.compile(r"<[a-zA-Z/!?]")
 #: Columns line up to this width. Longer cells stay whole and push the rest of their line.
 COLUMN = 60
@@ -101,7 +110,12 @@ def laid_out(rows: list[list[Flow]]) -> list[str]:
 
 
 class PageText(HTMLParser):
-    """Builds the open elements of a page tag by tag and writes text into the flow that is on top."""
+    """Builds the open elements of a page tag by tag and writes text into the flow that is on top.
+
+    A page is fed whole, so what is still open at the end of the data stays so.
+    """
+
+    CDATA_CONTENT_ELEMENTS = RCDATA_CONTENT_ELEMENTS = ()  # parse_starttag reads them
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -113,6 +127,22 @@ class PageText(HTMLParser):
         self.lists: list[int | None] = []  # number of the next item, or none for a list of bullets
         self.depths: list[int] = []
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """The end of the comment at ``i``; one that isn't closed takes the rest of the page."""
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_starttag(self, i: int) -> int:
+        """The end of the start tag at ``i``, and of the text after it if its element has nothing else."""
+        at = super().parse_starttag(i)
+        if at < 0 or self.lasttag not in RAW or self.open[-1:] != [self.lasttag]:
+            return at
+        end = RAW[self.lasttag].search(self.rawdata, at)
+        stop = end.start() if end else len(self.rawdata)
+        text = self.rawdata[at:stop]
+        self.handle_data(unescape(text) if self.lasttag in ESCAPABLE else text)
+        return stop
+
     def close_until(self, tags: frozenset[str], scope: frozenset[str]) -> None:
         if any(self.count[t] for t in tags):
             for at in range(len(self.open) - 1, -1, -1):
@@ -209,7 +239,7 @@ class PageText(HTMLParser):
         if data.strip(" \t\n\f\r"):
             self.leave_head()
         if not self.hidden:
-            self.flows[-1].add(data, bool(self.count["pre"] or self.count["textarea"]))
+            self.flows[-1].add(data, any(self.count[tag] for tag in KEPT))
 
     def text(self) -> str:
         while self.open:
@@ -221,11 +251,7 @@ class PageText(HTMLParser):
 def page_text(html: str | None) -> str:
     """The visible text of one page; empty for null and for pages that show none."""
     html = html or ""
-    # What follows an unclosed comment or the last complete tag can't hold another tag. The parser would look for one
-    # again and again.
-    comment = html.find("<!--", html.rfind("-->") + 1)
-    if comment >= 0:
-        html = html[:comment]
+    # What follows the last complete tag can't hold another tag. The parser would look for one again and again.
     last = html.rfind(">") + 1
     unclosed = UNCLOSED.search(html, last)
     page = PageText()
