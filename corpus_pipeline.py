@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.exact_dedup import drop_exact_duplicates
-from tillroll.llm.language import UNDETERMINED, learn_languages, predict_language
+from tillroll.llm.language import UNDETERMINED, learn_languages, predict_language, with_letters
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.personal_data import redact
 from tillroll.llm.simhash import drop_near_duplicates
@@ -21,8 +21,14 @@ LEAST_SCORE = 0.2
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that resemble none of the corpus's languages."""
-    judged = predict_language(docs, learn_languages(docs))
+    """Drop documents without letters and those that resemble none of the corpus's languages.
+
+    Where no document says its language, there is nothing to compare with, and all documents with letters stay.
+    """
+    model = learn_languages(docs.where(docs["lang"] != UNDETERMINED))
+    if not model.languages:
+        return with_letters(docs)
+    judged = predict_language(docs, model)
     return judged.where((judged["lang_pred"] != UNDETERMINED) & (judged["score"] >= LEAST_SCORE)).select(*docs.columns)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from tillroll.llm import exact_dedup, html_text, language, neighbours, packing, personal_data, pieces, simhash, token_index, warc, words
 from tillroll.llm.components import connected_components
@@ -274,3 +275,11 @@ def test_languages_of_unseen_documents(spark, docs, empty):
     assert [odd[i]["lang_pred"] for i in (0, 1, 2)] == ["und"] * 3 and odd[9]["lang_pred"] in model.languages
     untaught = language.learn_languages(empty)
     assert {r["lang_pred"] for r in language.predict_language(docs, untaught).collect()} == {"und"}
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_without_language_labels_only_texts_without_letters_are_dropped(spark, docs, label):
+    unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {None, *range(len(ODD))} - {0, 1, 2}

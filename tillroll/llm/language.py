@@ -174,6 +174,17 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(predict, schema)
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` has a letter."""
+
+    def keep(batches):
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text"))
+            yield batch.filter(pa.array([bool(LETTER.search(text.as_py() or "")) for text in texts], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Documents that training never sees, a fourth of all; those without an id are among them."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(True))
