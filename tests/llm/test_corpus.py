@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -98,6 +99,14 @@ def test_packing_in_groups_ends_nearly_as_full(spark):
     assert placed.select("sequence_id").distinct().count() <= 1.03 * total / 1000
 
 
+def test_packing_keeps_groups_small_when_no_documents_can_share(spark):
+    pieces_ = spark.range(1_000).select("id", (F.col("id") % 300 + 600).alias("length"))
+    placed = packing.pack_pieces(pieces_, 1000, group=100).collect()
+    assert sorted(r["id"] for r in placed) == list(range(1_000))
+    assert len({r["sequence_id"] for r in placed}) == 1_000
+    assert max(Counter(r["sequence_id"] >> 20 for r in placed).values()) <= 100
+
+
 def test_exchanges_empty_bins_that_best_fit_leaves():
     lengths = [50, 50, 49, 47, 34, 34, 33, 33, 33, 33]
     bins = [[0, 2], [1, 3], [4, 5], [6, 7, 8], [9]]

@@ -4,7 +4,8 @@ Only documents longer than a sequence are cut. Pieces are dealt at random into
 bounded groups that tasks pack on their own: best fit, longest first, then a
 local search that exchanges documents between underfull sequences until some
 empty. Sequences that are still far from full pass to a further round with
-fewer groups, so groups leave no trail of half-empty sequences.
+fewer groups, so groups leave no trail of half-empty sequences. Rounds end
+when they no longer save any, however many groups that leaves.
 """
 
 from __future__ import annotations
@@ -128,7 +129,7 @@ def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int, width:
     return bins
 
 
-def _place(pieces: DataFrame, capacity: int, group: int, turn: int, last: bool) -> DataFrame:
+def _place(pieces: DataFrame, capacity: int, group: int, turn: int) -> DataFrame:
     """One round: pack each task's pieces, ``group`` at a time, and mark sequences to be packed again."""
     places = ", sequence_id long, offset long, settled boolean"
 
@@ -142,7 +143,7 @@ def _place(pieces: DataFrame, capacity: int, group: int, turn: int, last: bool)
             for i in items:
                 sequence[i], offset[i] = first + number, at
                 at += lengths[i]
-            settled[items] = last or capacity - at <= FREE_SHARE * capacity
+            settled[items] = capacity - at <= FREE_SHARE * capacity
         for name, values in (("sequence_id", sequence), ("offset", offset), ("settled", settled)):
             table = table.append_column(name, pa.array(values))
         return table.combine_chunks().to_batches()[0]
@@ -167,19 +168,24 @@ def _place(pieces: DataFrame, capacity: int, group: int, turn: int, last: bool)
 
 def pack_pieces(pieces: DataFrame, capacity: int, group: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and the gapless ``offset`` in it to every row by its ``length`` (1 to ``capacity``)."""
-    done, turn = [], 0
+    done, waiting, left, turn = [], None, None, 0
     while True:
         groups = max(1, -(-pieces.count() // group))
-        packed = checkpointed(_place(pieces.repartition(groups), capacity, group, turn, groups == 1))
-        done.append(packed.where("settled").drop("settled"))
+        packed = checkpointed(_place(pieces.repartition(groups), capacity, group, turn))
+        begins = F.col("offset") == 0  # one piece of each sequence
+        if waiting is not None and packed.where(begins).count() >= left:
+            done.append(waiting)
+            break
         if groups == 1:
+            done.append(packed)
             break
-        # Later rounds have ever fewer pieces; larger groups make sure that they end in one.
-        pieces, turn, group = packed.where("not settled").drop("sequence_id", "offset", "settled"), turn + 1, group * 2
+        done.append(packed.where("settled"))
+        waiting, turn = packed.where("not settled"), turn + 1
+        left, pieces = waiting.where(begins).count(), waiting.drop("sequence_id", "offset", "settled")
     whole = done[0]
     for rest in done[1:]:
         whole = whole.unionByName(rest)
-    return whole
+    return whole.drop("settled")
 
 
 def pack_documents(docs: DataFrame, capacity: int, end_id: int, vocabulary: str | None = None,
