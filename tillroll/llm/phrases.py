@@ -6,9 +6,9 @@ part is the number of occurrences of the phrase so far, and a part that is too
 small is left at once. The pointers are dealt to tasks by their leading words,
 so what a task counts is the count of the whole corpus.
 
-A bitmap of fixed size tells beforehand which words and word pairs may occur
-often enough. It lets some rare ones pass, never stops a frequent one, and
-keeps most places of a corpus from being dealt out at all.
+A bitmap of fixed size tells beforehand which runs of up to three words may
+occur often enough. It lets some rare ones pass, never stops a frequent one,
+and keeps most places of a corpus from being dealt out at all.
 """
 
 from __future__ import annotations
@@ -26,14 +26,14 @@ from tillroll.plans.storage import checkpointed
 
 LONGEST = 4
 #: Words a task takes together, characters it splits at a time, and places sorted together.
-CHUNK_WORDS, SLICE_BYTES, BUCKET_ROWS = 1 << 22, 1 << 20, 500_000
+CHUNK_WORDS, SLICE_BYTES, BUCKET_ROWS = 1 << 22, 1 << 20, 50_000
 #: The bitmap has this power of two bits (8 MB).
 BITMAP_BITS = 26
 #: Where texts are split: marks end a piece (no UTF-8 text holds the byte 255), tabs are spaces, A-Z become a-z.
 MARKS = b".,;:!?\n\v\f\r"
 WRITTEN = bytes.maketrans(b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ" + MARKS, b" abcdefghijklmnopqrstuvwxyz" + b"\xff" * len(MARKS))
 END = b"\xff"
-HASH_STEPS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vocabulary(dict):
@@ -77,42 +77,60 @@ def word_hashes(vocabulary: Vocabulary, lang: str) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in vocabulary), np.uint64, len(vocabulary))
 
 
-def joined_hashes(*hashes: np.ndarray) -> np.ndarray:
-    """One hash for each row of words."""
-    out = hashes[0].copy()
-    for h, step in zip(hashes[1:], HASH_STEPS):
-        out = (out ^ out >> np.uint64(29)) * np.uint64(step) + h
-    return out ^ out >> np.uint64(32)
+def codes(ids: np.ndarray, starts: np.ndarray, words: int, hashes: np.ndarray) -> np.ndarray:
+    """A number of 40 bits for the run of ``words`` words at each of ``starts``, the same in all tasks."""
+    out = hashes[ids[starts]]
+    for i in range(1, words):
+        out = (out ^ out >> np.uint64(29)) * HASH_STEP + hashes[ids[starts + i]]
+    return (out ^ out >> np.uint64(32)) >> np.uint64(24)
+
+
+def passes(bitmap: np.ndarray, found: np.ndarray) -> np.ndarray:
+    place = found & np.uint64((1 << BITMAP_BITS) - 1)
+    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def promising(ids: np.ndarray, words: int, hashes: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
+    """Where runs of ``words`` words begin whose shorter parts may all be frequent; without a bitmap, any may be."""
+    begins = ids > 0
+    for length in range(1, words):
+        if bitmap is not None:
+            starts = np.flatnonzero(begins)
+            begins[starts] = passes(bitmap, codes(ids, starts, length, hashes))
+        begins[:-1] &= begins[1:]
+        begins[-1] = False
+    return np.flatnonzero(begins)
 
 
 def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
-def may_be_frequent(docs: DataFrame, least: int) -> np.ndarray:
-    """The bitmap, over hashes, of all words and word pairs that occur ``least`` times."""
+def frequent_codes(docs: DataFrame, lengths: tuple[int, ...], least: int, shorter) -> np.ndarray:
+    """The bitmap over codes of all runs of these ``lengths`` that occur ``least`` times. ``shorter``: that of their parts."""
 
-    def hashed(batches):
+    def coded(batches):
         for lang, ids, vocabulary in chunks(batches):
             hashes = word_hashes(vocabulary, lang)
-            words, n = counted(ids[ids > 0])
-            pairs, m = counted((ids[:-1].astype(np.int64) << 32 | ids[1:])[(ids[:-1] > 0) & (ids[1:] > 0)])
-            pairs = joined_hashes(hashes[pairs >> 32], hashes[pairs & 0xFFFFFFFF])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([hashes[words], pairs]).view(np.int64)),
-                                              pa.array(np.concatenate([n, m]))], names=["hash", "n"])
-
-    frequent = docs.mapInArrow(hashed, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.col("hash").bitwiseAND((1 << BITMAP_BITS) - 1)
+            for words in lengths:
+                starts = promising(ids, words, hashes, shorter and shorter.value)
+                found, n = counted(codes(ids, starts, words, hashes))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["code", "n"])
+
+    frequent = docs.mapInArrow(coded, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    place = F.col("code").bitwiseAND((1 << BITMAP_BITS) - 1)
     bits = frequent.groupBy(F.shiftright(place, 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
+        F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(1 << BITMAP_BITS - 6, np.int64)
     bitmap[bits["at"].to_numpy()] = bits["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
-def passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64((1 << BITMAP_BITS) - 1)
-    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+def may_be_frequent(docs: DataFrame, least: int):
+    """One bitmap for runs of up to three words. Longer runs are looked for only where their parts may be frequent."""
+    share = docs.sparkSession.sparkContext.broadcast
+    short = frequent_codes(docs, (1, 2), least, None)
+    return share(short | frequent_codes(docs, (3,), least, share(short)))
 
 
 def written(vocabulary: Vocabulary, *columns: np.ndarray) -> pa.Array:
@@ -121,7 +139,7 @@ def written(vocabulary: Vocabulary, *columns: np.ndarray) -> pa.Array:
     return pc.binary_join_element_wise(*(words.take(pa.array(c)) for c in columns), " ", null_handling="skip")
 
 
-def places(docs: DataFrame, bitmap) -> DataFrame:
+def places(docs: DataFrame, known) -> DataFrame:
     """What may be frequent, combined per chunk: ``lang``, ``phrase``, ``n`` and ``leading``.
 
     Words and pairs are counts of their own, with null as ``leading``. Longer
@@ -131,27 +149,27 @@ def places(docs: DataFrame, bitmap) -> DataFrame:
 
     def begun(batches):
         for lang, ids, vocabulary in chunks(batches):
-            hashes = word_hashes(vocabulary, lang)
-            known = passes(bitmap.value, hashes)
-            words, n = counted(ids[ids > 0])
-            total, (words, n) = n.sum(), (words[known[words]], n[known[words]])
-            yield rows(lang, pa.concat_arrays([pa.array([""]), written(vocabulary, words)]), np.append(total, n))
-
-            ids = np.append(ids, np.zeros(LONGEST, np.int32))
-            start = np.flatnonzero(known[ids[:-1]] & known[ids[1:]] & (ids[:-1] > 0) & (ids[1:] > 0))
-            start = start[passes(bitmap.value, joined_hashes(hashes[ids[start]], hashes[ids[start + 1]]))]
-            pairs, n = counted(ids[start].astype(np.int64) << 32 | ids[start + 1])
+            hashes, bitmap = word_hashes(vocabulary, lang), known.value
+            total = np.count_nonzero(ids)
+            words, n = counted(ids[promising(ids, 1, hashes, bitmap)])
+            seen = passes(bitmap, codes(words, np.arange(len(words)), 1, hashes))
+            yield rows(lang, pa.concat_arrays([pa.array([""]), written(vocabulary, words[seen])]), np.append(total, n[seen]))
+
+            starts = promising(ids, 2, hashes, bitmap)
+            starts = starts[passes(bitmap, codes(ids, starts, 2, hashes))]
+            pairs, n = counted(ids[starts].astype(np.int64) << 32 | ids[starts + 1])
             yield rows(lang, written(vocabulary, pairs >> 32, pairs & 0xFFFFFFFF), n)
 
-            paired = np.zeros(len(ids), bool)
-            paired[start] = True
-            start = start[paired[start + 1]]
-            first, first_of = np.unique(ids[start].astype(np.int64) << 32 | ids[start + 1], return_inverse=True)
-            last, last_of = np.unique(ids[start + 2].astype(np.int64) << 32 | ids[start + 3] * paired[start + 2], return_inverse=True)
+            starts = promising(ids, 3, hashes, bitmap)
+            starts = starts[passes(bitmap, codes(ids, starts, 3, hashes))]
+            ids, going_on = np.append(ids, 0), np.isin(starts + 1, starts, assume_unique=True)
+            first, first_of = np.unique(ids[starts].astype(np.int64) << 32 | ids[starts + 1], return_inverse=True)
+            last, last_of = np.unique(ids[starts + 2].astype(np.int64) << 32 | ids[starts + 3] * going_on, return_inverse=True)
             runs, n = counted(first_of.astype(np.int64) << 32 | last_of)
             first, last = first[runs >> 32], last[runs & 0xFFFFFFFF]
-            four = first >> 32, first & 0xFFFFFFFF, last >> 32, last & 0xFFFFFFFF
-            yield rows(lang, written(vocabulary, *four), n, joined_hashes(*(hashes[c] for c in four[:3])).view(np.int64))
+            four = np.stack([first >> 32, first & 0xFFFFFFFF, last >> 32, last & 0xFFFFFFFF], axis=1)
+            leading = codes(four.reshape(-1), np.arange(len(four)) * LONGEST, 3, hashes)
+            yield rows(lang, written(vocabulary, *four.T), n, leading.view(np.int64))
 
     def rows(lang, phrases, n, leading=None):
         leading = pa.nulls(len(n), pa.int64()) if leading is None else pa.array(leading)
@@ -212,8 +230,7 @@ def long_phrases(begun: DataFrame, least: int) -> DataFrame:
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``n``: all phrases of one to four words that occur ``least`` times, and ``""`` for all words."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    bitmap = docs.sparkSession.sparkContext.broadcast(may_be_frequent(docs, least))
-    begun = checkpointed(places(docs, bitmap))
+    begun = checkpointed(places(docs, may_be_frequent(docs, least)))
     short = begun.where("leading is null").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
     return short.unionByName(long_phrases(begun, least))
 
