@@ -30,20 +30,17 @@ def split_cart_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def touch_carts(carts: DataFrame, events: DataFrame) -> DataFrame:
+def touch_carts(carts: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """Create carts first seen in ``events`` and move last access times forward.
 
-    ``events`` must already be counted events (see :func:`split_cart_events`).
+    Carts that occur more than once become one. ``events`` must already be counted events (see :func:`split_cart_events`).
     The union is reduced with a map-side-combined ``max`` per cart, so a hot
     cart is pre-aggregated in every task before the shuffle.
     """
-    seen = events.select(F.col("cart_id").alias("id"), F.col("ts").alias("last_access_time"))
-    return (
-        carts.select("id", "last_access_time")
-        .unionByName(seen)
-        .groupBy("id")
-        .agg(F.max("last_access_time").alias("last_access_time"))
-    )
+    visits = carts.select("id", "last_access_time")
+    if events is not None:
+        visits = visits.unionByName(events.select(F.col("cart_id").alias("id"), F.col("ts").alias("last_access_time")))
+    return visits.groupBy("id").agg(F.max("last_access_time").alias("last_access_time"))
 
 
 def touched_by(carts: DataFrame, edits: DataFrame) -> DataFrame:
@@ -67,6 +64,12 @@ def new_cart_lines(tables: ShopTables, events: DataFrame) -> DataFrame:
                        "left_anti")
 
 
+def added_lines(tables: ShopTables, events: DataFrame) -> DataFrame:
+    """The lines that counted ``events`` add, with keys above every existing one in order of each pair's first event."""
+    fresh = assign_ids(new_cart_lines(tables, events), tables.cart_products)
+    return fresh.select(F.col("new_id").alias("id"), "cart_id", "product_id", F.lit(1).cast("int").alias("quantity"))
+
+
 def add_to_carts(tables: ShopTables, events: DataFrame) -> ShopTables:
     """Add each known product to its cart with quantity 1 unless it is already there.
 
@@ -75,12 +78,7 @@ def add_to_carts(tables: ShopTables, events: DataFrame) -> ShopTables:
     Carts first seen in the events are created as :func:`touch_carts` does.
     """
     good, _ = split_cart_events(events)
-    fresh = assign_ids(new_cart_lines(tables, good), tables.cart_products)
-    lines = tables.cart_products.unionByName(
-        fresh.select(
-            F.col("new_id").alias("id"), "cart_id", "product_id", F.lit(1).cast("int").alias("quantity")
-        )
-    )
+    lines = tables.cart_products.unionByName(added_lines(tables, good))
     return tables.replace(carts=touch_carts(tables.carts, good), cart_products=lines)
 
 

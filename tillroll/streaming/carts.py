@@ -9,16 +9,18 @@ Three continuous jobs read ``cart_events`` as a file stream:
 * :func:`run_cart_expiry` emits each cart session once it has been idle for
   the time-to-live, on event time.
 
-Each micro-batch turns version ``n`` of the maintained table into version
-``n + 1`` (see :mod:`tillroll.streaming.versioned`). Replays after a restart
-find their version committed and do nothing, and because the per-batch
-updates are idempotent set operations (``max`` of times, anti-joined new
-lines), any split of the stream into batches gives the same final table.
+A micro-batch writes only what it changes, as a version of its own (see
+:mod:`tillroll.streaming.versioned`); the maintained table is all versions put
+together. Replays after a restart find their version committed and do nothing,
+and because versions combine in any order (``max`` of times, new lines, merged
+sessions), any split of the stream into batches gives the same final table.
 """
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.clock import Clock, ts_lit, to_datetime
 from tillroll.functions.ids import canonical_uuid_sql, canonical_uuid
-from tillroll.operators.carts import add_to_carts, split_cart_events, touch_carts
+from tillroll.operators.carts import added_lines, split_cart_events, touch_carts
 from tillroll.schema import CART_EVENTS, CART_PRODUCTS, CARTS
 from tillroll.streaming.versioned import VersionedTable
 from tillroll.tables import ShopTables
@@ -34,7 +36,7 @@ from tillroll.tables import ShopTables
 CART_TTL = dt.timedelta(days=7)
 # Time pieces per sessionization pass; a busy cart is merged piece by piece first.
 SESSION_PIECES = 256
-# Open-session versions that one micro-batch may be followed by: each emission makes one.
+# Sessions are sorted into open and closed ones in versions numbered by the last batch that counts, times this.
 EMISSIONS_PER_BATCH = 1_000_000
 # Every ``seq`` seen is remembered, so this state lies on disk.
 STATE_STORE = {
@@ -49,6 +51,7 @@ SESSIONS = T.StructType([
     T.StructField("last_seen", T.TimestampNTZType()),
     T.StructField("events", T.LongType()),
 ])
+SORTED_SESSIONS = T.StructType([*SESSIONS.fields, T.StructField("closed", T.BooleanType())])
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -73,7 +76,21 @@ def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(stream_path(spark, path))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
+@contextlib.contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of streams started here in RocksDB; the session's own settings come back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
+    """Hand all that has arrived to ``handler``, batch by batch."""
     query = (
         stream.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
@@ -92,37 +109,35 @@ def run_cart_activity(spark: SparkSession, events_path: str, carts: DataFrame, r
     malformed events. Running again with the same ``root`` resumes from the
     checkpoint.
     """
-    table = VersionedTable(spark, f"{root}/carts", CARTS)
+    touched = VersionedTable(spark, f"{root}/carts", CARTS)
     quarantine = VersionedTable(spark, f"{root}/quarantine", CART_EVENTS)
-    if table.latest_version() is None:
-        table.write(0, carts)
+    touched.write(0, carts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_cart_events(batch)
         quarantine.write(batch_id + 1, bad)
-        table.write(batch_id + 1, touch_carts(table.read(batch_id), good))
+        touched.write(batch_id + 1, touch_carts(carts.limit(0), good))
 
-    _run(event_stream(spark, events_path, max_files_per_trigger), handle, f"{root}/checkpoint", "cart_activity")
-    return table.latest()
+    run_stream(event_stream(spark, events_path, max_files_per_trigger), handle, f"{root}/checkpoint", "cart_activity")
+    return touch_carts(touched.read_all())
 
 
 def run_add_to_carts(spark: SparkSession, events_path: str, tables: ShopTables, root: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep cart lines current from add-to-cart events; returns the latest cart lines."""
-    carts_table = VersionedTable(spark, f"{root}/carts", CARTS)
-    lines_table = VersionedTable(spark, f"{root}/cart_products", CART_PRODUCTS)
-    if lines_table.latest_version() is None:
-        carts_table.write(0, tables.carts)
-        lines_table.write(0, tables.cart_products)
+    touched = VersionedTable(spark, f"{root}/carts", CARTS)
+    lines = VersionedTable(spark, f"{root}/cart_products", CART_PRODUCTS)
+    touched.write(0, tables.carts)
+    lines.write(0, tables.cart_products)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = tables.replace(carts=carts_table.read(batch_id), cart_products=lines_table.read(batch_id))
-        new = add_to_carts(current, batch)
-        carts_table.write(batch_id + 1, new.carts)
-        lines_table.write(batch_id + 1, new.cart_products)
+        good, _ = split_cart_events(batch)
+        touched.write(batch_id + 1, touch_carts(tables.carts.limit(0), good))
+        if not lines.has(batch_id + 1):
+            lines.write(batch_id + 1, added_lines(tables.replace(cart_products=lines.read_all()), good))
 
-    _run(event_stream(spark, events_path, max_files_per_trigger), handle, f"{root}/checkpoint", "add_to_carts")
-    return lines_table.latest()
+    run_stream(event_stream(spark, events_path, max_files_per_trigger), handle, f"{root}/checkpoint", "add_to_carts")
+    return lines.read_all()
 
 
 def _merge_intervals(intervals: DataFrame, keys: list[str], gap) -> DataFrame:
@@ -180,43 +195,29 @@ def run_cart_expiry(spark: SparkSession, events_path: str, carts: DataFrame, roo
     emitted and leave the open ones. Without ``end`` a run only takes events
     in. An event that comes later still after all starts a session of its own.
     """
-    open_table = VersionedTable(spark, f"{root}/open_sessions", SESSIONS)
-    closed_table = VersionedTable(spark, f"{root}/closed_sessions", SESSIONS)
-    if open_table.latest_version() is None:
-        seed = carts.select(
-            canonical_uuid("id").alias("cart_id"), F.col("last_access_time").alias("ts")
-        ).filter(F.col("cart_id").isNotNull())
-        open_table.write(0, merge_sessions(spark.createDataFrame([], SESSIONS), seed, ttl))
-
-    def take_out_emitted() -> None:
-        """Also after a run that stopped right after an emission."""
-        emitted, last = closed_table.latest_version(), open_table.latest_version()
-        if emitted is not None and emitted > last:
-            gone = closed_table.read(emitted).select("cart_id", "session_start")
-            open_table.write(emitted, open_table.read(last).join(gone, ["cart_id", "session_start"], "left_anti"))
+    arrived = VersionedTable(spark, f"{root}/arrived_sessions", SESSIONS)
+    sorted_out = VersionedTable(spark, f"{root}/sessions", SORTED_SESSIONS)
+    nothing = spark.createDataFrame([], SESSIONS)
+    arrived.write(0, merge_sessions(nothing, carts.select(
+        canonical_uuid("id").alias("cart_id"), F.col("last_access_time").alias("ts")).filter("cart_id is not null"), ttl))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, _ = split_cart_events(batch)
-        open_table.write((batch_id + 1) * EMISSIONS_PER_BATCH,
-                         merge_sessions(open_table.latest(), good.select("cart_id", "ts"), ttl))
+        arrived.write(batch_id + 1, merge_sessions(nothing, good.select("cart_id", "ts"), ttl))
 
-    take_out_emitted()
-    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
-    for name, value in STATE_STORE.items():
-        spark.conf.set(name, value)
-    try:
-        _run(event_stream(spark, events_path, max_files_per_trigger).dropDuplicates(["seq"]), handle,
-             f"{root}/checkpoint", "cart_expiry")
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    with state_on_disk(spark):
+        run_stream(event_stream(spark, events_path, max_files_per_trigger).dropDuplicates(["seq"]), handle,
+                   f"{root}/checkpoint", "cart_expiry")
 
     if end is not None:
-        current = open_table.latest()
+        last, upto = sorted_out.latest_version(), arrived.latest_version()
+        sessions = arrived.read_all(after=-1 if last is None else last // EMISSIONS_PER_BATCH)
+        if last is not None:
+            sessions = sessions.unionByName(sorted_out.read(last).where("not closed").drop("closed"))
+        merged = merge_sessions(sessions, nothing.select("cart_id", F.col("last_seen").alias("ts")), ttl)
         idle = (F.col("last_seen") + F.lit(ttl)) < ts_lit(to_datetime(end))
-        closed_table.write(open_table.latest_version() + 1, current.filter(idle))
-        take_out_emitted()
-    return closed_table.read_all()
+        sorted_out.write(max(upto * EMISSIONS_PER_BATCH, -1 if last is None else last + 1), merged.withColumn("closed", idle))
+    return sorted_out.read_all().where("closed").drop("closed")
 
 
 # --- DuckDB statement of the final result of the expiry stream ------------------------------
