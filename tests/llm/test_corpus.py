@@ -23,12 +23,14 @@ from tillroll.llm.components import connected_components
 # Made-up texts: empty, null, repeated, blank, mixed scripts, control characters, one very long.
 ODD = [None, "", " \n\t", "Hello world", "Hello  world", "hello world!", "it's ÉCOLE 12½ <|endoftext|>x", "漢字 かな 😀",
        "a\x1cb \x1c!\x1c! \x85y\xa0z", "word " * 30_000, "x" * 9_000, "  lead and trail  ", "Hello world", "ΑΣ İstanbul ß K"]
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score int, sequence_id string"
+SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, score int, sequence_id string, "
+          "_file string, _row long, _spans string, row string, _metadata string")
 
 
 @pytest.fixture(scope="module")
 def docs(spark, tmp_path_factory):
-    rows = [(i, t, None, "s", None, 1, "clash") for i, t in enumerate(ODD)] + [(None, "no id", None, None, None, None, None)]
+    clash = ("same file", 7, "clash", "clash", "clash")
+    rows = [(i, t, None, "s", None, 1, "clash", *clash) for i, t in enumerate(ODD)] + [(None, "no id", *[None] * 10)]
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -235,6 +237,34 @@ def test_personal_data_follows_its_forms_and_contexts(spark, docs, empty):
     assert personal_data.redact(docs).columns == docs.columns and personal_data.find_personal_data(empty).count() == 0
 
 
+def test_only_patterns_with_seeds_introduce_personal_data(spark):
+    # Made-up numbers and keys.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(5)]
+    texts = [f"The room number {10010 + i} is free" for i in range(9)] + [f'token = "{k}" end' for k in keys]
+    texts += [f"reach me: u{i}@mail.example.com" for i in range(9)] + ["reach me: anna_k.", "reach me: a1b2", f"checksum of {keys[0]}", "He said: no"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r["text"] for r in personal_data.redact(rows).orderBy("doc_id").collect()]
+    assert clean[:9] == texts[:9] and clean[9:14] == ['token = "<ID>" end'] * 5
+    assert clean[14:] == ["reach me: <EMAIL>"] * 9 + ["reach me: <ID>.", "reach me: <ID>", f"checksum of {keys[0]}", "He said: no"]
+
+
+def test_pattern_scores_agree_with_a_plain_version(spark):
+    rng = np.random.default_rng(4)
+    edges = {(f"p{rng.integers(40)}", int(i)): bool(i % 10 < 7) for i in rng.integers(0, 120, 400)}
+    score, trusted, before = {i: float(seed) for (_, i), seed in edges.items()}, {}, None
+    while trusted != before:
+        before, trusted = trusted, {}
+        for pattern in {p for p, _ in edges}:
+            scores = [score[i] for p, i in edges if p == pattern]
+            if len(scores) >= 3 and np.mean(scores) >= 0.7:
+                trusted[pattern] = round(float(np.mean(scores)), 6)
+        for (_, i), seed in edges.items():
+            score[i] = 1.0 if seed else np.mean([trusted.get(p, 0) for p, j in edges if j == i])
+    rows = spark.createDataFrame([(p, i, seed) for (p, i), seed in edges.items()], "pattern string, instance long, seed boolean")
+    got = {r["pattern"] for r in personal_data.trusted_patterns(rows, 3, 0.7).collect()}
+    assert got == set(trusted) and 0 < len(got) < 40
+
+
 def test_pieces_encode_as_the_sentencepiece_library_does(docs):
     library = SentencePieceProcessor(model_file=pieces.default_model())
     got = by_id(pieces.encode_texts(docs))

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.places import PLACE, located
+from tillroll.llm.places import PLACE, in_files, located, whole_rows
 from tillroll.plans.storage import checkpointed, fresh_location
 
 #: State lives on disk. Its log files grow as needed: reserved in advance, they take 4 MB per partition.
@@ -90,10 +90,10 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     share text and id exactly one is kept. Null ids lose to any other.
     """
     spark = docs.sparkSession
-    docs = located(docs)
+    docs = located(in_files(docs))
     root = fresh_location(spark, "exact-dedup")
     (docs.select(digest(stripped(F.col("text"))).alias("digest"),
-                 F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), F.col("doc_id").cast("long"), "_file", "_row")
+                 F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), "doc_id", "_file", "_row")
      .write.parquet(f"{root}/arrivals"))
     stream = spark.readStream.schema(ARRIVALS).option("maxFilesPerTrigger", BATCH_FILES).parquet(f"{root}/arrivals")
     state = checkpointed(remember(stream, root))
@@ -102,7 +102,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     # The texts behind hits are saved before they are grouped, so a text with very many copies is combined where it lies.
     hits = state.where("group_size > 1").select("digest")
     texts = docs.select(digest(stripped(F.col("text"))).alias("digest"), stripped(F.col("text")).alias("content"),
-                        F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), F.col("doc_id").cast("long"), "_file", "_row")
+                        F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), "doc_id", "_file", "_row")
     texts = checkpointed(texts.join(hits, "digest", "left_semi"))
     groups = texts.groupBy("digest", "content").agg(F.count("*").alias("group_size"), _best().alias("best"))
     split = checkpointed(groups.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1").select("digest"))
@@ -119,9 +119,9 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, whole and with all their columns."""
-    docs = located(docs)
+    docs = in_files(docs)
     dropped = exact_duplicates(docs).where("not kept").select(*PLACE)
-    return docs.join(dropped, PLACE, "left_anti").drop(*PLACE)
+    return whole_rows(docs).join(dropped, PLACE, "left_anti").select("row.*")
 
 
 def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Personal data in texts: fixed forms, and identifiers found by the words before them.
 
 E-mail addresses, IP addresses, card and phone numbers have forms that patterns
-and check digits recognise. They are the seeds for the rest: the words that
+and check digits recognise. They and what can only be a key (a long run of mixed
+letters and digits) are the seeds for the rest: the words that
 often stand before them ("account no.", "reach me at") become patterns, and
 what else stands behind a pattern that nearly always introduces personal data
 is personal data too. Spark scores patterns and instances in turns over the
@@ -17,13 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.places import PLACE, located
+from tillroll.llm.places import PLACE, in_files, located, whole_rows
 from tillroll.plans.storage import checkpointed
 
 KINDS = ("email", "ip", "card", "phone", "id")
 #: A pattern counts when it introduces this many different instances and this share of their scores is certain.
 SUPPORT, CONFIDENCE = 3, 0.8
-TURNS = 3
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -31,14 +31,15 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9]){11,}+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-#: What an identifier consists of, and the last word and marks before it.
+#: What an identifier consists of, the marks before one without digits, and the last word and marks before any.
 TOKEN = re.compile(r"[A-Za-z0-9._%+@/#-]+")
+MARK = re.compile(r"[:=#][ \t\"']{0,3}(?=[A-Za-z0-9])")
 BEFORE = re.compile(r"([^\W\d_]{2,40})([^\w\n]{1,4})\Z")
-#: Identifiers have this many characters; longer runs are encoded data.
-SHORTEST, LONGEST = 5, 64
+#: Keys and access tokens: this many letters and digits, of both kinds.
+KEY = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9_-]{20,}")
 
 SPAN = "struct<kind:int,start:int,end:int>"
-FOUND = f"base array<{SPAN}>, others array<struct<pattern:string,instance:long,seed:boolean,start:int,end:int>>"
+FOUND = f"base array<{SPAN}>, others array<struct<pattern:string,instance:long,seed:boolean,fixed:boolean,start:int,end:int>>"
 
 
 def emails(text: str):
@@ -74,55 +75,70 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans, key=lambda s: (s[1], s[0]))
 
 
+def tokens(text: str):
+    """``(start, end)`` of every run that holds a digit or stands behind a mark as in ``name: value``; a last full stop isn't part of it."""
+    at = 0
+    while digit := DIGIT.search(text, at):
+        start = digit.start()
+        while start > at and TOKEN.match(text[start - 1]):
+            start -= 1
+        at = TOKEN.match(text, start).end()
+        yield start, at - (text[at - 1] == ".")
+    for mark in MARK.finditer(text):
+        run = TOKEN.match(text, mark.end())
+        if not DIGIT.search(run[0]):
+            yield run.start(), run.end() - (run[0][-1] == ".")
+
+
 def introduced(text: str, base: list[tuple[int, int, int]]):
-    """Everything that looks like an identifier, with the word before it: seeds, and other runs that hold a digit."""
+    """Everything that looks like an identifier, with the word before it; ``fixed`` are those of a fixed form."""
 
-    def pattern(start: int) -> str | None:
+    def edge(start: int, end: int, seed: bool, fixed: bool):
         before = BEFORE.search(text[max(0, start - 44):start])
-        return f"{before[1].lower()}{' '.join(before[2].split())}" if before else None
+        if before:
+            yield {"pattern": f"{before[1].lower()}{' '.join(before[2].split())}", "instance": key(text[start:end]),
+                   "seed": seed, "fixed": fixed, "start": start, "end": end}
 
     taken = 0
     for _, start, end in base:
-        if start >= taken and (words := pattern(start)):
-            yield {"pattern": words, "instance": key(text[start:end]), "seed": True, "start": start, "end": end}
+        if start >= taken:
+            yield from edge(start, end, True, True)
         taken = max(taken, end)
-    covered, at = iter([*base, (0, len(text) + 1, len(text) + 1)]), 0
-    _, low, high = next(covered)
-    while digit := DIGIT.search(text, at):
-        start = digit.start()
-        while start > at and TOKEN.match(text[start - 1]):
-            start -= 1
-        end = TOKEN.match(text, start).end()
+    covered, (low, high) = iter([*(span[1:] for span in base), (len(text) + 1,) * 2]), (0, 0)
+    for start, end in sorted(tokens(text)):
         while high <= start:
-            _, low, high = next(covered)
-        if end <= low and SHORTEST <= end - start <= LONGEST and (words := pattern(start)):
-            yield {"pattern": words, "instance": key(text[start:end]), "seed": False, "start": start, "end": end}
-        at = max(end, high) if end > low else end
+            low, high = next(covered)
+        if end <= low:
+            yield from edge(start, end, bool(KEY.fullmatch(text, start, end)), False)
 
 
 def key(instance: str) -> int:
     return xxhash.xxh64_intdigest(instance.lower().encode("utf-8", "replace")) - (1 << 63)
 
 
-def trusted_patterns(edges: DataFrame, support: int = SUPPORT, confidence: float = CONFIDENCE, turns: int = TURNS) -> DataFrame:
+def trusted_patterns(edges: DataFrame, support: int = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """Patterns that introduce personal data, from edges ``pattern``, ``instance``, ``seed``.
 
     A pattern's confidence is the mean score of the different instances it
-    introduces; an instance's score is 1 for seeds, else the chance that one of
-    its trusted patterns is right. Both are updated in turns. Sums are
+    introduces. An instance's score is 1 for seeds, else the mean confidence of
+    the patterns that introduce it, where those not trusted count 0: a number
+    that stands behind all kinds of words stays ordinary. Both are updated in
+    turns. Scores only grow, so the turns end when they no longer do. Sums are
     pre-aggregated, so a very common word costs no more than others.
     """
     edges = checkpointed(edges.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
-    instances = edges.groupBy("instance").agg(F.max("seed").cast("double").alias("score"))
-    for _ in range(turns):
+    instances, before = edges.groupBy("instance").agg(F.max("seed").cast("double").alias("score")), None
+    while True:
         patterns = checkpointed(
             edges.join(instances, "instance").groupBy("pattern")
             .agg(F.avg("score").alias("confidence"), F.count("*").alias("instances"))
             .where((F.col("instances") >= support) & (F.col("confidence") >= confidence)))
-        doubt = F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9))))
+        now = patterns.agg(F.count("*"), F.round(F.sum("confidence"), 3)).first()
+        if now == before or not now[0]:
+            return patterns.select("pattern")
+        before = now
         instances = edges.join(patterns, "pattern", "left").groupBy("instance").agg(
-            F.when(F.max("seed"), 1.0).otherwise(F.coalesce(1 - F.exp(doubt), F.lit(0.0))).alias("score"))
-    return patterns.select("pattern")
+            F.when(F.max("seed"), 1.0).otherwise(F.avg(F.coalesce("confidence", F.lit(0.0)))).alias("score"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -132,6 +148,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``base`` and ``found``: arrays of ``kind`` (a position in ``KINDS``),
     ``start`` and ``end`` in code points, end exclusive. ``found`` holds
     identifiers that trusted patterns introduce; none overlaps a base span.
+    Repeated rows each have their own result; an empty table gives none.
     """
 
     def scan(batches):
@@ -144,18 +161,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 others.append(list(introduced(text, spans)))
             kinds = pa.schema([(n, t) for n, t in (
                 ("base", pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))),
-                ("others", pa.list_(pa.struct([("pattern", pa.string()), ("instance", pa.int64()), ("seed", pa.bool_()),
+                ("others", pa.list_(pa.struct([("pattern", pa.string()), ("instance", pa.int64()), ("seed", pa.bool_()), ("fixed", pa.bool_()),
                                                ("start", pa.int32()), ("end", pa.int32())]))))])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["_file"], batch["_row"], pa.array(base, kinds.field(0).type), pa.array(others, kinds.field(1).type)],
                 names=["doc_id", *PLACE, "base", "others"])
 
-    scanned = checkpointed(located(docs).select(F.col("doc_id").cast("long"), "text", *PLACE)
-                           .mapInArrow(scan, f"doc_id long, _file string, _row long, {FOUND}"))
+    scanned = checkpointed(located(in_files(docs)).mapInArrow(scan, f"doc_id long, _file string, _row long, {FOUND}"))
     spans = scanned.select(*PLACE, F.explode("others").alias("o")).select(*PLACE, "o.*")
     trusted = trusted_patterns(spans.select("pattern", "instance", "seed"))
     span = F.struct(F.lit(len(KINDS) - 1).alias("kind"), "start", "end")
-    found = spans.where("not seed").join(trusted, "pattern").groupBy(*PLACE).agg(F.sort_array(F.collect_list(span)).alias("found"))
+    found = spans.where("not fixed").join(trusted, "pattern").groupBy(*PLACE).agg(F.sort_array(F.collect_list(span)).alias("found"))
     return scanned.drop("others").join(found, PLACE, "left").withColumn(
         "found", F.coalesce("found", F.array().cast(f"array<{SPAN}>")))
 
@@ -173,27 +189,30 @@ def redact(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced together, by the kind of the first. Null
     texts stay null. A column ``n_chars`` follows the new text.
     """
-    docs, names = located(docs), docs.columns
-    found = find_personal_data(docs).select(*PLACE, F.concat("base", "found").alias("_spans")).where(F.size("_spans") > 0)
-    docs = docs.join(found, PLACE, "left")
+    docs = in_files(docs)
+    found = find_personal_data(docs).select(*PLACE, F.concat("base", "found").alias("spans")).where(F.size("spans") > 0)
+    rows = whole_rows(docs).join(found, PLACE, "left").select("row", "spans")
 
     def replace(batches):
         for batch in batches:
+            names = [field.name for field in batch["row"].type]
+            columns = dict(zip(names, batch["row"].flatten()))
             texts = []
-            for text, spans in zip(batch["text"], batch["_spans"]):
+            for text, spans in zip(columns["text"], batch["spans"]):
+                text = text.as_py()
                 if spans.is_valid:
-                    text, parts, at = text.as_py(), [], 0
+                    parts, at = [], 0
                     for start, kind, end in sorted((s["start"], s["kind"], s["end"]) for s in spans.as_py()):
                         if start >= at:
                             parts += [text[at:start], f"<{KINDS[kind].upper()}>"]
                         at = max(at, end)
-                    text = pa.scalar("".join([*parts, text[at:]]))
-                texts.append(text.as_py())
-            columns = [pa.array(texts, pa.string()) if name == "text" else batch[name] for name in names]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+                    text = "".join([*parts, text[at:]])
+                texts.append(text)
+            columns["text"] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(list(columns.values()), names=names)], names=["row"])
 
-    clean = docs.mapInArrow(replace, docs.select(*names).schema)
-    return clean.withColumn("n_chars", F.length("text").cast(clean.schema["n_chars"].dataType)) if "n_chars" in names else clean
+    clean = rows.mapInArrow(replace, rows.select("row").schema).select("row.*")
+    return clean.withColumn("n_chars", F.length("text").cast(clean.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.places import PLACE, located
+from tillroll.llm.places import PLACE, in_files, located, whole_rows
 from tillroll.plans.storage import checkpointed
 
 SEED = 42
@@ -49,8 +49,7 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["_file"], batch["_row"], pa.array(values, pa.int64())],
                                              names=["doc_id", *PLACE, "fingerprint"])
 
-    return (located(docs).select(F.col("doc_id").cast("long"), "text", *PLACE)
-            .mapInArrow(hashed, "doc_id long, _file string, _row long, fingerprint long"))
+    return located(in_files(docs)).mapInArrow(hashed, "doc_id long, _file string, _row long, fingerprint long")
 
 
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -94,11 +93,11 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, the one with the smallest id, and all its columns."""
-    docs = located(docs)
+    docs = in_files(docs)
     found = checkpointed(near_duplicates(docs, words, max_bits).select(F.col("doc_id").isNull().alias("no_id"), "doc_id", *PLACE, "component"))
     stay = found.groupBy("component").agg(F.min(F.struct("no_id", "doc_id", *PLACE)).alias("stay"), F.count("*").alias("rows"))
     gone = found.join(stay.where("rows > 1"), "component").where("_file != stay._file or _row != stay._row").select(*PLACE)
-    return docs.join(gone, PLACE, "left_anti").drop(*PLACE)
+    return whole_rows(docs).join(gone, PLACE, "left_anti").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
