@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import os
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -43,10 +45,11 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_words_encode_as_the_tokenizers_library_does():
-    encoder = words.word_encoder(words.default_vocabulary())
-    library = Tokenizer.from_file(words.default_vocabulary())
-    for text in ODD:
+@pytest.mark.parametrize("path", sorted(Path(os.environ["TOKENIZER_DIR"]).glob("*.json")), ids=lambda p: p.stem)
+def test_words_encode_as_the_tokenizers_library_does(path):
+    encoder, library = words.word_encoder(str(path)), Tokenizer.from_file(str(path))
+    assert encoder.by_word == (path.name == words.WORD_BPE)
+    for text in [*ODD, "Hello World again"]:
         want = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u2").tolist() == want
 
@@ -223,6 +226,23 @@ def test_only_real_comments_hide_text(html, text):
     assert html_text.page_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div style='visibility:hidden'>no<p style='visibility: visible'>yes</p>no</div>you", "yes\n\nyou"),
+    ("<div style='display:none'>no<p style='visibility:visible'>no</p></div>you", "you"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e</table>", "a  b  c\n   d  e"),
+    ("<table><tr><th colspan=2>ab<th>c<tr><td>d<td>e<td>f</table>", "ab    c\nd  e  f"),
+    ("<table><tr><td>a<br>b<td>c<td><tr><td><td>d</table>", "a  c\nb\n   d")])
+def test_hidden_text_and_spanning_cells(html, text):
+    assert html_text.page_text(html) == text
+
+
+@pytest.mark.parametrize("page", [
+    "<ul><li>a" * 60_000, "<table><tr>" + "<td>aaaa" * 5_000 + "<td>" + "b<br>" * 5_000, "<table><tr><td>a<td>b" * 400,
+    "<table><tr>" + "<td colspan=1000 rowspan=60000>a" * 2_000 + "<tr><td>b" * 2_000])
+def test_text_grows_with_its_page_only(page):
+    assert len(html_text.page_text(page)) < 60 * len(page)
+
+
 def test_personal_data_follows_its_forms_and_contexts(spark, docs, empty):
     # Made-up people, numbers and keys.
     texts = ["Write to ann.x+1@mail.example.com, or 10.0.0.300 no 10.0.0.30.", "Card 4111 1111 1111 1111 and 4111 1111 1111 1112.",

@@ -47,13 +47,18 @@ IMPLIED = {tag: PARAGRAPH_END for tag in (LINES | APART) - {"li", "dd", "dt", "o
 LISTS = frozenset(["ul", "ol", "menu"])
 
 SPACE = re.compile(r"[ \t\n\f\r]+")
-HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+GONE = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
 #: Elements that keep their white space.
 KEPT = ("pre", "textarea", "xmp")
 COMMENT_END = re.compile(r"(?<=<!--)-?>|--!?>")
 UNCLOSED = re.compile(r"<[a-zA-Z/!?]")
 #: Columns line up to this width. Longer cells stay whole and push the rest of their line.
 COLUMN = 60
+#: Lists are indented and lines start with spaces up to these widths, so that text grows with its page only.
+DEEPEST, WIDEST = 40, 160
+#: Cells may span this many columns, and so many columns of a table know which rows are taken.
+COLUMNS = 1000
 
 
 class Flow:
@@ -85,7 +90,7 @@ class Flow:
             if self.apart and self.lines:
                 self.lines.append("")
             self.apart = False
-            self.lines.append(" " * (self.depth - len(self.mark)) + self.mark + text)
+            self.lines.append(" " * min(self.depth - len(self.mark), DEEPEST) + self.mark + text)
             self.mark = ""
         elif kept and self.lines:
             self.lines.append("")
@@ -95,18 +100,61 @@ class Flow:
         self.apart = True
 
 
-def laid_out(rows: list[list[Flow]]) -> list[str]:
-    """A table's lines: each column as wide as its widest cell, two spaces between columns."""
-    widths = Counter()
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], min(COLUMN, max(map(len, cell.lines), default=0)))
-    lines = []
-    for row in rows:
-        for n in range(max((len(cell.lines) for cell in row), default=0)):
-            parts = [(cell.lines[n] if n < len(cell.lines) else "").ljust(widths[i]) for i, cell in enumerate(row)]
-            lines.append("  ".join(parts).rstrip())
-    return lines
+class Table:
+    """Cells of a table and the columns they begin in, past those that taller cells above still take."""
+
+    def __init__(self):
+        self.rows: list[list[tuple[int, int, Flow]]] = []
+        self.taken = Counter()  # by column, the first row that is free again
+        self.column = 0
+
+    def row(self) -> None:
+        self.rows.append([])
+        self.column = 0
+
+    def cell(self, width: int, height: int) -> Flow:
+        if not self.rows:
+            self.row()
+        while self.column < COLUMNS and self.taken[self.column] >= len(self.rows):
+            self.column += 1
+        if height > 1:
+            for column in range(self.column, min(self.column + width, COLUMNS)):
+                self.taken[column] = len(self.rows) + height - 1
+        self.rows[-1].append((self.column, width, Flow()))
+        self.column += width
+        return self.rows[-1][-1][2]
+
+    def lines(self) -> list[str]:
+        """Each column as wide as its widest cell, two spaces between columns."""
+        widths = Counter()
+        for row in self.rows:
+            for column, width, cell in row:
+                if width == 1 and cell.lines:
+                    widths[column] = max(widths[column], min(COLUMN, max(map(len, cell.lines))))
+        starts, at = {}, 0
+        for column in sorted({column for row in self.rows for column, *_ in row} | widths.keys()):
+            starts[column] = min(at, WIDEST)
+            at += widths[column] + 2 if widths[column] else 0
+        lines = []
+        for row in self.rows:
+            n, cells = 0, [(starts[column], cell.lines) for column, _, cell in row if cell.lines]
+            while cells:
+                parts, at = [], 0
+                for start, texts in cells:
+                    space = max(start - at, 2 if parts else 0)
+                    parts.append(" " * space + texts[n])
+                    at += len(parts[-1])
+                line = "".join(parts).rstrip()
+                text = line.lstrip(" ")
+                lines.append(" " * min(len(line) - len(text), WIDEST) + text)
+                n += 1
+                cells = [cell for cell in cells if len(cell[1]) > n]
+        return lines
+
+
+def number(value: str | None, most: int, least: int = 1) -> int:
+    """A number from ``least`` to ``most`` as an attribute gives it, else 1."""
+    return min(max(int(value), least), most) if value and value.isascii() and value.isdigit() and len(value) < 9 else 1
 
 
 class PageText(HTMLParser):
@@ -121,9 +169,10 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
         self.count = Counter()
-        self.hidden: list[int] = []  # depth at which each hidden element lies
+        self.hidden: list[int] = []  # depth at which each element lies that is hidden with all inside
+        self.visible: list[tuple[int, bool]] = [(0, True)]  # depth of each element that says whether its text shows
         self.flows = [Flow()]
-        self.tables: list[list[list[Flow]]] = []
+        self.tables: list[Table] = []
         self.lists: list[int | None] = []  # number of the next item, or none for a list of bullets
         self.depths: list[int] = []
 
@@ -185,32 +234,33 @@ class PageText(HTMLParser):
         self.open.append(tag)
         self.count[tag] += 1
         given = dict(attrs)
-        if tag in UNSEEN or "hidden" in given or HIDDEN.search(given.get("style") or ""):
+        style = given.get("style") or ""
+        if shows := VISIBILITY.findall(style):
+            self.visible.append((len(self.open), shows[-1].lower() == "visible"))
+        if tag in UNSEEN or "hidden" in given or GONE.search(style):
             self.hidden.append(len(self.open))
         elif tag in LISTS:
-            start = given.get("start") or "1"
-            self.lists.append((int(start) if start.isascii() and start.isdigit() and len(start) < 9 else 1) if tag == "ol" else None)
+            self.lists.append(number(given.get("start"), 10**8, least=0) if tag == "ol" else None)
         elif tag == "li":
-            number = self.lists[-1] if self.lists else None
-            flow.mark = "- " if number is None else f"{number}. "
+            item = self.lists[-1] if self.lists else None
+            flow.mark = "- " if item is None else f"{item}. "
             self.depths.append(flow.depth)
             flow.depth += len(flow.mark)
-            if number is not None:
+            if item is not None:
                 self.lists[-1] += 1
         elif tag == "table":
-            self.tables.append([])
+            self.tables.append(Table())
         elif tag == "tr" and self.tables:
-            self.tables[-1].append([])
+            self.tables[-1].row()
         elif tag in CELL and self.tables:
-            if not self.tables[-1]:
-                self.tables[-1].append([])
-            self.flows.append(Flow())
-            self.tables[-1][-1].append(self.flows[-1])
+            self.flows.append(self.tables[-1].cell(number(given.get("colspan"), COLUMNS), number(given.get("rowspan"), 65_534)))
 
     def leave(self) -> None:
         """End the innermost open element."""
         tag, depth = self.open.pop(), len(self.open) + 1
         self.count[tag] -= 1
+        if self.visible[-1][0] == depth:
+            self.visible.pop()
         if self.hidden:
             if self.hidden[-1] == depth:
                 self.hidden.pop()
@@ -224,7 +274,7 @@ class PageText(HTMLParser):
         elif tag in CELL and self.tables and len(self.flows) > 1:
             self.flows.pop()
         elif tag == "table" and self.tables:
-            lines = laid_out(self.tables.pop())
+            lines = self.tables.pop().lines()
             if lines:
                 flow.lines += [""] * bool(flow.lines) + lines
                 flow.apart = True
@@ -238,7 +288,7 @@ class PageText(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip(" \t\n\f\r"):
             self.leave_head()
-        if not self.hidden:
+        if not self.hidden and self.visible[-1][1]:
             self.flows[-1].add(data, any(self.count[tag] for tag in KEPT))
 
     def text(self) -> str:
@@ -261,7 +311,10 @@ def page_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``text`` of every row of ``pages`` (``page_id``, ``html``; other columns are ignored)."""
+    """``page_id`` and ``text`` of every row of ``pages`` (``page_id``, ``html``; other columns are ignored).
+
+    Null and empty pages give an empty text, repeated rows one each, and an empty table none.
+    """
 
     def render(batches):
         for batch in batches:

@@ -3,12 +3,14 @@
 A byte-level BPE with word ends never merges across white space, so a text's
 ids are its words' ids in a row. Words repeat, so most of a corpus is looked
 up instead of merged again. The merges themselves are the tokenizers
-library's own.
+library's own. Vocabularies that prepare texts in another way get whole texts
+encoded by the library.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 import struct
@@ -23,6 +25,17 @@ CACHED_WORDS, CACHED_CHARS = 1_000_000, 64
 #: How the vocabulary splits lower-cased Latin-1 text: contractions, letter runs, single digits, other runs.
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\t-\r \x85\xa0a-z0-9ªµºß-öø-ÿ²³¹¼-¾]+")
 
+#: The steps that a vocabulary file must name for words to be encoded on their own.
+PREPARED = ["NFC", "Replace", "Lowercase"]
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def splits_at_spaces(rules: dict) -> bool:
+    """Whether a vocabulary file prepares and splits texts as :data:`PIECES` does."""
+    steps = [s["type"] for s in (rules["normalizer"] or {}).get("normalizers", [])]
+    splits = [s["pattern"].get("Regex") for s in (rules["pre_tokenizer"] or {}).get("pretokenizers", []) if s["type"] == "Split"]
+    return steps == PREPARED and splits == [SPLIT]
+
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE)
@@ -43,6 +56,7 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path} has more ids than 16 bits hold")
+        self.by_word = splits_at_spaces(json.loads(self.tokenizer.to_str()))
         self.model = self.tokenizer.model
         self.letters = byte_letters()
         self.pieces: dict[str, bytes] = {}
@@ -73,6 +87,8 @@ class WordEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for null or blank text."""
+        if not self.by_word:
+            return self.ids_bytes(self.tokenizer.encode(text or "", add_special_tokens=False).ids)
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
