@@ -83,3 +83,12 @@ def test_scan_reads_only_used_columns(spark):
     plan = physical_plan(jobs.orders_per_day(spark, data_dir("sf0.01")))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all(s == "struct<created_at:timestamp_ntz>" for s in schemas)
+
+
+def test_dashboard_reads_all_lines_twice_at_most(spark):
+    """Once for the worst seller and once for the mean order value; all else starts from the window's saved lines."""
+    source = data_dir("sf0.001")
+    plan = jobs.sales_dashboard(spark, source)._jdf.queryExecution().optimizedPlan()
+    leaves = [plan.collectLeaves().apply(i) for i in range(plan.collectLeaves().size())]
+    read = [leaf.relation().location().rootPaths().mkString() for leaf in leaves if "Relation" in leaf.nodeName()]
+    assert 1 <= sum("order_items" in path for path in read) <= 2

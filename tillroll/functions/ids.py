@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.storage import checkpointed
 
+# Rows that one task numbers.
+RANGE_ROWS = 250_000
 _HEX = "[0-9a-fA-F]"
 # The hyphenated 8-4-4-4-12 form and the bare 32-digit form.
 _HYPHENATED = f"{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}"
@@ -52,10 +54,12 @@ def assign_ids(rows: DataFrame, existing: DataFrame, seq: str = "seq", out: str
 def numbered(rows: DataFrame, *order: str, out: str) -> DataFrame:
     """Number ``rows`` from 0 in the given order, without gaps.
 
-    Rows are sorted into ranges of about equal size and saved; each range is
-    numbered on its own, above the counts of the ranges before it.
+    The rows are saved first, so what leads to them is computed once, then sorted
+    into ranges of about equal size; each is numbered on its own, above the
+    counts of the ranges before it.
     """
-    ranges = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    rows = checkpointed(rows)
+    ranges = checkpointed(rows.repartitionByRange(rows.count() // RANGE_ROWS + 1, *order).withColumn("_range", F.spark_partition_id()))
     sizes = dict(ranges.groupBy("_range").count().collect())  # one row per partition
     starts = [0, *accumulate(sizes.get(i, 0) for i in range(max(sizes, default=0)))]
     start = F.get(F.lit(starts).cast("array<bigint>"), F.col("_range"))

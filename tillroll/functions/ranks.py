@@ -11,11 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Pieces for running totals; piece summaries stay small (at most keys × pieces rows).
-PIECES = 256
+from tillroll.plans.storage import checkpointed
 
+# Rows that one task takes in, and the most pieces; piece summaries stay small (at most keys × pieces rows).
+PIECE_ROWS, PIECES = 250_000, 256
 
-def in_pieces(df: DataFrame, seq: str, pieces: int = PIECES) -> DataFrame:
+
+def saved(df: DataFrame, pieces: int | None) -> tuple[DataFrame, int]:
+    """``df`` computed once, and the number of pieces it takes unless that is given."""
+    df = checkpointed(df)
+    return df, pieces or min(PIECES, df.count() // PIECE_ROWS + 1)
+
+
+def in_pieces(df: DataFrame, seq: str, pieces: int) -> DataFrame:
     """Add ``_piece``: rows in order of ``seq``, cut at quantiles over all rows into ``pieces`` of about equal count.
 
     No piece of any key is larger, wherever its ``seq`` lie.
@@ -26,10 +34,10 @@ def in_pieces(df: DataFrame, seq: str, pieces: int = PIECES) -> DataFrame:
 
 
 def running_total(df: DataFrame, key: str | list[str], seq: str, value: str | Column, out: str,
-                  tiebreak: str | None = None, pieces: int = PIECES) -> DataFrame:
+                  tiebreak: str | None = None, pieces: int | None = None) -> DataFrame:
     """``out`` = sum of ``value`` over rows of the same ``key`` up to and including this row.
 
-    Rows are ordered by ``seq`` (then ``tiebreak``) and cut into ordered pieces.
+    Rows are ordered by ``seq`` (then ``tiebreak``) and, if they are many, cut into ordered pieces.
     Each (key, piece) is summed on its own, a running sum over the few piece
     totals of a key gives each piece its offset, and a window inside each
     (key, piece) adds the local running sum. The result is exact however rough
@@ -37,11 +45,15 @@ def running_total(df: DataFrame, key: str | list[str], seq: str, value: str | Co
     """
     keys = [key] if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
-    rows = in_pieces(df.withColumn("_v", v), seq, pieces)
+    order = [seq] if tiebreak is None else [seq, tiebreak]
+    df, pieces = saved(df.withColumn("_v", v), pieces)
+    if pieces == 1:
+        upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out, F.sum("_v").over(upto)).drop("_v")
+    rows = in_pieces(df, seq, pieces)
     totals = rows.groupBy(*keys, "_piece").agg(F.sum("_v").alias("_piece_sum"))
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_piece_sum").over(before), F.lit(0)))
-    order = [seq] if tiebreak is None else [seq, tiebreak]
     local = Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.join(offsets.select(*keys, "_piece", "_offset"), [*keys, "_piece"])
@@ -50,12 +62,15 @@ def running_total(df: DataFrame, key: str | list[str], seq: str, value: str | Co
     )
 
 
-def previous_value(df: DataFrame, key: str, seq: str, value: str, out: str, pieces: int = PIECES) -> DataFrame:
+def previous_value(df: DataFrame, key: str, seq: str, value: str, out: str, pieces: int | None = None) -> DataFrame:
     """``out`` = ``value`` of the row before this one among those of the same ``key`` by ``seq``, NULL for the first.
 
     Only the first row of a (key, piece) looks beyond its piece, at the last
     value of the key's piece before.
     """
+    df, pieces = saved(df, pieces)
+    if pieces == 1:
+        return df.withColumn(out, F.lag(value).over(Window.partitionBy(key).orderBy(seq)))
     rows = in_pieces(df, seq, pieces)
     lasts = rows.groupBy(key, "_piece").agg(F.max_by(value, seq).alias("_last"))
     carried = lasts.withColumn("_carried", F.lag("_last").over(Window.partitionBy(key).orderBy("_piece"))).drop("_last")
@@ -67,13 +82,13 @@ def previous_value(df: DataFrame, key: str, seq: str, value: str, out: str, piec
     )
 
 
-def exact_median(values: DataFrame, group: str, value: str, out: str, pieces: int = PIECES) -> DataFrame:
+def exact_median(values: DataFrame, group: str, value: str, out: str, pieces: int | None = None) -> DataFrame:
     """Exact median of ``value`` per ``group``; an even count averages the middle two.
 
     Equal values are counted first, so a very common one is a single row. The
     running count over the distinct values then shows where the middle lies.
     """
-    counts = values.groupBy(group, value).agg(F.count(value).alias("_n"))
+    counts = checkpointed(values.groupBy(group, value).agg(F.count(value).alias("_n")))
     sizes = counts.groupBy(group).agg(F.sum("_n").alias("_all"))
     ranked = running_total(counts, group, value, "_n", "_upto", pieces=pieces).join(sizes, group)
     lower = F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col(value)))

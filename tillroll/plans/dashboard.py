@@ -1,8 +1,8 @@
 """The sales dashboard: every figure of the report for one clock, as one long table.
 
-All panels share one set of tables and one ``as_of``. Pair counts, which three
-panels need, are computed once and saved. The union of the panels lets Spark
-plan them together and reuse identical scans and exchanges.
+All panels share one set of tables and one ``as_of``. The window's order lines
+and their pair counts, which most panels need, are computed once and saved, so
+the whole table of lines is read for the all-time figures only.
 """
 
 from __future__ import annotations
@@ -47,20 +47,27 @@ def dashboard_daily_series(tables: ShopTables, as_of: Clock, days: int = sales.D
     return result
 
 
+def with_window_lines(tables: ShopTables, as_of: Clock, days: int) -> ShopTables:
+    """``tables`` with the order lines of the rolling window only, saved."""
+    window = sales.recent_orders(tables.shop_orders, as_of, days).select(F.col("id").alias("order_id"))
+    return tables.replace(order_items=checkpointed(tables.order_items.join(window, "order_id", "left_semi")))
+
+
 def sales_dashboard(tables: ShopTables, as_of: Clock, days: int = sales.DAYS, k: int = baskets.K) -> DataFrame:
     """The full report as ``(metric, day, product_a, product_b, value)`` rows.
 
     A figure without a result contributes no row, except the overall average,
     which gives a NULL value.
     """
+    all_time, tables = tables, with_window_lines(tables, as_of, days)
     best = sales.most_ordered_product(tables, as_of, days)
     pairs = checkpointed(baskets.product_pair_counts(tables, as_of, days))
     partner = baskets.most_bought_with(tables, as_of, days, products=best.select("product_id"), pairs=pairs)
     parts = [
         _row(best, "most_ordered_product", product_a="product_id", value="total_bought"),
-        _row(sales.least_ordered_product(tables), "least_ordered_product", product_a="product_id",
+        _row(sales.least_ordered_product(all_time), "least_ordered_product", product_a="product_id",
              value="total_bought"),
-        _row(sales.average_order_total(tables), "average_order_total", value="avg_order_total"),
+        _row(sales.average_order_total(all_time), "average_order_total", value="avg_order_total"),
         _row(sales.min_orders_day(tables.shop_orders, as_of, days), "min_orders_day", day="day",
              value="order_count"),
         _row(sales.max_orders_day(tables.shop_orders, as_of, days), "max_orders_day", day="day",
