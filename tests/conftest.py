@@ -22,6 +22,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 SHOP_TABLES = (
     "categories", "characteristics", "products", "product_characteristics", "customers", "shop_orders",
     "order_items", "carts", "cart_products", "cart_events", "product_changes", "payment_captures",
+    "checkouts",
 )
 
 

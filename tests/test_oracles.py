@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import assert_same, data_dir, duck
 from tillroll.functions import defaults
-from tillroll.operators import baskets, carts, catalog, deletes, fulfilment, integrity, sales
+from tillroll.operators import baskets, carts, catalog, conversion, deletes, fulfilment, history, integrity, sales
 from tillroll.plans import dashboard, jobs
 from tillroll.sources import io
 from tillroll.streaming import carts as cart_streams
@@ -73,6 +73,8 @@ CASES = {
     "cart_totals": (jobs.cart_totals, carts.CART_TOTALS_SQL, {}),
     "clamp_carts_to_stock": (jobs.clamp_carts_to_stock, carts.CLAMP_CARTS_TO_STOCK_SQL, {}),
     "touch_carts": (jobs.touch_carts, carts.TOUCH_CARTS_SQL, {}),
+    "cart_conversion": (jobs.cart_conversion, conversion.CART_CONVERSION_SQL, {}),
+    "customer_retention": (jobs.customer_retention, history.CUSTOMER_RETENTION_SQL, {}),
     "stream_cart_activity": (jobs.stream_cart_activity, carts.TOUCH_CARTS_SQL, {}),
     "expire_carts": (jobs.expire_carts, deletes.EXPIRE_CARTS_SQL, {"as_of": jobs.SWEEP_AS_OF, "days": 7}),
     "stream_cart_expiry": (jobs.stream_cart_expiry, cart_streams.STREAM_CART_EXPIRY_SQL, {"end": jobs.STREAM_END}),

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import defaults, ids
-from tillroll.operators import baskets, carts, catalog, deletes, fulfilment, ingest, integrity, sales
+from tillroll.operators import (
+    baskets, carts, catalog, conversion, deletes, fulfilment, history, ingest, integrity, sales)
 from tillroll.plans import dashboard
 from tillroll.plans.storage import fresh_location, publish
 from tillroll.schema import TABLES
@@ -426,6 +427,24 @@ def complete_payments(spark: SparkSession, source: str) -> DataFrame:
     return io.read_written(spark, target, "shop_orders", TABLES["shop_orders"])
 
 
+# --- the whole history -----------------------------------------------------------------------------
+
+def rolling_sales(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, buyers, sales and median order value over 7, 30 and 365 days, for every day."""
+    return history.rolling_sales(tables_of(spark, source))
+
+
+def customer_retention(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each month's new customers order again in each later month, and what they spend."""
+    return history.customer_retention(tables_of(spark, source))
+
+
+def cart_conversion(spark: SparkSession, source: str) -> DataFrame:
+    """Per product, the shopping sessions that added it and those that went on to checkout."""
+    return conversion.cart_conversion(io.read_feed(spark, source, "cart_events"), io.read_feed(spark, source, "checkouts"),
+                                      tables_of(spark, source).products)
+
+
 # --- streams ---------------------------------------------------------------------------------------
 
 # Event time at which the December stream counts as ended.
