@@ -262,10 +262,12 @@ def test_only_patterns_with_seeds_introduce_personal_data(spark):
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(5)]
     texts = [f"The room number {10010 + i} is free" for i in range(9)] + [f'token = "{k}" end' for k in keys]
     texts += [f"reach me: u{i}@mail.example.com" for i in range(9)] + ["reach me: anna_k.", "reach me: a1b2", f"checksum of {keys[0]}", "He said: no"]
+    texts += [f"mail from u{i}@mail.example.com" for i in range(9)] + ["mail from 1234567890123"]  # no mark, no pattern
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     clean = [r["text"] for r in personal_data.redact(rows).orderBy("doc_id").collect()]
     assert clean[:9] == texts[:9] and clean[9:14] == ['token = "<ID>" end'] * 5
-    assert clean[14:] == ["reach me: <EMAIL>"] * 9 + ["reach me: <ID>.", "reach me: <ID>", f"checksum of {keys[0]}", "He said: no"]
+    assert clean[-1] == texts[-1]
+    assert clean[14:-10] == ["reach me: <EMAIL>"] * 9 + ["reach me: <ID>.", "reach me: <ID>", f"checksum of {keys[0]}", "He said: no"]
 
 
 def test_pattern_scores_agree_with_a_plain_version(spark):

@@ -2,9 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers have forms that patterns
 and check digits recognise. They and what can only be a key (a long run of mixed
-letters and digits) are the seeds for the rest: the words that
-often stand before them ("account no.", "reach me at") become patterns, and
-what else stands behind a pattern that nearly always introduces personal data
+letters and digits) are the seeds for the rest: the words and marks that
+often stand before them ("account:", "token =") become patterns, and what else stands behind a pattern that nearly always introduces personal data
 is personal data too. Spark scores patterns and instances in turns over the
 graph of which pattern introduces which instance.
 """
@@ -31,10 +30,11 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9]){11,}+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-#: What an identifier consists of, the marks before one without digits, and the last word and marks before any.
+#: What an identifier consists of, the mark before it as in ``name: value``, and that mark with the word before it.
+#: All that stands behind such marks is looked at, ordinary words too: else words before rare numbers would seem sure signs.
 TOKEN = re.compile(r"[A-Za-z0-9._%+@/#-]+")
 MARK = re.compile(r"[:=#][ \t\"']{0,3}(?=[A-Za-z0-9])")
-BEFORE = re.compile(r"([^\W\d_]{2,40})([^\w\n]{1,4})\Z")
+BEFORE = re.compile(r"([^\W\d_]{2,40})([ \t]{0,2}[:=#][ \t\"']{0,3})\Z")
 #: Keys and access tokens: this many letters and digits, of both kinds.
 KEY = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9_-]{20,}")
 
@@ -76,25 +76,17 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def tokens(text: str):
-    """``(start, end)`` of every run that holds a digit or stands behind a mark as in ``name: value``; a last full stop isn't part of it."""
-    at = 0
-    while digit := DIGIT.search(text, at):
-        start = digit.start()
-        while start > at and TOKEN.match(text[start - 1]):
-            start -= 1
-        at = TOKEN.match(text, start).end()
-        yield start, at - (text[at - 1] == ".")
+    """``(start, end)`` of every run that stands behind a mark; a last full stop isn't part of it."""
     for mark in MARK.finditer(text):
         run = TOKEN.match(text, mark.end())
-        if not DIGIT.search(run[0]):
-            yield run.start(), run.end() - (run[0][-1] == ".")
+        yield run.start(), run.end() - (run[0][-1] == ".")
 
 
 def introduced(text: str, base: list[tuple[int, int, int]]):
-    """Everything that looks like an identifier, with the word before it; ``fixed`` are those of a fixed form."""
+    """Everything behind a mark, with the word before it; ``fixed`` are those of a fixed form."""
 
     def edge(start: int, end: int, seed: bool, fixed: bool):
-        before = BEFORE.search(text[max(0, start - 44):start])
+        before = BEFORE.search(text[max(0, start - 48):start])
         if before:
             yield {"pattern": f"{before[1].lower()}{' '.join(before[2].split())}", "instance": key(text[start:end]),
                    "seed": seed, "fixed": fixed, "start": start, "end": end}
@@ -105,7 +97,7 @@ def introduced(text: str, base: list[tuple[int, int, int]]):
             yield from edge(start, end, True, True)
         taken = max(taken, end)
     covered, (low, high) = iter([*(span[1:] for span in base), (len(text) + 1,) * 2]), (0, 0)
-    for start, end in sorted(tokens(text)):
+    for start, end in tokens(text):
         while high <= start:
             low, high = next(covered)
         if end <= low:
