@@ -42,6 +42,7 @@ CASES = {
     "product_pair_counts": (jobs.product_pair_counts, baskets.PRODUCT_PAIR_COUNTS_SQL, CLOCK),
     "most_bought_with": (jobs.most_bought_with, baskets.MOST_BOUGHT_WITH_SQL, CLOCK),
     "most_ordered_pairs": (jobs.most_ordered_pairs, baskets.MOST_ORDERED_PAIRS_SQL, {**CLOCK, "k": 5}),
+    "most_ordered_pairs_ever": (jobs.most_ordered_pairs_ever, baskets.MOST_ORDERED_PAIRS_EVER_SQL, {"k": 5}),
     "least_ordered_pairs": (jobs.least_ordered_pairs, baskets.LEAST_ORDERED_PAIRS_SQL, {**CLOCK, "k": 5}),
     "attach_products": (jobs.attach_products, baskets.ATTACH_PRODUCTS_SQL, CLOCK),
     "products_with_category": (jobs.products_with_category, catalog.PRODUCTS_WITH_CATEGORY_SQL, {}),

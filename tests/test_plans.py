@@ -10,8 +10,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tillroll.operators import baskets, sales
 from tillroll.plans import jobs
 
 READ_ONLY_JOBS = [
@@ -92,3 +94,43 @@ def test_dashboard_reads_all_lines_twice_at_most(spark):
     leaves = [plan.collectLeaves().apply(i) for i in range(plan.collectLeaves().size())]
     read = [leaf.relation().location().rootPaths().mkString() for leaf in leaves if "Relation" in leaf.nodeName()]
     assert 1 <= sum("order_items" in path for path in read) <= 2
+
+
+def rows_read(df, table: str) -> int:
+    """Rows that the scans of ``table`` took out of its files when ``df`` ran."""
+    df.collect()
+
+    def executed(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if "QueryStage" in node.nodeName():
+            node = node.plan()
+        yield node
+        for i in range(node.children().size()):
+            yield from executed(node.children().apply(i))
+
+    scans = [n for n in executed(df._jdf.queryExecution().executedPlan())
+             if n.nodeName().startswith("Scan") and table in n.relation().location().rootPaths().mkString()]
+    assert scans
+    return sum(n.metrics().apply("numOutputRows").value() for n in scans)
+
+
+@pytest.mark.parametrize("report", [sales.average_total_per_day, sales.most_ordered_product, sales.category_sales_per_day,
+                                    baskets.product_pair_counts])
+def test_monthly_reports_skip_the_lines_of_older_orders(spark, tmp_path, report):
+    tables = jobs.tables_of(spark, data_dir("sf0.1"))
+    target = str(tmp_path / "order_items.parquet")
+    (tables.order_items.repartitionByRange(4, "order_id").sortWithinPartitions("order_id")
+     .write.option("parquet.block.size", 64 * 1024).parquet(target))  # small row groups, as the table is small
+    laid_out = report(tables.replace(order_items=spark.read.parquet(target)), jobs.REPORT_AS_OF)
+    assert rows_read(laid_out, "order_items") < 0.1 * tables.order_items.count()
+    assert sorted(laid_out.collect()) == sorted(report(tables, jobs.REPORT_AS_OF).collect())
+
+
+def test_leading_pairs_are_found_among_few_lines(spark):
+    tables = jobs.tables_of(spark, data_dir("sf0.1"))
+    every = baskets.product_pair_counts(tables, None)
+    few = baskets.leading_pair_counts(tables, k=5)
+    assert few.exceptAll(every).count() == 0 and few.count() < 0.1 * every.count()
+    fifth = every.orderBy(F.desc("together_count")).limit(5).agg(F.min("together_count")).first()[0]
+    assert few.where(F.col("together_count") >= fifth).count() == every.where(F.col("together_count") >= fifth).count()

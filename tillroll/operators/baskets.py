@@ -10,17 +10,19 @@ distinct products in an order and never per pair of raw lines.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import Clock
-from tillroll.operators.sales import DAYS, recent_orders
+from tillroll.operators.sales import DAYS, lines_near, recent_orders
 from tillroll.plans.storage import checkpointed
 from tillroll.tables import ShopTables
 
 K = 5
 #: A product set is frequent from this many orders, and from one in so many of all orders.
 LEAST_ORDERS, ONE_IN = 5, 500
+#: Products whose pairs are counted first, to learn how many orders a leading pair has at least.
+LEADERS = 100
 
 
 def basket_lines(tables: ShopTables, as_of: Clock | None, days: int = DAYS) -> DataFrame:
@@ -31,8 +33,9 @@ def basket_lines(tables: ShopTables, as_of: Clock | None, days: int = DAYS) -> D
     """
     orders = tables.shop_orders if as_of is None else recent_orders(tables.shop_orders, as_of, days)
     window = orders.select(F.col("id").alias("order_id"))
+    lines = tables.order_items if as_of is None else lines_near(tables.order_items, window)
     return (
-        tables.order_items.select("order_id", "product_id")
+        lines.select("order_id", "product_id")
         .join(window, "order_id", "left_semi")
         .repartition("order_id")
         .groupBy("order_id", "product_id")
@@ -42,7 +45,11 @@ def basket_lines(tables: ShopTables, as_of: Clock | None, days: int = DAYS) -> D
 
 def product_pair_counts(tables: ShopTables, as_of: Clock | None, days: int = DAYS) -> DataFrame:
     """``(product_a, product_b, together_count)`` for ``a < b`` over the rolling window, or over all orders without ``as_of``."""
-    lines = basket_lines(tables, as_of, days)
+    return pair_counts(basket_lines(tables, as_of, days))
+
+
+def pair_counts(lines: DataFrame) -> DataFrame:
+    """``(product_a, product_b, together_count)`` for ``a < b`` from :func:`basket_lines`."""
     a = lines.select("order_id", F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
     b = lines.select("order_id", F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
     return (
@@ -97,7 +104,7 @@ def attach_products(pairs: DataFrame, products: DataFrame,
     return joined.select(*ordered, *rest)
 
 
-def _ranked_pairs(tables: ShopTables, as_of: Clock, days: int, k: int, ascending: bool,
+def _ranked_pairs(tables: ShopTables, as_of: Clock | None, days: int, k: int, ascending: bool,
                   pairs: DataFrame | None) -> DataFrame:
     pairs = product_pair_counts(tables, as_of, days) if pairs is None else pairs
     order = F.col("together_count") if ascending else F.desc("together_count")
@@ -121,6 +128,33 @@ def least_ordered_pairs(tables: ShopTables, as_of: Clock, days: int = DAYS, k: i
     return _ranked_pairs(tables, as_of, days, k, ascending=True, pairs=pairs)
 
 
+def leading_pair_counts(tables: ShopTables, k: int = K, leaders: int = LEADERS) -> DataFrame:
+    """Exact pair counts over all history of every pair that can be among the ``k`` most frequent, ties included.
+
+    A product's reach is what its best pair could count at most: its lines in
+    each order times the most lines that any product has there. The pairs among
+    the ``leaders`` products of greatest reach are counted first. Their k-th
+    count is a floor: a product of smaller reach has no leading pair, and its
+    lines never enter the join of all pairs. With fewer than ``k`` such pairs
+    the floor is 0 and every pair is counted.
+    """
+    order = Window.partitionBy("order_id")
+    lines = checkpointed(
+        basket_lines(tables, None)
+        .withColumn("_most", F.max("n").over(order)).withColumn("_products", F.count("product_id").over(order))
+        .filter("_products > 1").drop("_products"))
+    reach = checkpointed(lines.groupBy("product_id").agg(F.sum(F.col("n") * F.col("_most")).alias("_reach")))
+    first = reach.orderBy(F.desc("_reach"), "product_id").limit(leaders)
+    best = pair_counts(lines.join(first, "product_id", "left_semi")).orderBy(F.desc("together_count")).limit(k)
+    floor = best.agg(F.when(F.count(F.lit(1)) == k, F.min("together_count")).otherwise(0)).scalar()
+    return pair_counts(lines.join(reach.filter(F.col("_reach") >= floor), "product_id", "left_semi"))
+
+
+def most_ordered_pairs_ever(tables: ShopTables, k: int = K) -> DataFrame:
+    """The k pairs bought together most often over all history, then named (missing products drop out)."""
+    return _ranked_pairs(tables, None, DAYS, k, ascending=False, pairs=leading_pair_counts(tables, k))
+
+
 def frequent_baskets(tables: ShopTables, least: int = LEAST_ORDERS, one_in: int = ONE_IN) -> DataFrame:
     """``(basket, orders)``: every set of two or more products that many orders contain, over all history.
 
@@ -190,6 +224,12 @@ FROM (SELECT * FROM ({PRODUCT_PAIR_COUNTS_SQL}) ORDER BY together_count DESC, pr
 JOIN products a ON a.id = t.product_a JOIN products b ON b.id = t.product_b
 """
 
+MOST_ORDERED_PAIRS_EVER_SQL = f"""
+SELECT t.product_a, a.model AS model_a, t.product_b, b.model AS model_b, t.together_count
+FROM (SELECT * FROM ({ALL_PRODUCT_PAIR_COUNTS_SQL}) ORDER BY together_count DESC, product_a, product_b LIMIT {{k}}) t
+JOIN products a ON a.id = t.product_a JOIN products b ON b.id = t.product_b
+"""
+
 LEAST_ORDERED_PAIRS_SQL = f"""
 SELECT t.product_a, a.model AS model_a, t.product_b, b.model AS model_b, t.together_count
 FROM (SELECT * FROM ({PRODUCT_PAIR_COUNTS_SQL}) ORDER BY together_count, product_a, product_b LIMIT {{k}}) t

@@ -47,6 +47,23 @@ def whole_history(orders: DataFrame) -> tuple[dt.datetime, int]:
     return last, -((first - last) // dt.timedelta(days=1))
 
 
+def lines_near(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The order lines that may belong to ``orders`` (column ``order_id``): those between their lowest and highest id.
+
+    Spark looks the two ids up before it opens the lines and hands them to the
+    Parquet scan, which skips every row group outside them. Order ids grow with
+    time, so a monthly report reads a month of lines where they lie in order of
+    ``order_id``, as :func:`tillroll.sources.io.write_tables` leaves them. In
+    any other layout the result is the same.
+
+    The ids come from two different plans on purpose: Spark merges two
+    aggregates over one input, and a merged result doesn't reach the scan.
+    """
+    first = orders.agg(F.min("order_id")).scalar()
+    last = orders.select("order_id").orderBy(F.desc("order_id")).limit(1).scalar()
+    return order_items.filter((F.col("order_id") >= first) & (F.col("order_id") <= last))
+
+
 def recent_orders_by_date(orders: DataFrame, as_of: Clock, days: int = DAYS) -> DataFrame:
     """Orders from midnight of ``date(as_of) - days`` up to ``as_of`` (calendar window)."""
     return orders.filter(between("created_at", calendar_start(as_of, days), as_of))
@@ -95,7 +112,7 @@ def window_order_totals(tables: ShopTables, as_of: Clock, days: int = DAYS) -> D
         F.col("id").alias("order_id"), F.to_date("created_at").alias("day")
     )
     return (
-        tables.order_items.select("order_id", "quantity", "price_per_item")
+        lines_near(tables.order_items, window).select("order_id", "quantity", "price_per_item")
         .join(window, "order_id")
         .groupBy("order_id", "day")
         .agg(F.sum(line_value()).alias("total"))
@@ -139,7 +156,7 @@ def most_ordered_product(tables: ShopTables, as_of: Clock, days: int = DAYS) ->
     product table (which drops deleted products) and reduced to the top one.
     """
     window = recent_orders(tables.shop_orders, as_of, days).select(F.col("id").alias("order_id"))
-    lines = tables.order_items.select("order_id", "product_id", "quantity").join(
+    lines = lines_near(tables.order_items, window).select("order_id", "product_id", "quantity").join(
         window, "order_id", "left_semi"
     )
     ranked = _with_product(units_by_product(lines), tables.products)
@@ -291,7 +308,8 @@ def category_sales_per_day(tables: ShopTables, as_of: Clock, days: int = DAYS) -
     window = recent_orders(tables.shop_orders, as_of, days).select(
         F.col("id").alias("order_id"), F.to_date("created_at").alias("day")
     )
-    lines = tables.order_items.select("order_id", "product_id", "quantity", "price_per_item").join(window, "order_id")
+    lines = lines_near(tables.order_items, window).select(
+        "order_id", "product_id", "quantity", "price_per_item").join(window, "order_id")
     cats = tables.categories.select(F.col("id").alias("_cat"))
     product_cat = tables.products.join(cats, tables.products["category_id"] == cats["_cat"], "left").select(
         F.col("id").alias("product_id"), F.col("_cat")

@@ -185,6 +185,11 @@ def most_ordered_pairs(spark: SparkSession, source: str) -> DataFrame:
     return baskets.most_ordered_pairs(tables_of(spark, source), report_clock(spark))
 
 
+def most_ordered_pairs_ever(spark: SparkSession, source: str) -> DataFrame:
+    """The five product pairs bought together most often since the shop opened."""
+    return baskets.most_ordered_pairs_ever(tables_of(spark, source))
+
+
 def least_ordered_pairs(spark: SparkSession, source: str) -> DataFrame:
     return baskets.least_ordered_pairs(tables_of(spark, source), report_clock(spark))
 

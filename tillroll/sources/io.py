@@ -113,6 +113,10 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+#: Columns that written tables are ordered by, so that scans can skip what lies outside a range of them.
+LAYOUT = {"order_items": "order_id"}
+
+
 def write_tables(
     tables: ShopTables | dict[str, DataFrame], target: str, names: list[str] | None = None
 ) -> DataFrame:
@@ -121,7 +125,7 @@ def write_tables(
     Each table is written to ``<target>.staging-<id>/<name>.parquet``; the
     staging folder is renamed to ``target`` only after every write succeeded,
     so readers see either no table set or the complete one. ``target`` must not
-    exist. Returns ``(table_name, row_count)`` counted from the written files.
+    exist. Order lines are laid out by order (:data:`LAYOUT`). Returns ``(table_name, row_count)`` counted from the written files.
     """
     frames = tables.as_dict() if isinstance(tables, ShopTables) else dict(tables)
     if names is not None:
@@ -136,6 +140,8 @@ def write_tables(
     for name, frame in frames.items():
         if name in TABLES:
             frame = conform(frame, TABLES[name])
+        if name in LAYOUT:
+            frame = frame.repartitionByRange(LAYOUT[name]).sortWithinPartitions(LAYOUT[name])
         frame.write.mode("errorifexists").parquet(table_path(staging, name))
     rename_path(spark, staging, target)
     counts = None
