@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import itertools
 import os
+import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -338,6 +340,33 @@ def test_languages_of_unseen_documents(spark, docs, empty):
     assert {r["lang_pred"] for r in language.predict_language(docs, untaught).collect()} == {"und"}
 
 
+def test_languages_of_many_scripts_are_told_apart_in_bounded_memory():
+    """Made-up languages: each writes random words in 300 letters of its own, two of them in Han characters."""
+    pick = random.Random(5)
+    firsts = {"han_a": 0x4E00, "han_b": 0x5E00} | {f"hangul_{i}": 0xAC00 + 300 * i for i in range(30)}
+
+    def text(first):
+        return " ".join("".join(chr(first + pick.randrange(300)) for _ in range(pick.randint(2, 8))) for _ in range(300))
+
+    labelled = [(text(first), name) for name, first in firsts.items() for _ in range(40)]
+    tracemalloc.start()
+    model = language.fit(*zip(*labelled))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    unseen = [(text(first), name) for name, first in firsts.items() for _ in range(5)]
+    best = model.scores([t for t, _ in unseen]).argmax(1)
+    assert [model.languages[b] for b in best] == [name for _, name in unseen]
+    assert peak < 600e6
+
+
+def test_a_segment_scores_the_same_in_any_company():
+    # Made-up segments: blanks at the ends, one without letters, one letter alone.
+    segments = ["der Hund bellt", "  the dog barks ", "12 34", "x", "le chien aboie."]
+    model = language.fit(segments, ["de", "en", "en", "en", "fr"])
+    alone = np.concatenate([model.presence([s]) for s in segments])
+    assert (model.presence(segments) == alone).all()
+
+
 @pytest.mark.parametrize("label", [None, "und"])
 def test_without_language_labels_only_texts_without_letters_are_dropped(spark, docs, label):
     unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))

@@ -14,8 +14,8 @@ is long enough to have every n-gram.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,38 +27,57 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 SEGMENT, BATCH = 2000, 128
 #: Labelled texts per language that training takes at most, and how many of them are landmarks.
 SAMPLE, LANDMARKS = 1000, 100
+#: The same for all languages together, so that training fits the same memory however many there are.
+ALL_SAMPLES, ALL_LANDMARKS = 10_000, 1000
+#: Bits of an n-gram's number. Every letter counts as itself; only n-grams of equal number are taken for one.
+BITS = 16
 #: Strength of the ridge penalty.
 PENALTY = 1e-2
 UNDETERMINED = "und"
 
 LETTER = re.compile(r"[^\W\d_]")
-#: Codes of characters: no letter, a letter outside the alphabet, and the end of a segment. Six bits hold a code.
-BLANK, OTHER, END, BITS = 0, 1, 63, 6
+#: Code of what is no letter; letters have their code points, which take 21 bits. Three of them fill a 64-bit integer.
+BLANK, POINT_BITS = 0, 21
+
+
+@lru_cache(1)
+def letter_codes() -> np.ndarray:
+    """The code of every code point."""
+    return np.array([c if chr(c).isalpha() else BLANK for c in range(0x110000)], np.uint64)
+
+
+def ngrams(segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Segment and number of every n-gram of one to three letters; what stands between two words counts as one blank."""
+    points = np.frombuffer("".join(segments).encode("utf-32-le", "surrogatepass"), "<u4")
+    owner = np.repeat(np.arange(len(segments)), [len(s) for s in segments])
+    codes = letter_codes()[points]
+    kept = codes != BLANK
+    kept[:1] = True
+    kept[1:] |= (codes[:-1] != BLANK) | (owner[1:] != owner[:-1])
+    codes, owner = codes[kept], owner[kept]
+    owners, numbers, gram = [], [], codes
+    for n in range(3):
+        if n:
+            gram = gram[:-1] << np.uint64(POINT_BITS) | codes[n:]
+        whole = owner[:len(gram)] == owner[n:]
+        owners.append(owner[:len(gram)][whole])
+        # Fibonacci hashing: the golden ratio's multiples spread evenly over the highest bits.
+        mixed = (gram[whole] * np.uint64(4) + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
+        numbers.append((mixed >> np.uint64(64 - BITS)).astype(np.int64))
+    return np.concatenate(owners), np.concatenate(numbers)
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    alphabet: np.ndarray  # code of every character below 2**16
-    columns: list[np.ndarray]  # per length of n-gram, its column, or the last one for n-grams no landmark has
+    columns: np.ndarray  # per number of an n-gram its column; the highest one, also at the end, is for unknown n-grams
     weights: np.ndarray  # columns x languages
 
     def presence(self, segments: list[str]) -> np.ndarray:
         """One row per segment: 1 for every known n-gram that it has."""
-        points = np.frombuffer("\0".join([*segments, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
-        codes = np.where(points < 1 << 16, self.alphabet[points & 0xFFFF], OTHER).astype(np.int32)
-        ends = np.cumsum([len(s) + 1 for s in segments]) - 1
-        codes[ends] = END
-        owner = np.repeat(np.arange(len(segments)), np.diff(ends, prepend=-1))
-        kept = codes != BLANK
-        kept[1:] |= codes[:-1] != BLANK
-        codes, owner = codes[kept], owner[kept]
-        found = np.zeros((len(segments), self.columns[0].max(initial=0) + 1), np.float32)
-        gram = codes
-        for n, column in enumerate(self.columns):
-            if n:
-                gram = gram[:-1] << BITS | codes[n:]
-            found[owner[:len(gram)], column[gram]] = 1
+        owner, number = ngrams(segments)
+        found = np.zeros((len(segments), self.columns.max(initial=0) + 1), np.float32)
+        found[owner, self.columns[number]] = 1
         return found[:, :-1]
 
     def scores(self, segments: list[str]) -> np.ndarray:
@@ -72,56 +91,50 @@ def lowered(text: str) -> str:
     return low if len(low) == len(text) else "".join(c.lower()[0] for c in text)
 
 
-def alphabet_of(texts: list[str]) -> np.ndarray:
-    letters = Counter(c for t in texts for c in t if c.isalpha() and c < "\U00010000")
-    codes = np.array([OTHER if chr(c).isalpha() else BLANK for c in range(1 << 16)], np.int32)
-    for code, (letter, _) in enumerate(letters.most_common(END - OTHER - 1), OTHER + 1):
-        codes[ord(letter)] = code
-    return codes
-
-
 def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS) -> LanguageModel:
-    """Learn from labelled segments; the first ``landmarks`` of each language are the landmarks."""
+    """Learn from labelled segments; the first ``landmarks`` of each language are the landmarks.
+
+    Only the landmarks are held as rows of n-grams; all other texts pass by in batches.
+    """
     names, texts = sorted(set(languages)), [lowered(t) for t in texts]
     if not names:
-        return LanguageModel([], np.zeros(1 << 16, np.int32), [], np.zeros((0, 0), np.float32))
-    marks = [i for name in names for i in [j for j, lang in enumerate(languages) if lang == name][:landmarks]]
-    alphabet = alphabet_of([texts[i] for i in marks])
-    sizes = [1 << BITS * n for n in (1, 2, 3)]
-    columns = [np.arange(size, dtype=np.int32) + start for size, start in zip(sizes, np.cumsum([0, *sizes]))]
-
-    # Find the n-grams that landmarks have, and number them.
-    seen = np.zeros(sum(sizes), bool)
-    wide = LanguageModel(names, alphabet, columns, None)
-    for i in marks:
-        codes = alphabet[np.frombuffer(texts[i].encode("utf-32-le", "surrogatepass"), "<u4") & 0xFFFF]
-        codes = codes[(codes != BLANK) | (np.concatenate([[OTHER], codes[:-1]]) != BLANK)]
-        gram = codes
-        for n, column in enumerate(wide.columns):
-            if n:
-                gram = gram[:-1] << BITS | codes[n:]
-            seen[column[gram]] = True
-    number = np.where(seen, np.cumsum(seen) - 1, seen.sum()).astype(np.int32)
-    model = LanguageModel(names, alphabet, [number[c] for c in columns], None)
-
-    rows = np.concatenate([model.presence(texts[i:i + BATCH]) for i in range(0, len(texts), BATCH)])
-    rows /= np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
+        return LanguageModel([], np.zeros(1 << BITS, np.int32), np.zeros((0, 0), np.float32))
+    landmarks = max(1, min(landmarks, ALL_LANDMARKS // len(names)))
+    places: dict[str, list[int]] = {name: [] for name in names}
+    for i, lang in enumerate(languages):
+        places[lang].append(i)
+    marks = [i for name in names for i in places[name][:landmarks]]
+
+    seen = np.zeros(1 << BITS, bool)  # the n-grams that landmarks have get a column each
+    for at in range(0, len(marks), BATCH):
+        seen[ngrams([texts[i] for i in marks[at:at + BATCH]])[1]] = True
+    columns = np.where(seen, np.cumsum(seen) - 1, seen.sum())
+    model = LanguageModel(names, np.append(columns, seen.sum()).astype(np.int32), None)
+
+    def rows(batch: list[str]) -> np.ndarray:
+        found = model.presence(batch)
+        return found / np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
+
+    held = np.empty((len(marks), seen.sum()), np.float32)
+    for at in range(0, len(marks), BATCH):
+        held[at:at + BATCH] = rows([texts[i] for i in marks[at:at + BATCH]])
+    kernel = np.concatenate([rows(texts[at:at + BATCH]) @ held.T for at in range(0, len(texts), BATCH)]).astype(np.float64)
     wanted = np.array([[lang == name for name in names] for lang in languages], np.float64)
     wanted /= wanted.sum(0)  # every language weighs the same, however many texts it has
-    balance = (wanted.sum(1, keepdims=True))
-    kernel = (rows @ rows[marks].T).astype(np.float64)
+    balance = wanted.sum(1, keepdims=True)
     left = kernel.T @ (kernel * balance) + PENALTY * kernel[marks] / len(marks) + 1e-9 * np.eye(len(marks))
-    model.weights = (rows[marks].T @ np.linalg.solve(left, kernel.T @ wanted)).astype(np.float32)
+    model.weights = held.T @ np.linalg.solve(left, kernel.T @ wanted).astype(np.float32)
     return model
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Train on ``docs`` with ``text`` and a non-null ``lang``: about ``sample`` documents per language, chosen by
-    hash, and of each a segment from anywhere in its text."""
+    """Train on ``docs`` with ``text`` and a non-null ``lang``: about ``sample`` documents per language (fewer where
+    languages are many, see ``ALL_SAMPLES``), chosen by hash, and of each a segment from anywhere in its text."""
     labelled = docs.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in docs.where("lang is not null").groupBy("lang").count().collect()}
     if not counts:
         return fit([], [])
+    sample = max(1, min(sample, ALL_SAMPLES // len(counts)))
     chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
     pick = F.xxhash64("doc_id", "text")
     start = F.pmod(F.shiftright(pick, 20), F.greatest(F.length("text") - SEGMENT + 1, F.lit(1))).cast("int")
