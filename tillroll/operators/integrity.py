@@ -23,7 +23,7 @@ def _breach(df: DataFrame, table: str, rule: str | F.Column) -> DataFrame:
     )
 
 
-def _row_rules(table: str) -> list[tuple[str, F.Column]]:
+def row_rules(table: str) -> list[tuple[str, F.Column]]:
     """Rules a single row can break on its own, as (rule, breach condition)."""
     rules = [("pk_null", F.col("id").isNull())]
     rules += [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED[table]]
@@ -43,7 +43,7 @@ def constraint_violations(tables: ShopTables) -> DataFrame:
     """
     parts: list[DataFrame] = []
     for table, df in tables.as_dict().items():
-        broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in _row_rules(table)]))
+        broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in row_rules(table)]))
         parts.append(df.select(
             F.lit(table).alias("table_name"), F.col("id").cast("string").alias("row_id"),
             F.explode(broken).alias("rule"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import defaults, ids
 from tillroll.operators import (
-    baskets, carts, catalog, conversion, deletes, fulfilment, history, ingest, integrity, sales)
+    baskets, carts, catalog, conversion, deletes, fulfilment, history, ingest, integrity, repair, sales)
 from tillroll.plans import dashboard
 from tillroll.plans.storage import fresh_location, publish
 from tillroll.schema import TABLES
@@ -312,6 +312,15 @@ def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     return integrity.constraint_violations(tables_of(spark, source))
 
 
+def repair_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Make the table set fit the store's schema, publish it with the removed rows beside it, and list what changed."""
+    repaired = repair.repair_tables(tables_of(spark, source))
+    target = fresh_location(spark, "repair_tables")
+    frames = repaired.tables.as_dict() | {f"removed_{name}": rows for name, rows in repaired.removed.items()}
+    io.write_tables(frames | {"changes": repaired.changes}, target)
+    return io.read_written(spark, target, "changes", repaired.changes.schema)
+
+
 def cart_totals(spark: SparkSession, source: str) -> DataFrame:
     return carts.cart_totals(tables_of(spark, source))
 
