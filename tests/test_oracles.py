@@ -62,6 +62,7 @@ CASES = {
     "catalog_count": (jobs.catalog_count, catalog.CATALOG_COUNT_SQL, {"query": "K", "category_id": 0, "size": 10}),
     "page_products": (jobs.page_products, catalog.PAGE_PRODUCTS_SQL, {"page": 2, "size": 100}),
     "page_orders": (jobs.page_orders, catalog.PAGE_ORDERS_SQL, {"page": 5, "size": 100}),
+    "last_page_orders": (jobs.last_page_orders, catalog.LAST_PAGE_ORDERS_SQL, {"size": 100}),
     "page_customers": (jobs.page_customers, catalog.PAGE_CUSTOMERS_SQL, {"page": 5, "size": 100}),
     "page_categories": (jobs.page_categories, catalog.PAGE_CATEGORIES_SQL, {"page": 1, "size": 100}),
     "page_characteristics": (jobs.page_characteristics, catalog.PAGE_CHARACTERISTICS_SQL, {"page": 2, "size": 50}),

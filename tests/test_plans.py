@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillroll.operators import baskets, sales
+from tillroll.operators import baskets, catalog, sales
 from tillroll.plans import jobs
 
 READ_ONLY_JOBS = [
@@ -134,3 +134,24 @@ def test_leading_pairs_are_found_among_few_lines(spark):
     assert few.exceptAll(every).count() == 0 and few.count() < 0.1 * every.count()
     fifth = every.orderBy(F.desc("together_count")).limit(5).agg(F.min("together_count")).first()[0]
     assert few.where(F.col("together_count") >= fifth).count() == every.where(F.col("together_count") >= fifth).count()
+
+
+@pytest.mark.parametrize("table", ["shop_orders", "carts"])
+@pytest.mark.parametrize("before", [0, 777, 3999, 7990, 10**7])
+def test_deep_pages_sort_a_short_range(spark, table, before):
+    df = jobs.tables_of(spark, data_dir("sf0.01"))[table].select("id")
+    ids = sorted(r["id"] for r in df.collect())
+    before = min(before, len(ids) - 5) if before < 10**7 else before
+    part, skipped = catalog.near_row(df, before, 20, "id", near=50)
+    got = [r["id"] for r in part.orderBy("id").offset(skipped).limit(20).collect()]
+    assert got == ids[before:before + 20] and skipped <= 50
+    assert before == 0 or part.count() < 500
+
+
+def test_pages_after_null_and_repeated_keys(spark):
+    # Made-up keys: many NULLs, one key held by half of the rows, and a far outlier.
+    keys = [None] * 30 + [7] * 200 + list(range(100, 250)) + [10**15]
+    df = spark.createDataFrame([(k,) for k in keys], "id long")
+    for before in (5, 25, 35, 150, 229, 300, 375, 380):
+        part, skipped = catalog.near_row(df, before, 10, "id", near=3)
+        assert [r["id"] for r in part.orderBy("id").offset(skipped).limit(10).collect()] == keys[before:before + 10]

@@ -9,6 +9,8 @@ kept rows are materialised. Top-k and ``offset``/``limit`` plan as
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tillroll.tables import ShopTables
 PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
 SEARCH_LIMIT = 100
+#: Rows before a page that are sorted to reach it; pages further down are looked for in so many ranges of keys.
+NEAR_ROWS, KEY_RANGES = 10_000, 256
 
 LINE_PRODUCT_COLUMNS = ("model", "manufacturer", "price", "stock", "warranty_days", "image_url")
 
@@ -236,7 +240,40 @@ def check_page(page: int, size: int) -> tuple[int, int]:
 def page_of(df: DataFrame, page: int, size: int, order: str = "id") -> DataFrame:
     """Rows ``(page - 1) * size + 1`` to ``page * size`` of ``df`` in ``order``."""
     page, size = check_page(page, size)
-    return df.orderBy(order).offset((page - 1) * size).limit(size)
+    df, before = near_row(df, (page - 1) * size, size, order)
+    return df.orderBy(order).offset(before).limit(size)
+
+
+def near_row(df: DataFrame, before: int, size: int, order: str, near: int = NEAR_ROWS) -> tuple[DataFrame, int]:
+    """A short range of ``df`` that holds the ``size`` rows after the first ``before``, and how many of it precede them.
+
+    Counts per range of keys show which range the rows lie in; that range is
+    cut again until at most ``near`` of its rows come first. So a page far down
+    the list costs a few counts, each over a smaller range of the file than the
+    last, and never a sort of all rows before it. Text keys are placed by their
+    first seven bytes.
+    """
+    if before <= near:
+        return df, before
+    place = F.col(order)
+    if dict(df.dtypes)[order] == "string":
+        place = F.conv(F.rpad(F.hex(F.substring(F.encode(order, "UTF-8"), 1, 7)), 14, "0"), 16, 10).cast("bigint")
+    low, high = df.agg(F.min(place), F.max(place)).first()
+    while before > near and low is not None and low < high:
+        width = (high - low) // KEY_RANGES + 1
+        found = df.groupBy(F.call_function("div", place - F.lit(low), F.lit(width)).alias("range")).count().collect()
+        found.sort(key=lambda r: (r["range"] is not None, r["range"]))  # NULL keys come first, as in the list
+        starts = list(accumulate((r["count"] for r in found), initial=0))
+        held = [i for i in range(len(found)) if starts[i + 1] > before and starts[i] < before + size]
+        if not held:
+            return df.limit(0), 0
+        first, last = found[held[0]]["range"], found[held[-1]]["range"]
+        if first is None or last - first >= (high - low) // width:
+            break  # NULL keys, or rows at both ends of the range: it gets no shorter
+        before -= starts[held[0]]
+        low, high = low + first * width, min(high, low + (last + 1) * width - 1)
+        df = df.filter(place.between(low, high))
+    return df, before
 
 
 def catalog_search(tables: ShopTables, query: str, category_id: int = 0, page: int = 1,
@@ -270,6 +307,11 @@ def page_orders(tables: ShopTables, page: int = 1, size: int = PAGE_SIZE) -> Dat
     return orders_with_customer(tables, page_of(tables.shop_orders, page, size))
 
 
+def last_page_orders(tables: ShopTables, size: int = PAGE_SIZE) -> DataFrame:
+    """The last page of the order list, which has the newest orders; the first page of an empty list."""
+    return page_orders(tables, max(1, -(-tables.shop_orders.count() // size)), size)
+
+
 def page_customers(tables: ShopTables, page: int = 1, size: int = PAGE_SIZE) -> DataFrame:
     return page_of(tables.customers, page, size).select("id", "first_name", "last_name", "email")
 
@@ -414,6 +456,11 @@ PAGE_ORDERS_SQL = f"""
 SELECT * FROM ({ORDERS_WITH_CUSTOMER_SQL}) ORDER BY id LIMIT {{size}} OFFSET ({{page}} - 1) * {{size}}
 """
 
+LAST_PAGE_ORDERS_SQL = f"""
+SELECT * FROM ({ORDERS_WITH_CUSTOMER_SQL}) ORDER BY id
+LIMIT {{size}} OFFSET (SELECT greatest(0, (count(*) - 1) // {{size}} * {{size}}) FROM shop_orders)
+"""
+
 PAGE_CUSTOMERS_SQL = """
 SELECT * FROM customers ORDER BY id LIMIT {size} OFFSET ({page} - 1) * {size}
 """

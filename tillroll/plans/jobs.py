@@ -274,6 +274,11 @@ def page_orders(spark: SparkSession, source: str) -> DataFrame:
     return catalog.page_orders(tables_of(spark, source), page=5, size=100)
 
 
+def last_page_orders(spark: SparkSession, source: str) -> DataFrame:
+    """The newest orders as the order list shows them: its last page."""
+    return catalog.last_page_orders(tables_of(spark, source), size=100)
+
+
 def page_customers(spark: SparkSession, source: str) -> DataFrame:
     return catalog.page_customers(tables_of(spark, source), page=5, size=100)
 

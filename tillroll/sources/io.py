@@ -114,7 +114,7 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
 
 
 #: Columns that written tables are ordered by, so that scans can skip what lies outside a range of them.
-LAYOUT = {"order_items": "order_id"}
+LAYOUT = {"shop_orders": "id", "order_items": "order_id"}
 
 
 def write_tables(
@@ -125,7 +125,7 @@ def write_tables(
     Each table is written to ``<target>.staging-<id>/<name>.parquet``; the
     staging folder is renamed to ``target`` only after every write succeeded,
     so readers see either no table set or the complete one. ``target`` must not
-    exist. Order lines are laid out by order (:data:`LAYOUT`). Returns ``(table_name, row_count)`` counted from the written files.
+    exist. Orders and their lines are laid out by order id (:data:`LAYOUT`). Returns ``(table_name, row_count)`` counted from the written files.
     """
     frames = tables.as_dict() if isinstance(tables, ShopTables) else dict(tables)
     if names is not None:
