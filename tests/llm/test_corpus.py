@@ -259,6 +259,15 @@ def test_personal_data_follows_its_forms_and_contexts(spark, docs, empty):
     assert personal_data.redact(docs).columns == docs.columns and personal_data.find_personal_data(empty).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up people and numbers.
+    texts = ["10.0.0.1 and 10.0.0.2, then 10.0.0.3", "a@mail.example.com b@mail.example.com or +1 (499) 555-6503", "4111 1111 1111 1111", "none", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = by_id(personal_data.document_personal_data(spark, str(tmp_path)))
+    assert [tuple(got[i])[1:5] for i in range(5)] == [(0, 3, 0, 0), (2, 0, 0, 1), (0, 0, 1, 0), (0,) * 4, (0,) * 4]
+    assert got[2]["base_sha256"] == hashlib.sha256(b"card:0:19").hexdigest()
+
+
 def test_only_patterns_with_seeds_introduce_personal_data(spark):
     # Made-up numbers and keys.
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(5)]

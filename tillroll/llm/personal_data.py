@@ -210,6 +210,9 @@ def redact(docs: DataFrame) -> DataFrame:
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and spans of personal data in all documents."""
     found = find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    return found.select("doc_id", *map(count, range(4)), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.concat("base", "found")).alias("spans"))
