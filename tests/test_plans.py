@@ -136,6 +136,14 @@ def test_leading_pairs_are_found_among_few_lines(spark):
     assert few.where(F.col("together_count") >= fifth).count() == every.where(F.col("together_count") >= fifth).count()
 
 
+def test_pairs_of_more_lines_are_counted_by_more_tasks(spark, monkeypatch):
+    tables = jobs.tables_of(spark, data_dir("sf0.001"))
+    want = sorted(baskets.product_pair_counts(tables, None).collect())
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", tables.order_items.count() // 9)
+    assert baskets.basket_lines(tables, None).rdd.getNumPartitions() >= 10
+    assert sorted(baskets.product_pair_counts(tables, None).collect()) == want
+
+
 @pytest.mark.parametrize("table", ["shop_orders", "carts"])
 @pytest.mark.parametrize("before", [0, 777, 3999, 7990, 10**7])
 def test_deep_pages_sort_a_short_range(spark, table, before):

@@ -21,31 +21,38 @@ from tillroll.tables import ShopTables
 K = 5
 #: A product set is frequent from this many orders, and from one in so many of all orders.
 LEAST_ORDERS, ONE_IN = 5, 500
+#: Order lines whose pairs one task counts. It holds every different pair of them in memory, several for each line.
+LINES_PER_TASK = 100_000
 #: Products whose pairs are counted first, to learn how many orders a leading pair has at least.
 LEADERS = 100
 
 
-def basket_lines(tables: ShopTables, as_of: Clock | None, days: int = DAYS) -> DataFrame:
+def by_order(lines: DataFrame, n: int) -> DataFrame:
+    """``lines`` dealt out by ``order_id`` for counting pairs: the more lines (``n``), the more tasks."""
+    return lines.repartition(n // LINES_PER_TASK + 1, "order_id")
+
+
+def basket_lines(tables: ShopTables, as_of: Clock | None, days: int = DAYS, n: int | None = None) -> DataFrame:
     """``(order_id, product_id, n)``: line counts per product of each window order, or of every order without ``as_of``.
 
     Lines are hash-partitioned on ``order_id`` once; the per-order count and
-    the self-join that follows both reuse that partitioning.
+    the self-join that follows both reuse that partitioning. ``n`` is the number
+    of order lines, where the caller knows it already.
     """
+    n = tables.order_items.count() if n is None else n
     orders = tables.shop_orders if as_of is None else recent_orders(tables.shop_orders, as_of, days)
     window = orders.select(F.col("id").alias("order_id"))
     lines = tables.order_items if as_of is None else lines_near(tables.order_items, window)
     return (
-        lines.select("order_id", "product_id")
-        .join(window, "order_id", "left_semi")
-        .repartition("order_id")
+        by_order(lines.select("order_id", "product_id").join(window, "order_id", "left_semi"), n)
         .groupBy("order_id", "product_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def product_pair_counts(tables: ShopTables, as_of: Clock | None, days: int = DAYS) -> DataFrame:
+def product_pair_counts(tables: ShopTables, as_of: Clock | None, days: int = DAYS, n: int | None = None) -> DataFrame:
     """``(product_a, product_b, together_count)`` for ``a < b`` over the rolling window, or over all orders without ``as_of``."""
-    return pair_counts(basket_lines(tables, as_of, days))
+    return pair_counts(basket_lines(tables, as_of, days, n))
 
 
 def pair_counts(lines: DataFrame) -> DataFrame:
@@ -145,9 +152,9 @@ def leading_pair_counts(tables: ShopTables, k: int = K, leaders: int = LEADERS)
         .filter("_products > 1").drop("_products"))
     reach = checkpointed(lines.groupBy("product_id").agg(F.sum(F.col("n") * F.col("_most")).alias("_reach")))
     first = reach.orderBy(F.desc("_reach"), "product_id").limit(leaders)
-    best = pair_counts(lines.join(first, "product_id", "left_semi")).orderBy(F.desc("together_count")).limit(k)
+    best = pair_counts(by_order(lines.join(first, "product_id", "left_semi"), lines.count())).orderBy(F.desc("together_count")).limit(k)
     floor = best.agg(F.when(F.count(F.lit(1)) == k, F.min("together_count")).otherwise(0)).scalar()
-    return pair_counts(lines.join(reach.filter(F.col("_reach") >= floor), "product_id", "left_semi"))
+    return pair_counts(by_order(lines.join(reach.filter(F.col("_reach") >= floor), "product_id", "left_semi"), lines.count()))
 
 
 def most_ordered_pairs_ever(tables: ShopTables, k: int = K) -> DataFrame:
