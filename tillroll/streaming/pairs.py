@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.baskets import product_pair_counts
+from tillroll.operators.baskets import by_order, product_pair_counts
 from tillroll.plans.storage import checkpointed
 from tillroll.streaming.carts import run_stream
 from tillroll.streaming.versioned import VersionedTable
@@ -43,7 +43,8 @@ def run_pair_counts(changes: DataFrame, tables: ShopTables, root: str) -> DataFr
     seen, pairs = VersionedTable(spark, f"{root}/lines", CHANGES), VersionedTable(spark, f"{root}/pairs", PAIRS)
 
     def counted(lines: DataFrame) -> DataFrame:
-        return product_pair_counts(tables.replace(order_items=remaining_lines(lines)), None)
+        n = lines.count()
+        return product_pair_counts(tables.replace(order_items=remaining_lines(by_order(lines, n))), None, n=n)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if pairs.has(batch_id):
