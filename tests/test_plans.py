@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillroll.operators import baskets, catalog, sales
-from tillroll.plans import jobs
+from tillroll.operators import baskets, catalog, integrity, sales
+from tillroll.plans import jobs, storage
 
 READ_ONLY_JOBS = [
     "recent_orders", "recent_orders_by_date", "order_totals", "average_order_total", "most_ordered_product",
@@ -136,6 +136,16 @@ def test_leading_pairs_are_found_among_few_lines(spark):
     assert few.where(F.col("together_count") >= fifth).count() == every.where(F.col("together_count") >= fifth).count()
 
 
+def test_the_audit_runs_in_small_tasks(spark, monkeypatch):
+    def settings():
+        return {name: spark.conf.get(name, None) for name in storage.SMALL_TASKS}
+
+    seen, before = [], settings()
+    monkeypatch.setattr(integrity, "checkpointed", lambda df: seen.append(settings()) or df)
+    integrity.constraint_violations(jobs.tables_of(spark, data_dir("sf0.001")))
+    assert seen == [storage.SMALL_TASKS] and settings() == before
+
+
 def test_pairs_of_more_lines_are_counted_by_more_tasks(spark, monkeypatch):
     tables = jobs.tables_of(spark, data_dir("sf0.001"))
     want = sorted(baskets.product_pair_counts(tables, None).collect())

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.storage import checkpointed, small_tasks
 from tillroll.schema import FOREIGN_KEYS, LENGTH_LIMITS, ORDER_STATUSES, REQUIRED
 from tillroll.tables import ShopTables
 
@@ -40,6 +41,8 @@ def constraint_violations(tables: ShopTables) -> DataFrame:
     checked in one pass over each table by exploding the array of broken rule
     names. Duplicate keys and shared emails come from map-side-combined
     counts joined back by key; orphans from anti-joins against parent keys.
+    The breaches are saved, so that every check runs in small tasks, however
+    large the tables.
     """
     parts: list[DataFrame] = []
     for table, df in tables.as_dict().items():
@@ -74,7 +77,8 @@ def constraint_violations(tables: ShopTables) -> DataFrame:
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
-    return result
+    with small_tasks(result.sparkSession):
+        return checkpointed(result)
 
 
 CONSTRAINT_VIOLATIONS_SQL = """

@@ -8,9 +8,11 @@ from the written files rather than from the whole plan.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,23 @@ from tillroll.sources.io import read_written, write_tables
 from tillroll.tables import ShopTables
 
 
+#: Bytes that one task reads from files and from a shuffle. Sorted keys take little room there, but fifty times as much in memory.
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
+
+
+@contextlib.contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Deal what runs here out in small tasks; the session's own settings come back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in SMALL_TASKS}
+    for name, value in SMALL_TASKS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named in ``spark.checkpoint.dir``.
 
