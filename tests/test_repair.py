@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tillroll.operators import repair
 from tillroll.operators.integrity import constraint_violations
 from tillroll.operators.repair import repair_tables
 from tillroll.plans import jobs
@@ -74,3 +75,11 @@ def test_what_is_removed_takes_its_children_along(spark):
     }
     assert {r["id"]: (r["customer_id"], r["status"]) for r in repaired.tables.shop_orders.collect()} == {
         1: (None, "created"), 3: (2, "payment")}
+
+
+def test_finding_few_repeated_keys_needs_no_shuffle_of_whole_rows(spark, tmp_path):
+    # Made-up rows, of which two share a key.
+    spark.range(50).selectExpr("id % 49 as id", "id as value", "cast(array() as array<string>) as _broken", "id as _row").write.parquet(str(tmp_path / "rows"))
+    judged = repair._one_each(spark.read.parquet(str(tmp_path / "rows")), F.col("id"), "pk_duplicate")
+    assert [tuple(r) for r in judged.where("size(_broken) > 0").select("id", "_broken").collect()] == [(0, ["pk_duplicate"])]
+    assert "hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()

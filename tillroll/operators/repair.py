@@ -46,11 +46,15 @@ def _judged(table: str, df: DataFrame, fixed: dict[str, DataFrame]) -> DataFrame
 
 
 def _one_each(rows: DataFrame, key: Column, rule: str) -> DataFrame:
-    """Of sound rows with an equal ``key``, let all but the one of lowest id break ``rule``."""
+    """Of sound rows with an equal ``key``, let all but the one of lowest id break ``rule``.
+
+    The repeated keys are few as a rule. They are found by their counts and saved, so whole rows need no shuffle.
+    """
     sound = F.size("_broken") == 0
     order = F.struct("id", F.xxhash64(*[c for c in rows.columns if c[0] != "_"]), "_row")
-    shared = (rows.filter(sound).groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_least"))
-              .filter("_n > 1").select("_key", F.col("_least._row").alias("_kept")))
+    repeated = checkpointed(rows.filter(sound).groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_key"))
+    shared = checkpointed(rows.filter(sound).join(repeated, key == F.col("_key")).groupBy("_key").agg(F.min(order).alias("_least"))
+                          .select("_key", F.col("_least._row").alias("_kept")))
     return rows.join(shared, key == F.col("_key"), "left").withColumn(
         "_broken", F.when(sound & (F.col("_kept") != F.col("_row")), F.array(F.lit(rule))).otherwise(F.col("_broken"))
     ).drop("_key", "_kept")
