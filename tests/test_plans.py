@@ -154,6 +154,16 @@ def test_pairs_of_more_lines_are_counted_by_more_tasks(spark, monkeypatch):
     assert sorted(baskets.product_pair_counts(tables, None).collect()) == want
 
 
+def test_totals_of_more_lines_are_summed_by_more_tasks(spark, monkeypatch):
+    tables = jobs.tables_of(spark, data_dir("sf0.001"))
+    days = sales.whole_history(tables.shop_orders)
+    want = sorted(sales.window_order_totals(tables, *days).collect()), sorted(sales.order_totals(tables.order_items).collect())
+    monkeypatch.setattr(sales, "ROWS_PER_TASK", tables.order_items.count() // 9)
+    totals = sales.window_order_totals(tables, *days), sales.order_totals(tables.order_items)
+    assert all(t.rdd.getNumPartitions() >= 9 for t in totals)
+    assert tuple(sorted(t.collect()) for t in totals) == want
+
+
 @pytest.mark.parametrize("table", ["shop_orders", "carts"])
 @pytest.mark.parametrize("before", [0, 777, 3999, 7990, 10**7])
 def test_deep_pages_sort_a_short_range(spark, table, before):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.clock import Clock
-from tillroll.operators.sales import DAYS, lines_near, recent_orders
+from tillroll.operators.sales import DAYS, lines_near, lines_of, recent_orders
 from tillroll.plans.storage import checkpointed
 from tillroll.tables import ShopTables
 
@@ -44,7 +44,7 @@ def basket_lines(tables: ShopTables, as_of: Clock | None, days: int = DAYS, n: i
     window = orders.select(F.col("id").alias("order_id"))
     lines = tables.order_items if as_of is None else lines_near(tables.order_items, window)
     return (
-        by_order(lines.select("order_id", "product_id").join(window, "order_id", "left_semi"), n)
+        by_order(lines_of(lines.select("order_id", "product_id"), window), n)
         .groupBy("order_id", "product_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

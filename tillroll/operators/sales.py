@@ -30,6 +30,16 @@ from tillroll.functions.ranks import exact_median
 from tillroll.tables import ShopTables
 
 DAYS = 30
+#: Rows that one task groups. It holds a running result for nearly each of them in memory.
+ROWS_PER_TASK = 250_000
+
+
+def dealt(rows: DataFrame, n: int, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` for grouping: the more rows (``n``), the more tasks.
+
+    Grouped where they are read, rows of scattered keys fill a task's memory with all that a file split holds.
+    """
+    return rows.repartition(n // ROWS_PER_TASK + 1, *keys)
 
 
 # --- windows -------------------------------------------------------------
@@ -64,6 +74,14 @@ def lines_near(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     return order_items.filter((F.col("order_id") >= first) & (F.col("order_id") <= last))
 
 
+def lines_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``lines`` of ``orders`` (column ``order_id``).
+
+    Both sides are sorted, as a window may hold millions of orders: no task keeps them all in memory.
+    """
+    return lines.join(orders.hint("merge"), "order_id", "left_semi")
+
+
 def recent_orders_by_date(orders: DataFrame, as_of: Clock, days: int = DAYS) -> DataFrame:
     """Orders from midnight of ``date(as_of) - days`` up to ``as_of`` (calendar window)."""
     return orders.filter(between("created_at", calendar_start(as_of, days), as_of))
@@ -88,7 +106,8 @@ def exact_mean(total: str) -> Column:
 
 def exact_order_totals(order_items: DataFrame) -> DataFrame:
     """``(order_id, total)`` with the exact DECIMAL sum of quantity × price."""
-    return order_items.groupBy("order_id").agg(F.sum(line_value()).alias("total"))
+    lines = order_items.select("order_id", "quantity", "price_per_item")
+    return dealt(lines, order_items.count(), "order_id").groupBy("order_id").agg(F.sum(line_value()).alias("total"))
 
 
 def order_totals(order_items: DataFrame) -> DataFrame:
@@ -111,9 +130,9 @@ def window_order_totals(tables: ShopTables, as_of: Clock, days: int = DAYS) -> D
     window = recent_orders(tables.shop_orders, as_of, days).select(
         F.col("id").alias("order_id"), F.to_date("created_at").alias("day")
     )
+    lines = lines_near(tables.order_items, window).select("order_id", "quantity", "price_per_item")
     return (
-        lines_near(tables.order_items, window).select("order_id", "quantity", "price_per_item")
-        .join(window, "order_id")
+        dealt(lines, tables.order_items.count(), "order_id").join(window.hint("merge"), "order_id")
         .groupBy("order_id", "day")
         .agg(F.sum(line_value()).alias("total"))
     )
@@ -124,12 +143,8 @@ def average_order_total(tables: ShopTables) -> DataFrame:
 
     Only orders present in the order table count.
     """
-    totals = exact_order_totals(
-        tables.order_items.join(
-            tables.shop_orders.select(F.col("id").alias("order_id")), "order_id", "left_semi"
-        )
-    )
-    return totals.agg(exact_mean("total").alias("avg_order_total"))
+    orders = tables.shop_orders.select(F.col("id").alias("order_id"))
+    return lines_of(exact_order_totals(tables.order_items), orders).agg(exact_mean("total").alias("avg_order_total"))
 
 
 # --- best and worst sellers ---------------------------------------------------
@@ -156,9 +171,7 @@ def most_ordered_product(tables: ShopTables, as_of: Clock, days: int = DAYS) ->
     product table (which drops deleted products) and reduced to the top one.
     """
     window = recent_orders(tables.shop_orders, as_of, days).select(F.col("id").alias("order_id"))
-    lines = lines_near(tables.order_items, window).select("order_id", "product_id", "quantity").join(
-        window, "order_id", "left_semi"
-    )
+    lines = lines_of(lines_near(tables.order_items, window).select("order_id", "product_id", "quantity"), window)
     ranked = _with_product(units_by_product(lines), tables.products)
     return ranked.orderBy(F.desc("total_bought"), "product_id").limit(1)
 
@@ -175,9 +188,10 @@ def least_ordered_product(tables: ShopTables) -> DataFrame:
 
 def customers_per_day(orders: DataFrame, as_of: Clock, days: int = DAYS) -> DataFrame:
     """Distinct non-NULL customers per day over the calendar window."""
+    buyers = recent_orders_by_date(orders, as_of, days).select(F.to_date("created_at").alias("day"), "customer_id")
     return (
-        recent_orders_by_date(orders, as_of, days)
-        .groupBy(F.to_date("created_at").alias("day"))
+        dealt(buyers, orders.count(), "day", "customer_id")
+        .groupBy("day")
         .agg(F.count_distinct("customer_id").alias("num_customers"))
     )
 

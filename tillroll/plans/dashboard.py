@@ -50,7 +50,7 @@ def dashboard_daily_series(tables: ShopTables, as_of: Clock, days: int = sales.D
 def with_window_lines(tables: ShopTables, as_of: Clock, days: int) -> ShopTables:
     """``tables`` with the order lines of the rolling window only, saved."""
     window = sales.recent_orders(tables.shop_orders, as_of, days).select(F.col("id").alias("order_id"))
-    lines = sales.lines_near(tables.order_items, window).join(window, "order_id", "left_semi")
+    lines = sales.lines_of(sales.lines_near(tables.order_items, window), window)
     return tables.replace(order_items=checkpointed(lines))
 
 
