@@ -132,7 +132,7 @@ def window_order_totals(tables: ShopTables, as_of: Clock, days: int = DAYS) -> D
     )
     lines = lines_near(tables.order_items, window).select("order_id", "quantity", "price_per_item")
     return (
-        dealt(lines, tables.order_items.count(), "order_id").join(window.hint("merge"), "order_id")
+        dealt(lines.join(window.hint("merge"), "order_id"), tables.order_items.count(), "order_id")
         .groupBy("order_id", "day")
         .agg(F.sum(line_value()).alias("total"))
     )
