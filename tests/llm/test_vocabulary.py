@@ -112,3 +112,22 @@ def test_collocations_match_plain_counts(spark, monkeypatch, chunk, bucket):
     got = sorted(tuple(r) for r in phrases.collocations(docs, least=12, covered=80, top=50).collect())
     assert got == plain_collocations(rows, 12, 80, 50) and len(got) > 60
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_collocations_make_rows_in_proportion_to_the_text(spark, monkeypatch):
+    """A fifth of the pairs is frequent in the text, and all of them in five times the text, read by five times the tasks."""
+    pieces = [f"left{i} right{i}. " for i in range(200) for _ in range(3 if i % 5 else 12)]
+    random.Random(5).shuffle(pieces)
+    texts = ["".join(pieces[i::40]) for i in range(40)]
+    steps, kind = [], type(spark.range(1))
+    plain = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda *args: steps.append(plain(*args)) or steps[-1])
+
+    def rows_made(texts, tasks):
+        steps.clear()
+        found = phrases.collocations(documents(spark, texts, "en").repartition(tasks), least=12).count()
+        return found, [step.count() for step in steps]
+
+    (few, once), (many, five_times) = rows_made(texts, 4), rows_made(texts * 5, 20)
+    assert (few, many) == (40, 200)
+    assert all(more <= 7 * rows for rows, more in zip(once, five_times, strict=True)), (once, five_times)

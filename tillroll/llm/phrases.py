@@ -6,13 +6,15 @@ part is the number of occurrences of the phrase so far, and a part that is too
 small is left at once. The pointers are dealt to tasks by their leading words,
 so what a task counts is the count of the whole corpus.
 
-A bitmap of fixed size tells beforehand which runs of up to three words may
-occur often enough. It lets some rare ones pass, never stops a frequent one,
-and keeps most places of a corpus from being dealt out at all.
+Words and pairs are summed first, over the whole corpus. A bitmap of fixed size
+then tells which pairs may be frequent: a longer phrase is looked for only where
+all its pairs are. The bitmap lets some rare pairs pass and never stops a
+frequent one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 from tillroll.plans.storage import checkpointed
 
 LONGEST = 4
-#: Words a task takes together, characters it splits at a time, and places sorted together.
-CHUNK_WORDS, SLICE_BYTES, BUCKET_ROWS = 1 << 22, 1 << 20, 50_000
+#: Words a task takes together, characters it splits at a time, rows it hands over at a time, and places sorted together.
+CHUNK_WORDS, SLICE_BYTES, BATCH_ROWS, BUCKET_ROWS = 1 << 22, 1 << 20, 1 << 16, 50_000
 #: The bitmap has this power of two bits (8 MB).
 BITMAP_BITS = 26
 #: Where texts are split: marks end a piece (no UTF-8 text holds the byte 255), tabs are spaces, A-Z become a-z.
@@ -72,7 +74,7 @@ def chunks(batches):
     yield from ((lang, np.concatenate(parts), vocabulary) for lang, parts in texts.items())
 
 
-def word_hashes(vocabulary: Vocabulary, lang: str) -> np.ndarray:
+def word_hashes(vocabulary: Collection[bytes], lang: str) -> np.ndarray:
     seed = xxhash.xxh32_intdigest(lang)
     return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in vocabulary), np.uint64, len(vocabulary))
 
@@ -90,93 +92,88 @@ def passes(bitmap: np.ndarray, found: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def promising(ids: np.ndarray, words: int, hashes: np.ndarray, bitmap: np.ndarray | None) -> np.ndarray:
-    """Where runs of ``words`` words begin whose shorter parts may all be frequent; without a bitmap, any may be."""
-    begins = ids > 0
-    for length in range(1, words):
-        if bitmap is not None:
-            starts = np.flatnonzero(begins)
-            begins[starts] = passes(bitmap, codes(ids, starts, length, hashes))
-        begins[:-1] &= begins[1:]
-        begins[-1] = False
-    return np.flatnonzero(begins)
+def pair_starts(ids: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
 
 
 def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
-def frequent_codes(docs: DataFrame, lengths: tuple[int, ...], least: int, shorter) -> np.ndarray:
-    """The bitmap over codes of all runs of these ``lengths`` that occur ``least`` times. ``shorter``: that of their parts."""
+def rows(lang: str, vocabulary: Vocabulary, columns: list[np.ndarray], n: np.ndarray, **more: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``lang``, ``phrase``, ``n`` and ``more``. ``columns`` number the words of each phrase; 0 stands for none."""
+    words = pa.array([None, *list(vocabulary)[1:]], pa.binary()).cast(pa.string())
+    for at in range(0, len(n), BATCH_ROWS):
+        now = slice(at, at + BATCH_ROWS)
+        phrases = pc.binary_join_element_wise(*(words.take(pa.array(c[now])) for c in columns), " ", null_handling="skip")
+        yield pa.RecordBatch.from_pydict({"lang": pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), "phrase": phrases,
+                                          "n": pa.array(n[now], pa.int64())} | {k: pa.array(v[now]) for k, v in more.items()})
 
-    def coded(batches):
+
+def words_and_pairs(docs: DataFrame) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of every word and pair, combined per chunk. The phrase ``""`` counts all words."""
+
+    def combined(batches):
         for lang, ids, vocabulary in chunks(batches):
-            hashes = word_hashes(vocabulary, lang)
-            for words in lengths:
-                starts = promising(ids, words, hashes, shorter and shorter.value)
-                found, n = counted(codes(ids, starts, words, hashes))
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["code", "n"])
+            words, n = counted(ids[ids > 0])
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": [""], "n": [int(n.sum())]})
+            yield from rows(lang, vocabulary, [words], n)
+            starts = pair_starts(ids)
+            pairs, n = counted(ids[starts].astype(np.int64) << 32 | ids[starts + 1])
+            yield from rows(lang, vocabulary, [pairs >> 32, pairs & 0xFFFFFFFF], n)
+
+    return docs.mapInArrow(combined, "lang string, phrase string, n long")
+
+
+def short_phrases(docs: DataFrame, least: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of frequent words and pairs, and ``""`` for all words.
+
+    Few rows of a task share a phrase, so they are dealt out before they are summed.
+    """
+    return (words_and_pairs(docs).repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            .where((F.col("n") >= least) | (F.col("phrase") == "")))
+
+
+def bitmap_of(pairs: DataFrame) -> np.ndarray:
+    """The bitmap over the codes of ``pairs``, which have ``lang`` and ``phrase``."""
+
+    def coded(batches):
+        for batch in batches:
+            for lang in pc.unique(batch["lang"]).to_pylist():
+                phrases = batch["phrase"].filter(pc.equal(batch["lang"], lang))
+                hashes = word_hashes(pc.split_pattern(phrases, " ").flatten().cast(pa.binary()).to_pylist(), lang)
+                found = codes(np.arange(len(hashes)), np.arange(0, len(hashes), 2), 2, hashes)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["code"])
 
-    frequent = docs.mapInArrow(coded, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     place = F.col("code").bitwiseAND((1 << BITMAP_BITS) - 1)
-    bits = frequent.groupBy(F.shiftright(place, 6).alias("at")).agg(
+    bits = pairs.select("lang", "phrase").mapInArrow(coded, "code long").groupBy(F.shiftright(place, 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(1 << BITMAP_BITS - 6, np.int64)
     bitmap[bits["at"].to_numpy()] = bits["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
-def may_be_frequent(docs: DataFrame, least: int):
-    """One bitmap for runs of up to three words. Longer runs are looked for only where their parts may be frequent."""
-    share = docs.sparkSession.sparkContext.broadcast
-    short = frequent_codes(docs, (1, 2), least, None)
-    return share(short | frequent_codes(docs, (3,), least, share(short)))
-
-
-def written(vocabulary: Vocabulary, *columns: np.ndarray) -> pa.Array:
-    """The words of each row with a space between; 0 stands for none."""
-    words = pa.array([None, *list(vocabulary)[1:]], pa.binary()).cast(pa.string())
-    return pc.binary_join_element_wise(*(words.take(pa.array(c)) for c in columns), " ", null_handling="skip")
+def longer_runs(docs: DataFrame, known, buckets: int) -> DataFrame:
+    """Where phrases of three and four words begin whose pairs may all be frequent, combined per chunk.
 
-
-def places(docs: DataFrame, known) -> DataFrame:
-    """What may be frequent, combined per chunk: ``lang``, ``phrase``, ``n`` and ``leading``.
-
-    Words and pairs are counts of their own, with null as ``leading``. Longer
-    runs of up to four words stand for the place where they begin, and
-    ``leading`` is a hash of their first three. The phrase ``""`` counts all words.
+    ``phrase`` has the four words from there, or three where the last pair is rare,
+    and ``n`` is how often they come. Runs that share their first three words share a ``bucket``.
     """
 
     def begun(batches):
         for lang, ids, vocabulary in chunks(batches):
-            hashes, bitmap = word_hashes(vocabulary, lang), known.value
-            total = np.count_nonzero(ids)
-            words, n = counted(ids[promising(ids, 1, hashes, bitmap)])
-            seen = passes(bitmap, codes(words, np.arange(len(words)), 1, hashes))
-            yield rows(lang, pa.concat_arrays([pa.array([""]), written(vocabulary, words[seen])]), np.append(total, n[seen]))
-
-            starts = promising(ids, 2, hashes, bitmap)
-            starts = starts[passes(bitmap, codes(ids, starts, 2, hashes))]
-            pairs, n = counted(ids[starts].astype(np.int64) << 32 | ids[starts + 1])
-            yield rows(lang, written(vocabulary, pairs >> 32, pairs & 0xFFFFFFFF), n)
-
-            starts = promising(ids, 3, hashes, bitmap)
-            starts = starts[passes(bitmap, codes(ids, starts, 3, hashes))]
-            ids, going_on = np.append(ids, 0), np.isin(starts + 1, starts, assume_unique=True)
+            hashes, starts, goes_on = word_hashes(vocabulary, lang), pair_starts(ids), np.zeros(len(ids) + 1, bool)
+            goes_on[starts[passes(known.value, codes(ids, starts, 2, hashes))]] = True
+            starts, ids = np.flatnonzero(goes_on[:-1] & goes_on[1:]), np.append(ids, 0)
             first, first_of = np.unique(ids[starts].astype(np.int64) << 32 | ids[starts + 1], return_inverse=True)
-            last, last_of = np.unique(ids[starts + 2].astype(np.int64) << 32 | ids[starts + 3] * going_on, return_inverse=True)
+            last, last_of = np.unique(ids[starts + 2].astype(np.int64) << 32 | ids[starts + 3] * goes_on[starts + 2], return_inverse=True)
             runs, n = counted(first_of.astype(np.int64) << 32 | last_of)
             first, last = first[runs >> 32], last[runs & 0xFFFFFFFF]
             four = np.stack([first >> 32, first & 0xFFFFFFFF, last >> 32, last & 0xFFFFFFFF], axis=1)
             leading = codes(four.reshape(-1), np.arange(len(four)) * LONGEST, 3, hashes)
-            yield rows(lang, written(vocabulary, *four.T), n, leading.view(np.int64))
-
-    def rows(lang, phrases, n, leading=None):
-        leading = pa.nulls(len(n), pa.int64()) if leading is None else pa.array(leading)
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases, pa.array(n, pa.int64()), leading],
-                                          names=["lang", "phrase", "n", "leading"])
+            yield from rows(lang, vocabulary, list(four.T), n, bucket=leading.view(np.int64) % buckets)
 
-    return docs.mapInArrow(begun, "lang string, phrase string, n long, leading long")
+    return docs.mapInArrow(begun, "lang string, phrase string, n long, bucket long")
 
 
 def equal_parts(letters: np.ndarray, n: np.ndarray, least: int):
@@ -202,8 +199,8 @@ def equal_parts(letters: np.ndarray, n: np.ndarray, least: int):
                 parts.append((equal, depth + 1))
 
 
-def long_phrases(begun: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of phrases of three and four words."""
+def long_phrases(docs: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of frequent phrases of three and four words. ``pairs``: the frequent pairs."""
 
     def sorted_out(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -221,18 +218,16 @@ def long_phrases(begun: DataFrame, least: int) -> DataFrame:
                          "phrase": pa.array([" ".join(t.split(" ")[:depth]) for t, (_, depth, _) in zip(texts, found)], pa.string()),
                          "n": pa.array([n for *_, n in found], pa.int64())})
 
-    begun = begun.where("leading is not null")
-    buckets = begun.count() // BUCKET_ROWS + 1
-    return (begun.withColumn("bucket", F.pmod("leading", F.lit(buckets))).groupBy("bucket")
-            .applyInArrow(sorted_out, "lang string, phrase string, n long"))
+    buckets = (pairs.agg(F.sum("n")).first()[0] or 0) // BUCKET_ROWS + 1
+    known = docs.sparkSession.sparkContext.broadcast(bitmap_of(pairs))
+    return longer_runs(docs, known, buckets).groupBy("bucket").applyInArrow(sorted_out, "lang string, phrase string, n long")
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``n``: all phrases of one to four words that occur ``least`` times, and ``""`` for all words."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    begun = checkpointed(places(docs, may_be_frequent(docs, least)))
-    short = begun.where("leading is null").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
-    return short.unionByName(long_phrases(begun, least))
+    short = checkpointed(short_phrases(docs, least))
+    return short.unionByName(long_phrases(docs, short.where(F.col("phrase").contains(" ")), least))
 
 
 def part(words: Column, first: Column | int, length: Column | int) -> Column:
